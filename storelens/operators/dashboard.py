@@ -83,13 +83,15 @@ def _product_units(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-_UNITS_ORDER = [F.desc_nulls_last("total_sold"), F.asc_nulls_last("product_name")]
+def _units_order() -> list[Column]:
+    """Most units first (NULL last), then product name ascending (NULL last)."""
+    return [F.desc_nulls_last("total_sold"), F.asc_nulls_last("product_name")]
 
 
 def top_products(raw: DataFrame, min_price, max_price, location: str | None = None, n: int = TOP_PRODUCTS) -> DataFrame:
     """The ``n`` product names with the most units sold among filtered rows, with revenue."""
     units = _product_units(filter_sales(raw, min_price, max_price, location), [])
-    return units.orderBy(*_UNITS_ORDER).limit(n)
+    return units.orderBy(*_units_order()).limit(n)
 
 
 def top_products_per_location(raw: DataFrame, min_price, max_price, n: int = TOP_PRODUCTS) -> DataFrame:
@@ -99,7 +101,7 @@ def top_products_per_location(raw: DataFrame, min_price, max_price, n: int = TOP
     the window sorts one row per product name, not the sales rows.
     """
     units = _product_units(raw.filter(price_filter(min_price, max_price)), ["location"])
-    rank = F.row_number().over(Window.partitionBy("location").orderBy(*_UNITS_ORDER))
+    rank = F.row_number().over(Window.partitionBy("location").orderBy(*_units_order()))
     return (
         units.withColumn("product_rank", rank)
         .filter(F.col("product_rank") <= n)
@@ -230,7 +232,7 @@ def dashboard_refresh(raw: DataFrame, min_price, max_price, location: str | None
     top = (
         summary.filter(only("product_name") & (F.col("pass_rows") > 0))
         .select("product_name", F.col("pass_units").alias("total_sold"), F.col("pass_revenue").alias("revenue"))
-        .orderBy(*_UNITS_ORDER)
+        .orderBy(*_units_order())
         .limit(TOP_PRODUCTS)
     )
     by_location = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from storelens.functions.values import as_of_timestamp, is_number_text, text_to_long
 from storelens.operators.ordering import global_positions
 from storelens.schemas import FORM_FIELDS, NUMERIC_FORM_FIELDS, REVIEW_COLUMNS
+from storelens.functions import variants
 from storelens.sources import review_documents as docs
 
 MISSING_ID = "NULL"
@@ -95,9 +96,9 @@ def flatten_reviews(documents: DataFrame, now: str | dt.datetime | None = None,
     parsed = docs.parse_documents(documents)
     values = {"_id": docs.document_id(docs.field("_id"))}
     for name in NUMERIC_FORM_FIELDS:
-        values[name] = docs.as_whole_number(docs.field(name))
+        values[name] = variants.as_whole_number(docs.field(name))
     for name in TEXT_FIELDS:
-        values[name] = docs.as_text(docs.field(name))
+        values[name] = variants.as_text(docs.field(name))
     for name in TIME_FIELDS:
         value = docs.field(name)
         values[name] = F.when(value.isNull(), stamp).otherwise(docs.instant(value))
@@ -109,10 +110,10 @@ def _mistyped(name: str, value: Column) -> Column:
     if name == "_id":
         return ~docs.is_object_id(value)
     if name in NUMERIC_FORM_FIELDS:
-        return ~docs.is_integer(value)
+        return ~variants.is_integer(value)
     if name in TIME_FIELDS:
         return ~docs.is_date_object(value)
-    return ~docs.is_string(value)
+    return ~variants.is_string(value)
 
 
 def review_document_field_profile(documents: DataFrame) -> DataFrame:
@@ -125,8 +126,8 @@ def review_document_field_profile(documents: DataFrame) -> DataFrame:
     sums = [F.count(F.lit(1)).alias("documents")]
     for name in REVIEW_COLUMNS:
         value = docs.field(name)
-        present = docs.is_present(value)
-        null = docs.is_json_null(value)
+        present = variants.is_present(value)
+        null = variants.is_json_null(value)
         sums += [
             F.count_if(present).alias(f"{name}__present"),
             F.count_if(null).alias(f"{name}__nulls"),

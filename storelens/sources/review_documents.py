@@ -14,15 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.values import text_to_long
+from storelens.functions.variants import is_string, kind, with_computed_once
 
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_documents(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
     """Add ``v``, the document as a variant (NULL when the text is not JSON)."""
-    return docs.withColumn("v", F.try_parse_json(F.col(doc_column)))
+    return with_computed_once(docs, {"v": F.try_parse_json(F.col(doc_column))})
 
 
 def field(name: str, parent: str = "v") -> Column:
@@ -30,49 +29,6 @@ def field(name: str, parent: str = "v") -> Column:
     return F.expr(f"variant_get({parent}, '$[\"{name}\"]')")
 
 
-def kind(value: Column) -> Column:
-    """The JSON type of a variant: BIGINT, DECIMAL(p,s), DOUBLE, STRING, OBJECT<...>, VOID for null, ..."""
-    return F.schema_of_variant(value)
-
-
-def is_present(value: Column) -> Column:
-    return value.isNotNull()
-
-
-def is_json_null(value: Column) -> Column:
-    return value.isNotNull() & F.is_variant_null(value)
-
-
-def is_integer(value: Column) -> Column:
-    """A JSON integer: an integral type, or a decimal without fraction digits."""
-    k = kind(value)
-    return k.isin(*INTEGER_TYPES) | k.rlike(r"^DECIMAL\([0-9]+,0\)$")
-
-
-def is_string(value: Column) -> Column:
-    return kind(value) == "STRING"
-
-
-def is_number(value: Column) -> Column:
-    k = kind(value)
-    return k.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-
-
-def as_text(value: Column) -> Column:
-    """The string value; NULL for any other JSON type."""
-    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
-
-
-def as_whole_number(value: Column) -> Column:
-    """Integers as they are; fractions and numeric text rounded half away from zero; else NULL."""
-    exact = F.try_variant_get(value, "$", "decimal(38,18)")
-    return (
-        F.when(is_integer(value), F.try_variant_get(value, "$", "bigint"))
-        .when(is_number(value), F.round(exact, 0).try_cast("bigint"))
-        .when(is_string(value), text_to_long(F.try_variant_get(value, "$", "string")))
-    )
-
-
 def is_object_id(value: Column) -> Column:
     """An object whose ``$oid`` is a string."""
     oid = F.variant_get(value, '$["$oid"]', "variant")

@@ -4,8 +4,9 @@ Loaded rows are written to ``raw_sales.parquet`` in ``table_dir`` partitioned
 by ``file_name`` (with ``line_number`` kept for lineage) and with dynamic
 partition overwrite: loading a file again replaces its partition instead of
 adding a second copy, so a job stopped between writing rows and recording
-the attempt can simply be rerun. Attempts are appended to
-``sales_load_history.parquet`` beside it.
+the attempt can simply be rerun. Attempts are recorded in
+``sales_load_history.parquet`` beside it, one partition per load run
+(``load_batch``), which a replayed run overwrites rather than duplicates.
 """
 
 from __future__ import annotations
@@ -20,21 +21,47 @@ from storelens.operators import staging
 from storelens.schemas import LOAD_HISTORY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from storelens.session import fresh_dir
 from storelens.sources.sales_json import parse_sales_lines
-from storelens.sources.tables import append_rows, materialize, read_table, table_path
-
-
-def load_history(spark: SparkSession, data_dir: str, table_dir: str | None) -> DataFrame:
-    """The load history of ``data_dir`` plus attempts recorded in ``table_dir``."""
-    history = read_table(spark, data_dir, "sales_load_history")
-    if table_dir:
-        try:
-            recorded = spark.read.schema(LOAD_HISTORY_SCHEMA).parquet(table_path(table_dir, "sales_load_history"))
-            history = history.unionByName(recorded)
-        except AnalysisException:
-            pass
+from storelens.sources.tables import materialize, read_table, table_path
+
+
+HISTORY_COLUMNS = [f.name for f in LOAD_HISTORY_SCHEMA.fields]
+
+
+def recorded_attempts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Attempts recorded in ``table_dir`` with their ``load_batch``; None before the first."""
+    try:
+        recorded = spark.read.parquet(table_path(table_dir, "sales_load_history"))
+    except AnalysisException:
+        return None
+    return recorded.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_HISTORY_SCHEMA.fields], "load_batch")
+
+
+def load_history(spark: SparkSession, data_dir: str, table_dir: str | None, current_batch: str | None = None) -> DataFrame:
+    """The load history of ``data_dir`` plus attempts recorded in ``table_dir``.
+
+    Attempts of ``current_batch`` itself are left out, so a run replayed
+    after a failure decides exactly as its first try did.
+    """
+    history = read_table(spark, data_dir, "sales_load_history").select(*HISTORY_COLUMNS)
+    recorded = recorded_attempts(spark, table_dir) if table_dir else None
+    if recorded is not None:
+        if current_batch is not None:
+            recorded = recorded.filter(F.col("load_batch") != F.lit(current_batch))
+        history = history.unionByName(recorded.select(*HISTORY_COLUMNS))
     return history
 
 
+def record_attempts(attempts: DataFrame, table_dir: str, load_batch: str) -> None:
+    """Write one load run's attempts as its own partition of the load history."""
+    (
+        attempts.withColumn("load_batch", F.lit(load_batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_batch")
+        .parquet(table_path(table_dir, "sales_load_history"))
+    )
+
+
 def staged_sales_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine report of staged lines that cannot load, written as a table."""
     bad = staging.bad_lines(staging.checked_lines(read_table(spark, data_dir, "sales_staged_lines")))
@@ -59,17 +86,19 @@ def write_loaded_rows(rows: DataFrame, table_dir: str) -> None:
 
 
 def ingest_lines(
-    spark: SparkSession, lines: DataFrame, history: DataFrame, table_dir: str, loaded_at: dt.datetime
+    spark: SparkSession, lines: DataFrame, history: DataFrame, table_dir: str, loaded_at: dt.datetime, load_batch: str
 ) -> DataFrame:
     """Load the pending, fully good files among ``lines``; record every attempt.
 
+    The checked lines are stored once (``load_batch`` names the stored copy),
+    so the rows written and the attempts recorded come from the same pass.
     Returns the loaded rows (13 sales columns, file name and line number).
     """
     pending = staging.pending_checked_lines(staging.checked_lines(lines), history)
-    pending = materialize(pending, table_dir, f"ingest_attempt_{loaded_at:%Y%m%d%H%M%S%f}")
+    pending = materialize(pending, table_dir, f"load_attempt_{load_batch}")
     rows = staging.loadable_rows(pending)
     write_loaded_rows(rows, table_dir)
-    append_rows(staging.load_attempts(pending, loaded_at), table_dir, "sales_load_history", [f.name for f in LOAD_HISTORY_SCHEMA.fields])
+    record_attempts(staging.load_attempts(pending, loaded_at), table_dir, load_batch)
     return rows
 
 
@@ -79,9 +108,10 @@ def ingest_staged_sales(
     """Bulk-load every staged file not yet LOADED, all-or-nothing per file."""
     table_dir = table_dir or fresh_dir(spark, "ingest")
     lines = read_table(spark, data_dir, "sales_staged_lines")
-    history = load_history(spark, data_dir, table_dir)
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return ingest_lines(spark, lines, history, table_dir, stamp)
+    load_batch = f"run-{stamp:%Y%m%d%H%M%S%f}"
+    history = load_history(spark, data_dir, table_dir, current_batch=load_batch)
+    return ingest_lines(spark, lines, history, table_dir, stamp, load_batch)
 
 
 def export_sales_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,30 +10,20 @@ from storelens.operators import features as feats
 from storelens.operators import model as trees
 from storelens.plans import modeling
 
+from storelens.plans.modeling_sql import NUMBER_FEATURE_ROWS_SQL, SALES_FEATURES_SQL
+
 from .compare import assert_same_rows, duck_for
 
-FEATURES_SQL = """
-SELECT location, product_id, product_name,
-  count(*) AS transaction_count,
-  CAST(sum(quantity) AS BIGINT) AS total_quantity_sold,
-  avg(quantity) AS avg_quantity_per_transaction,
-  CAST(max(purchase_date) - min(purchase_date) AS INTEGER) AS sales_period_days,
-  CAST(DATE '2024-12-01' - max(purchase_date) AS INTEGER) AS days_since_last_sale,
-  sum(quantity) / nullif(max(purchase_date) - min(purchase_date), 0) AS daily_sales_rate
-FROM raw_sales GROUP BY location, product_id, product_name
-"""
+
 
 
 def test_features_match_reference_sql(spark, sf001):
-    assert_same_rows(modeling.sales_features(spark, sf001), duck_for(sf001), FEATURES_SQL)
+    assert_same_rows(modeling.sales_features(spark, sf001), duck_for(sf001), SALES_FEATURES_SQL)
 
 
 def test_numbering_matches_a_global_sort(spark, odd_dir):
     con = duck_for(odd_dir)
-    want = con.execute(
-        f"SELECT *, row_number() OVER (ORDER BY product_id ASC NULLS LAST, location ASC NULLS LAST, "
-        f"product_name ASC NULLS LAST) AS row_num FROM ({FEATURES_SQL})"
-    ).fetchall()
+    want = con.execute(NUMBER_FEATURE_ROWS_SQL).fetchall()
     got = modeling.number_feature_rows(spark, odd_dir)
     by_num = {r.row_num: (r.product_id, r.location, r.product_name) for r in got.collect()}
     assert sorted(by_num) == list(range(1, len(want) + 1))

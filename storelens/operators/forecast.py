@@ -82,21 +82,28 @@ def _sum_expr(arr: str) -> str:
 
 
 def _fit_expr(y: str, m: int) -> Column:
-    """Final state and squared error of one candidate over the array ``y``."""
+    """Final state and squared error of one candidate over the array ``y``.
+
+    The state is a struct of scalars -- level, trend, the last ``m`` season
+    terms oldest first, and the running sse -- so a step allocates no arrays.
+    """
     a = f"({_sum_expr(f'slice({y}, 1, {m})')} / {m})"
     b = f"({_sum_expr(f'slice({y}, {m + 1}, {m})')} / {m})"
     b0 = f"(({b} - {a}) / {m})"
     l0 = f"({a} - {b0} * CAST({(m + 1) / 2} AS DOUBLE))"
-    s0 = f"transform(slice({y}, 1, {m}), (x, i) -> x - {l0} - (i + 1) * {b0})"
+    seasons = [f"s{j}" for j in range(m)]
+    start_terms = ", ".join(f"'{seasons[j - 1]}', element_at({y}, {j}) - {l0} - {j} * {b0}" for j in range(1, m + 1))
+    start = f"named_struct('level', {l0}, 'trend', {b0}, {start_terms}, 'sse', CAST(0 AS DOUBLE))"
+    shifted = ", ".join(f"'{seasons[j]}', st.{seasons[j + 1]}" for j in range(m - 1))
     step = (
-        "transform(array(x - st.level - st.trend - st.season[0]), e -> named_struct("
+        "transform(array(x - st.level - st.trend - st.s0), e -> named_struct("
         "'level', st.level + st.trend + alpha * e, "
         "'trend', st.trend + alpha * beta * e, "
-        f"'season', concat(slice(st.season, 2, {m - 1}), array(st.season[0] + gamma * e)), "
+        f"{shifted}, '{seasons[-1]}', st.s0 + gamma * e, "
         "'sse', st.sse + e * e))[0]"
     )
-    start = f"named_struct('level', {l0}, 'trend', {b0}, 'season', {s0}, 'sse', CAST(0 AS DOUBLE))"
-    return F.expr(f"aggregate({y}, {start}, (st, x) -> {step})")
+    finish = f"st -> named_struct('level', st.level, 'trend', st.trend, 'season', array({', '.join('st.' + s for s in seasons)}), 'sse', st.sse)"
+    return F.expr(f"aggregate({y}, {start}, (st, x) -> {step}, {finish})")
 
 
 def _with_candidates(series: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.values import as_of_timestamp, is_number_text, text_to_long
+from storelens.operators.layout import spread_rows
 from storelens.operators.ordering import global_positions
 from storelens.schemas import FORM_FIELDS, NUMERIC_FORM_FIELDS, REVIEW_COLUMNS
 from storelens.functions import variants
@@ -93,7 +94,7 @@ def flatten_reviews(documents: DataFrame, now: str | dt.datetime | None = None,
     ``keep_position`` keeps ``export_file`` and ``line_number`` as well.
     """
     stamp = as_of_timestamp(now)
-    parsed = docs.parse_documents(documents)
+    parsed = docs.parse_documents(spread_rows(documents))
     values = {"_id": docs.document_id(docs.field("_id"))}
     for name in NUMERIC_FORM_FIELDS:
         values[name] = variants.as_whole_number(docs.field(name))
@@ -122,7 +123,7 @@ def review_document_field_profile(documents: DataFrame) -> DataFrame:
     One aggregation over the documents (partial sums per task), then the
     single result row is unpivoted into one row per field.
     """
-    parsed = docs.parse_documents(documents)
+    parsed = docs.parse_documents(spread_rows(documents))
     sums = [F.count(F.lit(1)).alias("documents")]
     for name in REVIEW_COLUMNS:
         value = docs.field(name)

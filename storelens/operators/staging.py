@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.layout import spread_rows
 from storelens.schemas import SALES_COLUMNS
 from storelens.sources.sales_json import parse_sales_lines
 
@@ -22,7 +23,7 @@ REJECTED = "REJECTED"
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Staged lines with their 13 typed columns, ``reason`` and ``bad_column``."""
-    return parse_sales_lines(lines.select("file_name", "line_number", "line"))
+    return parse_sales_lines(spread_rows(lines.select("file_name", "line_number", "line")))
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.values import as_of_date, month_start
+from storelens.operators.layout import spread_rows
 
 # Value segment thresholds of the customer segmentation view.
 HIGH_VALUE_SPENT = 1000
@@ -60,8 +61,12 @@ def _sorted_distinct_list(col: str) -> Column:
 
 
 def user_demographics(clean: DataFrame) -> DataFrame:
-    """Per (user_id, gender, location): activity dates, spend, devices and payment methods."""
-    return clean.groupBy("user_id", "gender", "location").agg(
+    """Per (user_id, gender, location): activity dates, spend, devices and payment methods.
+
+    The distinct-value sets make this the heaviest aggregation per row, so
+    a source arriving in few partitions is spread over the cores first.
+    """
+    return spread_rows(clean).groupBy("user_id", "gender", "location").agg(
         F.count_distinct("purchase_date").alias("purchase_days"),
         F.min("purchase_date").alias("first_purchase_date"),
         F.max("purchase_date").alias("last_purchase_date"),

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from storelens.operators import staging
 from storelens.schemas import LOAD_HISTORY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from storelens.session import fresh_dir
-from storelens.sources.sales_json import parse_sales_lines
 from storelens.sources.tables import materialize, read_table, table_path
 
 
@@ -117,11 +116,11 @@ def ingest_staged_sales(
 def export_sales_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write raw sales as gzipped NDJSON (nulls kept, ISO dates) and read it back.
 
-    The files are read back through the staged-line loader, so the result
-    shows that exporting and then loading gives the table back.
+    Every row becomes one object with the 13 lower-case keys; the files are
+    read back with the 13-column schema (failing on any malformed line), so
+    the result shows that the export round-trips the table.
     """
     path = f"{out_dir or fresh_dir(spark, 'export')}/raw_sales_json"
     raw = read_table(spark, data_dir, "raw_sales").select(*SALES_COLUMNS)
     raw.write.mode("overwrite").json(path, compression="gzip", ignoreNullFields=False, dateFormat="yyyy-MM-dd")
-    reloaded = parse_sales_lines(spark.read.text(path).withColumnRenamed("value", "line"))
-    return reloaded.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields])
+    return spark.read.schema(SALES_SCHEMA).json(path, mode="FAILFAST", dateFormat="yyyy-MM-dd")

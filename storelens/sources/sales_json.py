@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import variants
-from storelens.functions.values import iso_text_to_date
+from storelens.functions.values import iso_text_to_date, text_to_long
 from storelens.schemas import SALES_SCHEMA
 
 NOT_JSON_OBJECT = "not_json_object"
@@ -41,12 +41,17 @@ def _single_object(line: Column) -> Column:
     return keys.isNotNull() & F.coalesce(wrapped == 2, F.lit(False))
 
 
-def _convert(value: Column, data_type: T.DataType) -> Column:
+def _convert(kind: Column, text: Column, data_type: T.DataType) -> Column:
+    """Typed value from a field's JSON type name and its text form; NULL when it does not convert."""
     if isinstance(data_type, T.LongType):
-        return variants.as_whole_number(value)
+        return (
+            F.when(kind.isin(*variants.INTEGER_TYPES), text.try_cast("bigint"))
+            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.round(text.try_cast("decimal(38,18)"), 0).try_cast("bigint"))
+            .when(kind == "STRING", text_to_long(text))
+        )
     if isinstance(data_type, T.DateType):
-        return iso_text_to_date(variants.as_text(value))
-    return variants.as_text(value)
+        return F.when(kind == "STRING", iso_text_to_date(text))
+    return F.when(kind == "STRING", text)
 
 
 def parse_sales_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
@@ -66,17 +71,25 @@ def parse_sales_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
         F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), lambda k, _: F.lower(k)
     )
     # Folding keys to lower case would raise on colliding keys; those lines are bad anyway.
-    fields = F.when(~F.col("_dupes"), by_name)
-    parsed = variants.with_computed_once(parsed, {f"_f_{f.name}": fields[f.name] for f in SALES_SCHEMA.fields})
-    values, bad_tests = {}, []
+    parsed = variants.with_computed_once(parsed, {"_fields": F.when(~F.col("_dupes"), by_name)})
+    # Each field's JSON type name and text form, computed once; absent keys give NULL for both.
+    forms = {}
     for f in SALES_SCHEMA.fields:
-        raw = F.col(f"_f_{f.name}")
-        given = raw.isNotNull() & ~F.is_variant_null(raw)
-        values[f.name] = _convert(raw, f.dataType)
-        bad_tests.append((f.name, given & values[f.name].isNull()))
+        raw = F.col("_fields")[f.name]
+        forms[f"_k_{f.name}"] = variants.kind(raw)
+        forms[f"_s_{f.name}"] = F.try_variant_get(raw, "$", "string")
+    parsed = variants.with_computed_once(parsed, forms)
+    converted = {}
+    for f in SALES_SCHEMA.fields:
+        kind, text = F.col(f"_k_{f.name}"), F.col(f"_s_{f.name}")
+        value = _convert(kind, text, f.dataType)
+        converted[f"_v_{f.name}"] = value
+        converted[f"_bad_{f.name}"] = kind.isNotNull() & (kind != "VOID") & value.isNull()
+    parsed = variants.with_computed_once(parsed, converted)
     first_bad = None
-    for name, test in bad_tests:
-        first_bad = F.when(test, F.lit(name)) if first_bad is None else first_bad.when(test, F.lit(name))
+    for f in SALES_SCHEMA.fields:
+        test, name = F.col(f"_bad_{f.name}"), F.lit(f.name)
+        first_bad = F.when(test, name) if first_bad is None else first_bad.when(test, name)
     reason = (
         F.when(~F.col("_object"), F.lit(NOT_JSON_OBJECT))
         .when(F.col("_dupes"), F.lit(DUPLICATE_KEY))
@@ -88,7 +101,7 @@ def parse_sales_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
     good = F.col("reason").isNull()
     return with_reason.select(
         *lines.columns,
-        *[F.when(good, values[f.name]).alias(f.name) for f in SALES_SCHEMA.fields],
+        *[F.when(good, F.col(f"_v_{f.name}")).alias(f.name) for f in SALES_SCHEMA.fields],
         "reason",
         bad_column.alias("bad_column"),
     )

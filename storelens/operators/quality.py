@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.functions import cleaning as rules
 from storelens.schemas import SALES_COLUMNS, SALES_SCHEMA
 
 
@@ -45,3 +46,38 @@ def repeated_sales_rows(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
+
+
+def product_name_conflicts(clean: DataFrame) -> DataFrame:
+    """Product ids sold under more than one name (NULL counting as a name).
+
+    Dimension joins pair each sale with every name of its id, so these ids
+    count their sales once per name; the report shows the rows and revenue
+    under each name. Sales are aggregated per (id, name) first; the window
+    then counts names over that small table.
+    """
+    pairs = clean.groupBy("product_id", "product_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_price").alias("revenue")
+    )
+    names = F.count(F.lit(1)).over(Window.partitionBy("product_id"))
+    return (
+        pairs.withColumn("names", names)
+        .filter(F.col("names") > 1)
+        .select("product_id", "product_name", F.col("names").cast("bigint").alias("names"), "rows", "revenue")
+    )
+
+
+def location_spellings(raw: DataFrame) -> DataFrame:
+    """Every stored location spelling, the cleaned location it becomes, and its rows.
+
+    ``spellings`` counts how many stored spellings share that cleaned
+    location, so a clean location fed by many variants stands out.
+    """
+    per_spelling = raw.groupBy("location").agg(F.count(F.lit(1)).alias("rows"))
+    cleaned = rules.normalize_location(F.col("location"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("clean_location"))
+    return (
+        per_spelling.withColumn("clean_location", cleaned)
+        .withColumn("spellings", spellings.cast("bigint"))
+        .select("location", "clean_location", "rows", "spellings")
+    )

@@ -133,6 +133,16 @@ def repeated_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_sales_rows(scan_sales(spark, data_dir))
 
 
+def product_name_conflicts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Product ids sold under several names, with rows and revenue per name."""
+    return quality.product_name_conflicts(clean_rows(spark, data_dir, as_of))
+
+
+def location_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored location spellings and the cleaned location each becomes."""
+    return quality.location_spellings(scan_sales(spark, data_dir, ["location"]))
+
+
 def approx_monthly_unique_customers(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Estimated distinct customers per month."""
     return approx.approx_monthly_unique_customers(clean_rows(spark, data_dir, as_of))

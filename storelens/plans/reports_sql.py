@@ -254,3 +254,21 @@ REPEATED_SALES_ROWS_SQL = f"""
 SELECT {", ".join(_ALL_COLUMNS)}, count(*) AS copies
 FROM raw_sales GROUP BY ALL HAVING count(*) >= 2
 """
+
+PRODUCT_NAME_CONFLICTS_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL}),
+pairs AS (SELECT product_id, product_name, count(*) AS rows, CAST(sum(total_price) AS BIGINT) AS revenue
+          FROM clean GROUP BY product_id, product_name),
+named AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS names FROM pairs)
+SELECT product_id, product_name, names, rows, revenue FROM named WHERE names > 1
+"""
+
+LOCATION_SPELLINGS_SQL = """
+WITH spelled AS (
+  SELECT location, count(*) AS rows,
+    CASE WHEN location IS NULL THEN NULL ELSE array_to_string(
+      list_transform(string_split(trim(location, ' '), ' '),
+                     lambda w: upper(left(w, 1)) || lower(substr(w, 2))), ' ') END AS clean_location
+  FROM raw_sales GROUP BY location)
+SELECT location, clean_location, rows, count(*) OVER (PARTITION BY clean_location) AS spellings FROM spelled
+"""

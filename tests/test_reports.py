@@ -28,6 +28,8 @@ CASES = [
     (reports.raw_vs_clean_monthly_revenue, sql.RAW_VS_CLEAN_MONTHLY_REVENUE_SQL),
     (reports.raw_sales_quality_profile, sql.RAW_SALES_QUALITY_PROFILE_SQL),
     (reports.repeated_sales_rows, sql.REPEATED_SALES_ROWS_SQL),
+    (reports.product_name_conflicts, sql.PRODUCT_NAME_CONFLICTS_SQL),
+    (reports.location_spellings, sql.LOCATION_SPELLINGS_SQL),
 ]
 
 

@@ -25,8 +25,9 @@ FEATURE_COLUMNS = [
 ]
 LABEL_COLUMN = "daily_sales_rate"
 FEATURE_KEYS = ["location", "product_id", "product_name"]
-# Number of hash-prefix buckets of the seeded permutation (two hex digits).
-PERMUTATION_BUCKET_CHARS = 2
+# Hash-prefix length of the seeded permutation's buckets: three hex digits give
+# 4096 buckets, so a bucket stays small even for billions of rows.
+PERMUTATION_BUCKET_CHARS = 3
 
 
 def sales_features(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:

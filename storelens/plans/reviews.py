@@ -8,7 +8,7 @@ folder under the shared work folder, leaving its input untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import reviews as ops
@@ -42,11 +42,12 @@ def sync_review_documents(spark: SparkSession, data_dir: str, table_dir: str | N
     counts beside the table. Returns the inserted rows.
     """
     out_dir = table_dir or fresh_dir(spark, "review-sync")
-    source = flatten_review_documents(spark, data_dir, now)
+    seen = Observation("review_sync_source")
+    source = flatten_review_documents(spark, data_dir, now).observe(seen, F.count(F.lit(1)).alias("rows"))
     staged = materialize(ops.new_reviews(source, _target(spark, data_dir, table_dir)), out_dir, "sync_batch")
+    total = seen.get["rows"]
     inserted = staged.count()
     append_rows(staged, out_dir, "survey_reviews", REVIEW_COLUMNS)
-    total = source.count()
     report = spark.createDataFrame([(inserted, total - inserted)], "inserted bigint, skipped bigint")
     materialize(report, out_dir, "sync_report")
     return staged

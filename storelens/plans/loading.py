@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.operators import staging
 from storelens.schemas import LOAD_HISTORY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
@@ -24,15 +24,33 @@ from storelens.sources.tables import materialize, read_table, table_path
 
 
 HISTORY_COLUMNS = [f.name for f in LOAD_HISTORY_SCHEMA.fields]
+RECORDED_HISTORY_SCHEMA = T.StructType(LOAD_HISTORY_SCHEMA.fields + [T.StructField("load_batch", T.StringType())])
+LOADED_ROWS_SCHEMA = T.StructType(
+    SALES_SCHEMA.fields
+    + [T.StructField("line_number", T.LongType()), T.StructField("file_name", T.StringType())]
+)
 
 
-def recorded_attempts(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Attempts recorded in ``table_dir`` with their ``load_batch``; None before the first."""
-    try:
-        recorded = spark.read.parquet(table_path(table_dir, "sales_load_history"))
-    except AnalysisException:
-        return None
-    return recorded.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_HISTORY_SCHEMA.fields], "load_batch")
+def prepare_tables(spark: SparkSession, table_dir: str) -> None:
+    """Create the load history and loaded-rows tables in ``table_dir`` if they are missing.
+
+    Appending no rows creates an empty table and leaves an existing one as it is.
+    """
+    empty_history = spark.createDataFrame([], RECORDED_HISTORY_SCHEMA)
+    empty_history.write.mode("append").partitionBy("load_batch").parquet(table_path(table_dir, "sales_load_history"))
+    empty_rows = spark.createDataFrame([], LOADED_ROWS_SCHEMA)
+    empty_rows.write.mode("append").partitionBy("file_name").parquet(table_path(table_dir, "raw_sales"))
+
+
+def recorded_attempts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Attempts recorded in ``table_dir``, with their ``load_batch``."""
+    return spark.read.schema(RECORDED_HISTORY_SCHEMA).parquet(table_path(table_dir, "sales_load_history"))
+
+
+def loaded_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows loaded into ``table_dir``: 13 sales columns, file name and line number."""
+    rows = spark.read.schema(LOADED_ROWS_SCHEMA).parquet(table_path(table_dir, "raw_sales"))
+    return rows.select(*SALES_COLUMNS, "file_name", "line_number")
 
 
 def load_history(spark: SparkSession, data_dir: str, table_dir: str | None, current_batch: str | None = None) -> DataFrame:
@@ -42,8 +60,8 @@ def load_history(spark: SparkSession, data_dir: str, table_dir: str | None, curr
     after a failure decides exactly as its first try did.
     """
     history = read_table(spark, data_dir, "sales_load_history").select(*HISTORY_COLUMNS)
-    recorded = recorded_attempts(spark, table_dir) if table_dir else None
-    if recorded is not None:
+    if table_dir:
+        recorded = recorded_attempts(spark, table_dir)
         if current_batch is not None:
             recorded = recorded.filter(F.col("load_batch") != F.lit(current_batch))
         history = history.unionByName(recorded.select(*HISTORY_COLUMNS))
@@ -106,6 +124,7 @@ def ingest_staged_sales(
 ) -> DataFrame:
     """Bulk-load every staged file not yet LOADED, all-or-nothing per file."""
     table_dir = table_dir or fresh_dir(spark, "ingest")
+    prepare_tables(spark, table_dir)
     lines = read_table(spark, data_dir, "sales_staged_lines")
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     load_batch = f"run-{stamp:%Y%m%d%H%M%S%f}"

@@ -79,12 +79,12 @@ def test_ingest_stream_equals_batch_load_and_restarts_cleanly(spark, sf001, scra
     assert_same_rows(loaded, duck_for(sf001), loading_sql.INGEST_STAGED_SALES_SQL)
     n = loaded.count()
     ingest.stream_ingest_staged_sales(spark, sf001, table_dir, cp, dt.datetime(2025, 1, 3))
-    assert ingest.loaded_rows(spark, table_dir).count() == n
+    assert loading.loaded_rows(spark, table_dir).count() == n
     # A new checkpoint sees the recorded history: nothing is loaded again.
     ingest.stream_ingest_staged_sales(spark, sf001, table_dir, scratch_dir + "/cp2", dt.datetime(2025, 1, 4))
-    assert ingest.loaded_rows(spark, table_dir).count() == n
+    assert loading.loaded_rows(spark, table_dir).count() == n
     attempts = spark.read.parquet(table_dir + "/sales_load_history.parquet").filter("status = 'LOADED'")
-    files = ingest.loaded_rows(spark, table_dir).select("file_name").distinct().count()
+    files = loading.loaded_rows(spark, table_dir).select("file_name").distinct().count()
     assert attempts.count() == files == attempts.select("file_name").distinct().count()
 
 

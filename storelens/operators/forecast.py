@@ -120,7 +120,13 @@ def candidate_fits(series: DataFrame, keys: Sequence[str] = (), period: int = PE
     """Every candidate's final state and sse per series; series under two periods drop out."""
     keys = list(keys)
     usable = series.filter(F.size(fit_column) >= 2 * period)
-    fitted = _with_candidates(usable).withColumn("state", _fit_expr(fit_column, period))
+    # The series table is small in bytes but each row is a long fold, so the
+    # (series, candidate) rows are spread by their key over the shuffle
+    # partitions: a user-set partition count is kept as it is by adaptive
+    # execution, which would otherwise coalesce them into very few tasks.
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = _with_candidates(usable).repartition(parts, *keys, "alpha", "beta", "gamma")
+    fitted = candidates.withColumn("state", _fit_expr(fit_column, period))
     return fitted.select(
         *keys,
         *[c for c in usable.columns if c not in keys],

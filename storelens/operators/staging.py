@@ -61,13 +61,26 @@ def file_status(checked: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def pending_checked_lines(checked: DataFrame, history: DataFrame) -> DataFrame:
-    """Checked lines of files not yet LOADED, each with its file's bad-line count."""
-    pending = checked.join(loaded_files(history), "file_name", "left_anti")
+def pending_lines(checked: DataFrame, history: DataFrame) -> DataFrame:
+    """Checked lines of files without a LOADED attempt."""
+    return checked.join(loaded_files(history), "file_name", "left_anti")
+
+
+def with_file_verdict(pending: DataFrame) -> DataFrame:
+    """Pending lines with their file's bad-line count (``_file_bad``).
+
+    The count is one aggregation per file (partial counts per task), joined
+    back by file name; store the pending lines first so they are parsed once.
+    """
     per_file = pending.groupBy("file_name").agg(F.count_if(F.col("reason").isNotNull()).alias("_file_bad"))
     return pending.join(per_file, "file_name")
 
 
+def pending_checked_lines(checked: DataFrame, history: DataFrame) -> DataFrame:
+    """Checked lines of files not yet LOADED, each with its file's bad-line count."""
+    return with_file_verdict(pending_lines(checked, history))
+
+
 def loadable_rows(pending: DataFrame) -> DataFrame:
     """Rows of pending files whose every line is good: 13 sales columns, file and line."""
     return pending.filter(F.col("_file_bad") == 0).select(*SALES_COLUMNS, "file_name", "line_number")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators import staging
+from storelens.operators.layout import spread_rows
 from storelens.schemas import LOAD_HISTORY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from storelens.session import fresh_dir
 from storelens.sources.tables import materialize, read_table, table_path
@@ -92,9 +93,15 @@ def validate_staged_sales_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def write_loaded_rows(rows: DataFrame, table_dir: str) -> None:
-    """Write rows of whole files into the raw table, replacing those files' partitions."""
+    """Write rows of whole files into the raw table, replacing those files' partitions.
+
+    The rebalance hint lets adaptive execution gather each file's rows into
+    few output files while still splitting a file that is much larger than
+    the rest.
+    """
     (
         rows.select(*SALES_COLUMNS, "line_number", "file_name")
+        .hint("rebalance", "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
@@ -107,12 +114,13 @@ def ingest_lines(
 ) -> DataFrame:
     """Load the pending, fully good files among ``lines``; record every attempt.
 
-    The checked lines are stored once (``load_batch`` names the stored copy),
-    so the rows written and the attempts recorded come from the same pass.
+    The checked lines of pending files are stored once (``load_batch`` names
+    the stored copy), so lines are parsed once and the rows written and the
+    attempts recorded come from the same stored lines.
     Returns the loaded rows (13 sales columns, file name and line number).
     """
-    pending = staging.pending_checked_lines(staging.checked_lines(lines), history)
-    pending = materialize(pending, table_dir, f"load_attempt_{load_batch}")
+    stored = materialize(staging.pending_lines(staging.checked_lines(lines), history), table_dir, f"load_attempt_{load_batch}")
+    pending = staging.with_file_verdict(stored)
     rows = staging.loadable_rows(pending)
     write_loaded_rows(rows, table_dir)
     record_attempts(staging.load_attempts(pending, loaded_at), table_dir, load_batch)
@@ -140,6 +148,8 @@ def export_sales_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None
     the result shows that the export round-trips the table.
     """
     path = f"{out_dir or fresh_dir(spark, 'export')}/raw_sales_json"
-    raw = read_table(spark, data_dir, "raw_sales").select(*SALES_COLUMNS)
+    # JSON encoding and gzip are CPU-bound and a gzip file cannot be split on
+    # reading, so a single-partition source is spread into parallel files.
+    raw = spread_rows(read_table(spark, data_dir, "raw_sales").select(*SALES_COLUMNS))
     raw.write.mode("overwrite").json(path, compression="gzip", ignoreNullFields=False, dateFormat="yyyy-MM-dd")
     return spark.read.schema(SALES_SCHEMA).json(path, mode="FAILFAST", dateFormat="yyyy-MM-dd")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, views
+from storelens.operators.layout import spread_rows
 from storelens.plans.reports import REPORT_DATE, clean_rows
 from storelens.session import fresh_dir
 from storelens.sources.tables import materialize
@@ -27,9 +28,14 @@ VIEW_NAMES = [
 ]
 
 
+def _stored_clean(spark: SparkSession, data_dir: str, out_dir: str, as_of) -> DataFrame:
+    """Write the cleaned rows as several files (a few-partition source is spread first)."""
+    return materialize(spread_rows(clean_rows(spark, data_dir, as_of)), out_dir, "clean_sales")
+
+
 def rebuild_clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=REPORT_DATE) -> DataFrame:
     """Replace the cleaned sales table."""
-    return materialize(clean_rows(spark, data_dir, as_of), out_dir or fresh_dir(spark, "tables"), "clean_sales")
+    return _stored_clean(spark, data_dir, out_dir or fresh_dir(spark, "tables"), as_of)
 
 
 def rebuild_product_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=REPORT_DATE) -> DataFrame:
@@ -47,7 +53,7 @@ def rebuild_user_demographics(spark: SparkSession, data_dir: str, out_dir: str |
 def rebuild_sales_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=REPORT_DATE) -> DataFrame:
     """Replace the cleaned table, then the dimension and demographics derived from it."""
     out_dir = out_dir or fresh_dir(spark, "tables")
-    clean = materialize(clean_rows(spark, data_dir, as_of), out_dir, "clean_sales")
+    clean = _stored_clean(spark, data_dir, out_dir, as_of)
     materialize(cleaning.product_categories(clean), out_dir, "product_categories")
     materialize(views.user_demographics(clean), out_dir, "user_demographics")
     return clean

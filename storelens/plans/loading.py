@@ -21,6 +21,7 @@ from storelens.operators import staging
 from storelens.operators.layout import spread_rows
 from storelens.schemas import LOAD_HISTORY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 from storelens.session import fresh_dir
+from storelens.sources.sales_json import export_json
 from storelens.sources.tables import materialize, read_table, table_path
 
 
@@ -150,6 +151,5 @@ def export_sales_ndjson(spark: SparkSession, data_dir: str, out_dir: str | None
     path = f"{out_dir or fresh_dir(spark, 'export')}/raw_sales_json"
     # JSON encoding and gzip are CPU-bound and a gzip file cannot be split on
     # reading, so a single-partition source is spread into parallel files.
-    raw = spread_rows(read_table(spark, data_dir, "raw_sales").select(*SALES_COLUMNS))
-    raw.write.mode("overwrite").json(path, compression="gzip", ignoreNullFields=False, dateFormat="yyyy-MM-dd")
+    export_json(spread_rows(read_table(spark, data_dir, "raw_sales").select(*SALES_COLUMNS)), path)
     return spark.read.schema(SALES_SCHEMA).json(path, mode="FAILFAST", dateFormat="yyyy-MM-dd")

@@ -56,3 +56,19 @@ def instant(value: Column) -> Column:
     long_ms = F.try_variant_get(F.variant_get(inner, '$["$numberLong"]', "variant"), "$", "string").try_cast("bigint")
     micros = F.when(is_string(inner), iso_micros).when(kind(inner).startswith("OBJECT"), long_ms * F.lit(1000))
     return F.when(is_date_object(value), F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ)))
+
+
+def read_review_documents(spark, path: str) -> DataFrame:
+    """Exported documents from JSON-lines files: ``export_file``, ``line_number``, ``doc``.
+
+    Each export file is read whole and split into its lines, so line numbers
+    are exact; an export part file therefore has to fit in a task's memory,
+    which document-store exports written in parts do. Empty lines are skipped.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("export_file"), F.col("value").alias("text")
+    )
+    lines = files.select("export_file", F.posexplode(F.split(F.col("text"), "\r?\n")).alias("pos", "doc"))
+    return lines.filter(F.col("doc") != "").select(
+        "export_file", (F.col("pos") + 1).cast("bigint").alias("line_number"), "doc"
+    )

@@ -105,3 +105,41 @@ def parse_sales_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
         "reason",
         bad_column.alias("bad_column"),
     )
+
+
+class BadSalesFile(ValueError):
+    """Raised when a file of sales lines holds a line that cannot load."""
+
+
+def read_sales_json(spark, path: str) -> DataFrame:
+    """Lines of NDJSON sales files (gzip or plain) with their file name.
+
+    Each row is one text line; ``file_name`` comes from the file metadata.
+    """
+    text = spark.read.text(path)
+    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
+def ingest_json(spark, path: str) -> DataFrame:
+    """Load NDJSON sales files into the 13 typed sales columns, all or nothing.
+
+    Keys match columns ignoring case, absent keys give NULL, extra keys are
+    ignored. The lines are parsed once into a stored table under the
+    shared work folder; if any line is bad the load raises
+    :class:`BadSalesFile` naming the first bad file, reason and column, and
+    returns nothing.
+    """
+    from storelens.session import fresh_dir
+    from storelens.sources.tables import materialize
+
+    parsed = materialize(parse_sales_lines(read_sales_json(spark, path)), fresh_dir(spark, "ingest-json"), "parsed_lines")
+    bad = parsed.filter(F.col("reason").isNotNull()).select("file_name", "reason", "bad_column", "line").limit(1).collect()
+    if bad:
+        first = bad[0]
+        raise BadSalesFile(f"{first.file_name}: {first.reason} {first.bad_column or ''}: {first.line[:200]}")
+    return parsed.select(*[f.name for f in SALES_SCHEMA.fields])
+
+
+def export_json(df: DataFrame, path: str) -> None:
+    """Write ``df`` as gzipped NDJSON: one object per row, nulls kept, ISO dates."""
+    df.write.mode("overwrite").json(path, compression="gzip", ignoreNullFields=False, dateFormat="yyyy-MM-dd")

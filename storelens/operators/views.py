@@ -65,9 +65,13 @@ def user_demographics(clean: DataFrame) -> DataFrame:
 
     The distinct-value sets make this the heaviest aggregation per row, so
     a source arriving in few partitions is spread over the cores first.
+    Distinct purchase days are counted as the size of the set of dates --
+    bounded by the calendar -- so all three sets build in one partial and
+    one final aggregation, without the two-level plan of an exact distinct
+    count beside set aggregates.
     """
     return spread_rows(clean).groupBy("user_id", "gender", "location").agg(
-        F.count_distinct("purchase_date").alias("purchase_days"),
+        F.size(F.collect_set("purchase_date")).cast("bigint").alias("purchase_days"),
         F.min("purchase_date").alias("first_purchase_date"),
         F.max("purchase_date").alias("last_purchase_date"),
         _revenue("total_spent"),

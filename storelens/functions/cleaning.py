@@ -93,9 +93,9 @@ def product_category(name: Column, literal: bool = False) -> Column:
     """Category of a product name.
 
     With ``literal=True`` the lower-cased name is compared case-sensitively
-    with the mixed-case fragments, as the original rule is written; no name
-    can match then, so every product is "Other". That mode exists to check
-    parity with tables built by the original rule.
+    with the mixed-case fragments, as the legacy rule does; no name can
+    match then, so every product is "Other". That mode exists to check
+    parity with dimension tables built by the legacy rule.
     """
     lowered = F.lower(name)
     if literal:

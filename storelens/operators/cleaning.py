@@ -86,7 +86,7 @@ def product_categories(clean: DataFrame, literal: bool = False) -> DataFrame:
     """Distinct (product_id, product_name) pairs with a category from the name.
 
     An id sold under two names gives two rows. ``literal=True`` applies the
-    category rule as originally written, which leaves every product "Other".
+    legacy category rule, which leaves every product "Other".
     """
     pairs = clean.select("product_id", "product_name").distinct()
     return pairs.withColumn("product_category", rules.product_category(F.col("product_name"), literal))

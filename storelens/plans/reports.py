@@ -46,7 +46,7 @@ def product_categories(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) ->
 
 
 def product_categories_as_written(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    """The product dimension with the original, never-matching category rule."""
+    """The product dimension with the legacy, never-matching category rule."""
     return cleaning.product_categories(clean_rows(spark, data_dir, as_of), literal=True)
 
 

@@ -156,16 +156,12 @@ UNION ALL
 SELECT * FROM survey_reviews WHERE _id = 'NULL'
 """
 
-_PRESENCE = {
-    "_id": "json_type(doc, '$._id') = 'OBJECT' AND json_type(doc, '$._id.\"$oid\"') = 'VARCHAR'",
-}
-
 
 def _profile_row(field: str) -> str:
     path = f"'$.\"{field}\"'"
     kind = f"json_type(doc, {path})"
     if field == "_id":
-        right = _PRESENCE["_id"]
+        right = "json_type(doc, '$._id') = 'OBJECT' AND json_type(doc, '$._id.\"$oid\"') = 'VARCHAR'"
     elif field in _NUMERIC:
         right = f"{kind} IN ('BIGINT', 'UBIGINT')"
     elif field in ("createdAt", "updatedAt"):

@@ -148,6 +148,12 @@ class DashboardPanels:
     by_location: DataFrame
     payments: DataFrame
     devices: DataFrame
+    summary: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached one-scan summary the panels are cut from."""
+        if self.summary is not None:
+            self.summary.unpersist()
 
     def long_form(self) -> DataFrame:
         """All panels stacked as (panel, item, orders, units, revenue, value) rows."""
@@ -188,7 +194,7 @@ def dashboard_refresh(raw: DataFrame, min_price, max_price, location: str | None
     fully filtered products, payments and devices) with the filters as
     conditional aggregates. The result holds one row per distinct label, so
     it is cached and the panels are cut from it without touching the table
-    again.
+    again; ``release()`` drops the cached summary.
     """
     in_range = price_filter(min_price, max_price)
     loc = location_filter(location)
@@ -250,4 +256,4 @@ def dashboard_refresh(raw: DataFrame, min_price, max_price, location: str | None
         .select("device_type", F.col("pass_rows").alias("usage_count"))
         .orderBy(F.desc("usage_count"), F.asc_nulls_last("device_type"))
     )
-    return DashboardPanels(bounds, locations, kpis, top, by_location, payments, devices)
+    return DashboardPanels(bounds, locations, kpis, top, by_location, payments, devices, summary)

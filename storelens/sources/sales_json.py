@@ -136,7 +136,7 @@ def ingest_json(spark, path: str) -> DataFrame:
     bad = parsed.filter(F.col("reason").isNotNull()).select("file_name", "reason", "bad_column", "line").limit(1).collect()
     if bad:
         first = bad[0]
-        raise BadSalesFile(f"{first.file_name}: {first.reason} {first.bad_column or ''}: {first.line[:200]}")
+        raise BadSalesFile(f"{first.file_name}: {first.reason} {first.bad_column or ''}: {first.line}")
     return parsed.select(*[f.name for f in SALES_SCHEMA.fields])
 
 

@@ -270,3 +270,42 @@ def review_profile_counts(reviews: DataFrame) -> DataFrame:
         F.count_distinct(real_id).alias("distinct_ids"),
         F.avg("monthlyIncome").alias("avg_monthly_income"),
     )
+
+
+# A well-formed review id: 24 lower-case hexadecimal digits.
+REVIEW_ID_PATTERN = r"^[0-9a-f]{24}$"
+
+
+def review_request_outcomes(requests: DataFrame, table: DataFrame, store: DataFrame) -> DataFrame:
+    """Classify every look-up or delete request by where its id is found.
+
+    ``outcome`` is ``malformed`` for an id that is not 24 lower-case hex
+    digits; otherwise ``live`` when the id is in both the review table and
+    the document export, ``deleted_from_store`` when only the table holds
+    it, ``not_synced`` when only the export holds it, else ``unknown``.
+    Both sides are reduced to distinct ids before joining, so no request
+    row is multiplied.
+    """
+    def flag(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col("_id").alias("review_id")).distinct().withColumn(name, F.lit(True))
+
+    joined = requests.join(flag(table, "_in_table"), "review_id", "left").join(flag(store, "_in_store"), "review_id", "left")
+    well_formed = F.coalesce(F.col("review_id").rlike(REVIEW_ID_PATTERN), F.lit(False))
+    in_table = F.coalesce(F.col("_in_table"), F.lit(False))
+    in_store = F.coalesce(F.col("_in_store"), F.lit(False))
+    outcome = (
+        F.when(~well_formed, F.lit("malformed"))
+        .when(in_table & in_store, F.lit("live"))
+        .when(in_table, F.lit("deleted_from_store"))
+        .when(in_store, F.lit("not_synced"))
+        .otherwise(F.lit("unknown"))
+    )
+    return joined.select(
+        "request_id",
+        "action",
+        "review_id",
+        well_formed.alias("well_formed"),
+        in_table.alias("in_table"),
+        in_store.alias("in_store"),
+        outcome.alias("outcome"),
+    )

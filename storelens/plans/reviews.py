@@ -108,6 +108,13 @@ def delete_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return materialize(survivors, out_dir, "survey_reviews")
 
 
+def review_request_outcomes(spark: SparkSession, data_dir: str, now=SNAPSHOT_TIME) -> DataFrame:
+    """Every look-up or delete request classified by where its id is found."""
+    store = flatten_review_documents(spark, data_dir, now).select("_id")
+    requests = read_table(spark, data_dir, "review_requests")
+    return ops.review_request_outcomes(requests, scan_reviews(spark, data_dir, ids_only=True), store)
+
+
 def review_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, distinct ids and mean income per vehicle and fuel type."""
     return ops.review_profile_counts(scan_reviews(spark, data_dir))

@@ -207,3 +207,23 @@ SELECT vehicleType, fuelType, count(*) AS reviews,
   avg(monthlyIncome) AS avg_monthly_income
 FROM survey_reviews GROUP BY vehicleType, fuelType
 """
+
+REVIEW_REQUEST_OUTCOMES_SQL = f"""
+WITH t AS (SELECT DISTINCT _id FROM survey_reviews),
+s AS (SELECT DISTINCT _id FROM ({FLATTEN_REVIEW_DOCUMENTS_SQL})),
+flags AS (
+  SELECT r.request_id, r.action, r.review_id,
+    coalesce(regexp_full_match(r.review_id, '[0-9a-f]{{24}}'), false) AS well_formed,
+    t._id IS NOT NULL AS in_table,
+    s._id IS NOT NULL AS in_store
+  FROM review_requests r
+  LEFT JOIN t ON t._id = r.review_id
+  LEFT JOIN s ON s._id = r.review_id)
+SELECT *,
+  CASE WHEN NOT well_formed THEN 'malformed'
+       WHEN in_table AND in_store THEN 'live'
+       WHEN in_table THEN 'deleted_from_store'
+       WHEN in_store THEN 'not_synced'
+       ELSE 'unknown' END AS outcome
+FROM flags
+"""

@@ -25,6 +25,7 @@ CASES = [
     (reviews.review_profile_counts, sql.REVIEW_PROFILE_COUNTS_SQL),
     (reviews.sync_review_documents, sql.SYNC_REVIEW_DOCUMENTS_SQL),
     (reviews.intake_review_submissions, sql.INTAKE_REVIEW_SUBMISSIONS_SQL),
+    (reviews.review_request_outcomes, sql.REVIEW_REQUEST_OUTCOMES_SQL),
 ]
 
 

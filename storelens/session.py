@@ -56,8 +56,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). Only when the session names none --
-    a local run or a test -- a fresh local folder is made and registered.
+    ``SparkContext.setCheckpointDir``). Only a local-mode session that names
+    none -- a laptop run or a test -- gets a fresh local folder; on a
+    cluster a missing setting is an error, since executors cannot share a
+    machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -65,6 +67,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="storelens-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -91,3 +91,34 @@ def test_ingest_stream_equals_batch_load_and_restarts_cleanly(spark, sf001, scra
 def test_review_sync_stream_keeps_first_line_per_new_id(spark, sf001, scratch_dir):
     got = review_sync.stream_review_sync(spark, sf001, scratch_dir + "/t", scratch_dir + "/cp", "2025-02-01 00:00:00")
     assert_same_rows(got, duck_for(sf001), streams_sql.STREAM_REVIEW_SYNC_SQL)
+
+
+def test_ingest_stream_with_files_arriving_in_two_steps(spark, sf001, scratch_dir):
+    src = scratch_dir + "/src"
+    lines = spark.read.parquet(sf001 + "/sales_staged_lines.parquet")
+    history = spark.read.parquet(sf001 + "/sales_load_history.parquet")
+    history.write.parquet(src + "/sales_load_history.parquet")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    late = names[: len(names) // 2]
+    # The later-named files arrive first: arrival order must not matter.
+    lines.filter(~F.col("file_name").isin(late)).write.parquet(src + "/sales_staged_lines.parquet")
+    table_dir, cp = scratch_dir + "/tables", scratch_dir + "/cp"
+    ingest.stream_ingest_staged_sales(spark, src, table_dir, cp, dt.datetime(2025, 1, 2))
+    lines.filter(F.col("file_name").isin(late)).write.mode("append").parquet(src + "/sales_staged_lines.parquet")
+    loaded = ingest.stream_ingest_staged_sales(spark, src, table_dir, cp, dt.datetime(2025, 1, 3))
+    assert_same_rows(loaded, duck_for(sf001), loading_sql.INGEST_STAGED_SALES_SQL)
+
+
+def test_review_sync_stream_is_independent_of_arrival_order(spark, sf001, scratch_dir):
+    src = scratch_dir + "/src"
+    docs = spark.read.parquet(sf001 + "/review_documents.parquet")
+    spark.read.parquet(sf001 + "/survey_reviews.parquet").write.parquet(src + "/survey_reviews.parquet")
+    files = sorted(r.export_file for r in docs.select("export_file").distinct().collect())
+    late = files[: max(1, len(files) // 2)]
+    # The later export files arrive first, so earlier lines of an id can arrive after later ones.
+    docs.filter(~F.col("export_file").isin(late)).write.parquet(src + "/review_documents.parquet")
+    table_dir, cp = scratch_dir + "/tables", scratch_dir + "/cp"
+    review_sync.stream_review_sync(spark, src, table_dir, cp, "2025-02-01 00:00:00")
+    docs.filter(F.col("export_file").isin(late)).write.mode("append").parquet(src + "/review_documents.parquet")
+    synced = review_sync.stream_review_sync(spark, src, table_dir, cp, "2025-02-01 00:00:00")
+    assert_same_rows(synced, duck_for(sf001), streams_sql.STREAM_REVIEW_SYNC_SQL)

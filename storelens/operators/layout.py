@@ -14,11 +14,15 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     query reads (Catalyst prunes the others below it) and lets the
     CPU-heavy per-row work and the partial aggregation use every core. On
     a large table the source already has many splits and nothing changes;
-    streams pass through unchanged.
+    streams, and sessions that do not expose partition counts, pass
+    through unchanged.
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the layout as it is.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)

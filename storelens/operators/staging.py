@@ -8,7 +8,7 @@ task), joined back to the lines by file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.layout import spread_rows
@@ -98,3 +98,29 @@ def load_attempts(pending: DataFrame, loaded_at) -> DataFrame:
         F.when(ok, F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.when(ok, F.lit(LOADED)).otherwise(F.lit(LOAD_FAILED)).alias("status"),
     )
+
+
+def staged_day(staged_at: Column) -> Column:
+    """The UTC calendar day of a staging instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(staged_at) / 86400).cast("int"))
+
+
+def staged_sales_lateness(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per purchase month: good staged lines, how many arrived late, and the longest delay.
+
+    A line's delay is the days from its purchase date to the UTC day its
+    file was staged; it is late when the delay exceeds ``late_after_days``.
+    Only loadable lines with a purchase date count.
+    """
+    checked = parse_sales_lines(spread_rows(lines.select("file_name", "line_number", "staged_at", "line")))
+    good = checked.filter(F.col("reason").isNull() & F.col("purchase_date").isNotNull())
+    delay = F.datediff(staged_day(F.col("staged_at")), F.col("purchase_date"))
+    return (
+        good.groupBy(F.trunc(F.col("purchase_date"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(delay > late_after_days).alias("late_lines"),
+            F.max(delay).alias("max_delay_days"),
+        )
+        .orderBy("month")
+    )

@@ -87,6 +87,11 @@ def staged_sales_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | No
     return materialize(bad, out_dir or fresh_dir(spark, "staging"), "staged_bad_lines")
 
 
+def staged_sales_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month: staged lines, late lines (over a week) and the longest delay."""
+    return staging.staged_sales_lateness(read_table(spark, data_dir, "sales_staged_lines"))
+
+
 def validate_staged_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged file: line counts, bad lines and LOADED, REJECTED or PENDING."""
     checked = staging.checked_lines(read_table(spark, data_dir, "sales_staged_lines"))

@@ -52,7 +52,7 @@ _OBJECT = "(json_valid(line) AND json_type(line) = 'OBJECT')"
 _DUPES = "(len(list_distinct(list_transform(json_keys(line), lambda k: lower(k)))) < len(json_keys(line)))"
 
 CHECKED_LINES_SQL = f"""
-SELECT file_name, line_number, line,
+SELECT file_name, line_number, staged_at, line,
   CASE WHEN NOT {_OBJECT} THEN 'not_json_object'
        WHEN {_DUPES} THEN 'duplicate_key'
        WHEN {_FIRST_BAD} IS NOT NULL THEN 'bad_value' END AS reason,
@@ -97,3 +97,12 @@ FROM pending WHERE file_name IN (SELECT file_name FROM good_files)
 """
 
 EXPORT_SALES_NDJSON_SQL = "SELECT * FROM raw_sales"
+
+STAGED_SALES_LATENESS_SQL = f"""
+WITH checked AS ({CHECKED_LINES_SQL}),
+good AS (SELECT purchase_date, CAST(staged_at AS DATE) - purchase_date AS delay
+         FROM checked WHERE reason IS NULL AND purchase_date IS NOT NULL)
+SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month, count(*) AS lines,
+  count(*) FILTER (WHERE delay > 7) AS late_lines, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM good GROUP BY 1
+"""

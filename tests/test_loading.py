@@ -15,6 +15,7 @@ CASES = [
     (loading.validate_staged_sales_files, sql.VALIDATE_STAGED_SALES_FILES_SQL),
     (loading.ingest_staged_sales, sql.INGEST_STAGED_SALES_SQL),
     (loading.export_sales_ndjson, sql.EXPORT_SALES_NDJSON_SQL),
+    (loading.staged_sales_lateness, sql.STAGED_SALES_LATENESS_SQL),
 ]
 
 

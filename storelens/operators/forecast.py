@@ -85,7 +85,9 @@ def _fit_expr(y: str, m: int) -> Column:
     """Final state and squared error of one candidate over the array ``y``.
 
     The state is a struct of scalars -- level, trend, the last ``m`` season
-    terms oldest first, and the running sse -- so a step allocates no arrays.
+    terms oldest first, and the running sse -- so a step builds no season
+    array; the one-step error is named once through a one-element
+    ``transform``.
     """
     a = f"({_sum_expr(f'slice({y}, 1, {m})')} / {m})"
     b = f"({_sum_expr(f'slice({y}, {m + 1}, {m})')} / {m})"
@@ -127,9 +129,11 @@ def candidate_fits(series: DataFrame, keys: Sequence[str] = (), period: int = PE
     parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = _with_candidates(usable).repartition(parts, *keys, "alpha", "beta", "gamma")
     fitted = candidates.withColumn("state", _fit_expr(fit_column, period))
+    # The series values are not needed after the fold; leaving them out keeps
+    # the winner selection from shuffling one copy of the series per candidate.
     return fitted.select(
         *keys,
-        *[c for c in usable.columns if c not in keys],
+        *[c for c in usable.columns if c not in keys and c != fit_column],
         "alpha",
         "beta",
         "gamma",

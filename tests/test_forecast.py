@@ -117,3 +117,26 @@ def test_forecast_job_writes_history_and_forecast(spark, sf0001, scratch_dir):
     assert out.count() == 14
     history = spark.read.parquet(scratch_dir + "/out/daily_income_history.parquet")
     assert history.count() == forecasting.daily_mean_income(spark, sf0001).count()
+
+
+def test_per_location_forecasts_match_python_recurrence(spark, sf001):
+    con = duck_for(sf001)
+    series = {}
+    for location, day, value in con.execute(
+        "SELECT location, purchase_date, avg(coalesce(total_price, 0)) FROM raw_sales "
+        "WHERE purchase_date IS NOT NULL GROUP BY location, purchase_date ORDER BY location, purchase_date"
+    ).fetchall():
+        series.setdefault(location, []).append((day, value))
+    want = {}
+    for location, points in series.items():
+        if len(points) < 14:
+            continue
+        y = [v for _, v in points]
+        a, b, g, sse, level, trend, season = py_choose(y)
+        last = points[-1][0]
+        for h in range(1, 15):
+            want[(location, last + dt.timedelta(days=h))] = level + h * trend + season[(h - 1) % 7]
+    got = {(r.location, r.date): r.forecasted_income for r in forecasting.forecast_income_by_location(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value, rel=1e-9, abs=1e-6), key

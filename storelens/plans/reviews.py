@@ -22,7 +22,11 @@ SNAPSHOT_TIME = "2025-02-01 00:00:00"
 
 
 def _target(spark: SparkSession, data_dir: str, table_dir: str | None) -> DataFrame:
-    return scan_reviews(spark, table_dir or data_dir)
+    """The review table the job adds to: the one in ``table_dir``, else the input's."""
+    if table_dir:
+        ensure_review_table(spark, table_dir)
+        return scan_reviews(spark, table_dir)
+    return scan_reviews(spark, data_dir)
 
 
 def flatten_review_documents(spark: SparkSession, data_dir: str, now=SNAPSHOT_TIME) -> DataFrame:
@@ -120,8 +124,11 @@ def review_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.review_profile_counts(scan_reviews(spark, data_dir))
 
 
-def empty_review_table(spark: SparkSession, table_dir: str) -> str:
-    """Create an empty review table in ``table_dir``; returns its path."""
+def ensure_review_table(spark: SparkSession, table_dir: str) -> str:
+    """Create an empty review table in ``table_dir`` unless one is there; returns its path.
+
+    Appending no rows creates the folder table and leaves existing rows alone.
+    """
     path = table_path(table_dir, "survey_reviews")
-    spark.createDataFrame([], REVIEW_SCHEMA).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], REVIEW_SCHEMA).write.mode("append").parquet(path)
     return path

@@ -165,3 +165,13 @@ def test_delete_frees_images_and_ignores_get(spark):
     survivors, freed = ops.delete_reviews(requests, table)
     assert sorted(r._id for r in survivors.collect()) == ["b", "c"]
     assert normalise(freed.collect()) == normalise([("a", "/uploads/a.png")])
+
+
+def test_intake_into_a_new_table_then_rerun_adds_nothing(spark, sf0001, scratch_dir):
+    table_dir = scratch_dir + "/fresh"
+    first = reviews.intake_review_submissions(spark, sf0001, table_dir).count()
+    assert first > 0
+    assert spark.read.parquet(table_dir + "/survey_reviews.parquet").count() == first
+    assert reviews.intake_review_submissions(spark, sf0001, table_dir).count() == 0
+    quarantined = spark.read.parquet(table_dir + "/quarantined_submissions.parquet")
+    assert quarantined.filter("is_valid").count() == 0

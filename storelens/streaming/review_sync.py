@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.reviews import MISSING_ID, flatten_reviews
 from storelens.schemas import REVIEW_COLUMNS
-from storelens.sources.tables import scan_reviews, table_path
+from storelens.sources.tables import materialize, scan_reviews, table_path
 from storelens.streaming.feeds import run_available, table_stream
 
 _PAYLOAD = [c for c in REVIEW_COLUMNS if c != "_id"]
@@ -32,6 +33,20 @@ def _best_line():
     return F.min(F.struct("export_file", "line_number", *_PAYLOAD)).alias("best")
 
 
+def start_ids(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """The distinct review ids present when the sync first started.
+
+    Stored once in ``table_dir`` and reused by every restart, so "already
+    present" keeps meaning present at the start, and each micro-batch joins
+    against this small distinct table instead of rescanning the review table.
+    """
+    try:
+        return spark.read.parquet(table_path(table_dir, "sync_start_ids"))
+    except AnalysisException:
+        ids = scan_reviews(spark, data_dir, ids_only=True).distinct()
+        return materialize(ids, table_dir, "sync_start_ids")
+
+
 def stream_review_sync(
     spark: SparkSession,
     data_dir: str,
@@ -41,7 +56,7 @@ def stream_review_sync(
 ) -> DataFrame:
     """Sync the documents that have arrived; returns all rows synced into ``table_dir``."""
     log_path = table_path(table_dir, "survey_reviews_synced")
-    existing = scan_reviews(spark, data_dir, ids_only=True).distinct()
+    existing = start_ids(spark, data_dir, table_dir)
     documents = table_stream(spark, data_dir, "review_documents")
     flat = flatten_reviews(documents, now, keep_position=True).filter(F.col("_id") != MISSING_ID)
     new = flat.join(existing, "_id", "left_anti")

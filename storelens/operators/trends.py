@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import cleaning as rules
@@ -121,3 +121,24 @@ def raw_vs_clean_monthly_revenue(raw: DataFrame) -> DataFrame:
         .withColumn("revenue_difference", F.col("clean_revenue") - F.col("raw_revenue"))
         .orderBy(F.asc_nulls_last("month"))
     )
+
+
+def monthly_payment_mix(clean: DataFrame) -> DataFrame:
+    """Per (month, cleaned payment method): orders, revenue and their shares of the month.
+
+    Shares divide by the month's totals, taken with a window over the
+    aggregated rows (one per month and method), so no sales row is
+    shuffled twice. A share is NULL when the month's total is 0 or NULL.
+    """
+    per_method = clean.groupBy(_month(), "purchasing_type").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("total_price").alias("total_revenue")
+    )
+    month = Window.partitionBy("month")
+    return per_method.select(
+        "month",
+        "purchasing_type",
+        "total_orders",
+        "total_revenue",
+        F.try_divide(F.col("total_orders").cast("double"), F.sum("total_orders").over(month)).alias("order_share"),
+        F.try_divide(F.col("total_revenue").cast("double"), F.sum("total_revenue").over(month)).alias("revenue_share"),
+    )

@@ -113,6 +113,11 @@ def monthly_segment_counts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE
     return trends.monthly_segment_counts(clean_rows(spark, data_dir, as_of))
 
 
+def monthly_payment_mix(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Each cleaned payment method's monthly orders, revenue and shares of the month."""
+    return trends.monthly_payment_mix(clean_rows(spark, data_dir, as_of))
+
+
 def daily_location_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Daily orders and revenue per location."""
     return trends.daily_location_revenue(clean_rows(spark, data_dir, as_of))

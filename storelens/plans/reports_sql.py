@@ -272,3 +272,14 @@ WITH spelled AS (
   FROM raw_sales GROUP BY location)
 SELECT location, clean_location, rows, count(*) OVER (PARTITION BY clean_location) AS spellings FROM spelled
 """
+
+MONTHLY_PAYMENT_MIX_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL}),
+per AS (SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month, purchasing_type,
+               count(*) AS total_orders, CAST(sum(total_price) AS BIGINT) AS total_revenue
+        FROM clean GROUP BY 1, 2)
+SELECT *,
+  total_orders / nullif(sum(total_orders) OVER (PARTITION BY month), 0) AS order_share,
+  total_revenue / nullif(sum(total_revenue) OVER (PARTITION BY month), 0) AS revenue_share
+FROM per
+"""

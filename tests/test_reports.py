@@ -30,6 +30,7 @@ CASES = [
     (reports.repeated_sales_rows, sql.REPEATED_SALES_ROWS_SQL),
     (reports.product_name_conflicts, sql.PRODUCT_NAME_CONFLICTS_SQL),
     (reports.location_spellings, sql.LOCATION_SPELLINGS_SQL),
+    (reports.monthly_payment_mix, sql.MONTHLY_PAYMENT_MIX_SQL),
 ]
 
 

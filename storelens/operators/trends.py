@@ -142,3 +142,32 @@ def monthly_payment_mix(clean: DataFrame) -> DataFrame:
         F.try_divide(F.col("total_orders").cast("double"), F.sum("total_orders").over(month)).alias("order_share"),
         F.try_divide(F.col("total_revenue").cast("double"), F.sum("total_revenue").over(month)).alias("revenue_share"),
     )
+
+
+def customer_cohort_retention(clean: DataFrame) -> DataFrame:
+    """Customers by month of first purchase, and how many buy in each later month.
+
+    Customers are non-NULL ``user_id`` values; rows without a purchase date
+    are left out. Purchases are first reduced to distinct (customer, month)
+    pairs, so the per-customer window that finds the first month holds at
+    most one row per month even for the busiest account.
+    ``retention`` is the month's customers over the cohort's size.
+    """
+    activity = (
+        clean.filter(F.col("user_id").isNotNull() & F.col("purchase_date").isNotNull())
+        .select("user_id", _month())
+        .distinct()
+    )
+    with_cohort = activity.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    offset = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    counts = with_cohort.groupBy("cohort_month", offset.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("customers"))).over(cohort)
+    return counts.select(
+        "cohort_month",
+        "months_since_first",
+        "customers",
+        F.try_divide(F.col("customers").cast("double"), size).alias("retention"),
+    )

@@ -118,6 +118,11 @@ def monthly_payment_mix(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -
     return trends.monthly_payment_mix(clean_rows(spark, data_dir, as_of))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Customers per first-purchase month and how many buy again in each later month."""
+    return trends.customer_cohort_retention(clean_rows(spark, data_dir, as_of))
+
+
 def daily_location_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Daily orders and revenue per location."""
     return trends.daily_location_revenue(clean_rows(spark, data_dir, as_of))

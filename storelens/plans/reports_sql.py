@@ -283,3 +283,17 @@ SELECT *,
   total_revenue / nullif(sum(total_revenue) OVER (PARTITION BY month), 0) AS revenue_share
 FROM per
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH clean AS ({CLEAN_SALES_SQL}),
+activity AS (SELECT DISTINCT user_id, CAST(date_trunc('month', purchase_date) AS DATE) AS month
+             FROM clean WHERE user_id IS NOT NULL AND purchase_date IS NOT NULL),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM activity GROUP BY user_id),
+counts AS (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since_first,
+         count(*) AS customers
+  FROM activity a JOIN cohorts c USING (user_id) GROUP BY 1, 2)
+SELECT *, customers / max(CASE WHEN months_since_first = 0 THEN customers END) OVER (PARTITION BY cohort_month)
+  AS retention
+FROM counts
+"""

@@ -31,6 +31,7 @@ CASES = [
     (reports.product_name_conflicts, sql.PRODUCT_NAME_CONFLICTS_SQL),
     (reports.location_spellings, sql.LOCATION_SPELLINGS_SQL),
     (reports.monthly_payment_mix, sql.MONTHLY_PAYMENT_MIX_SQL),
+    (reports.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 

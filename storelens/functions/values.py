@@ -13,6 +13,10 @@ _ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 # A number: optional sign, ASCII digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# A zero written with any exponent, such as 0E100: the exact-decimal cast
+# counts the exponent as integer digits and overflows, so zero is matched apart.
+ZERO_PATTERN = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?$"
+
 # A calendar date written YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -37,7 +41,9 @@ def text_to_long(col: Column) -> Column:
     """
     trimmed = trim_ascii(col)
     exact = trimmed.try_cast(_EXACT)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast("bigint"))
+    return F.when(trimmed.rlike(ZERO_PATTERN), F.lit(0).cast("bigint")).when(
+        trimmed.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast("bigint")
+    )
 
 
 def iso_text_to_date(col: Column) -> Column:

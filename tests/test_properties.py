@@ -22,6 +22,8 @@ def py_text_to_long(text):
         return None
     with decimal.localcontext() as ctx:
         ctx.prec = 80
+        ctx.Emax = decimal.MAX_EMAX
+        ctx.Emin = decimal.MIN_EMIN
         value = decimal.Decimal(trimmed)
         if abs(value) >= 10**20:
             return None

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, language_id, mixing, sharding, token_counts, vector_search
+from storelens.llm import decontamination, language_id, line_dedup, mixing, sharding, similarity_join, token_counts, vector_search
 from storelens.sources.tables import read_table
 
 
@@ -29,6 +29,17 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word runs, directly or through others."""
+    return similarity_join.similarity_groups(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines, of 50 words or more, that an earlier one holds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
 def source_targets(spark: SparkSession, sizes: DataFrame) -> DataFrame:
     """(source, source_size, target) with the weights 1, 2, 3 in turn; one row per source."""
     found = {r.source: r.words for r in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}

@@ -153,7 +153,7 @@ def taken_texts(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: s
     cut = F.transform("_parts", lambda p: F.array_join(F.slice(words, p["first_word"].cast("int") + 1, p["n_words"].cast("int")), ""))
     whole = F.col("_taken") == count_words(F.col(text))
     return (
-        docs.join(parts.withColumnRenamed("doc_id", "_id"), F.col(doc_id) == F.col("_id"))
+        docs.join(parts.withColumnRenamed("doc_id", "_id"), F.col(doc_id).eqNullSafe(F.col("_id")))
         .withColumn(text, F.when(whole, F.col(text)).otherwise(F.array_join(cut, "")))
         .select(*docs.columns)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import decontamination, language_id, mixing, sharding, similarity_join
-from storelens.llm.jobs import source_targets
+from storelens.llm.jobs import source_targets, word_counts
 from storelens.session import fresh_dir
 from storelens.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source to its target weight: documents come as often, and as far, as the mix takes them."""
-    sizes = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")).dropDuplicates(["doc_id"])
+    sizes = word_counts(docs).dropDuplicates(["doc_id"])
     mix = mixing.mix_sources(sizes, source_targets(spark, sizes))
     taken = mixing.taken_texts(docs, mix)
     return taken.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)

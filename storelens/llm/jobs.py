@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import decontamination, language_id, line_dedup, mixing, sharding, similarity_join, token_counts, vector_search
+from storelens.session import shared_dir
 from storelens.sources.tables import read_table
 
 
@@ -17,8 +18,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Sources in code-point order, null last, weigh 1, 2, 3, 1, 2, 3 and so on;
     no source is taken more than three times.
     """
-    docs = read_table(spark, data_dir, "documents")
-    sizes = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    sizes = word_counts(read_table(spark, data_dir, "documents"))
     targets = source_targets(spark, sizes)
     taken = mixing.mix_sources(sizes, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     facts = targets.withColumnRenamed("source", "s")
@@ -40,6 +40,12 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return line_dedup.drop_repeated_lines(docs)
 
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, size), stored, as the mix reads it several times."""
+    shared_dir(docs.sparkSession)
+    return docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")).checkpoint()
+
+
 def source_targets(spark: SparkSession, sizes: DataFrame) -> DataFrame:
     """(source, source_size, target) with the weights 1, 2, 3 in turn; one row per source."""
     found = {r.source: r.words for r in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}

@@ -27,7 +27,7 @@ MOST_PASSES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
 _PERMUTATION_ROUNDS = 32
-_BUCKET_ROWS = 10_000
+_BUCKET_ROWS = 1000
 _SLOTS_PER_ROW = 10_000
 
 

@@ -46,19 +46,24 @@ class LanguageModel:
 def training_sample(docs: DataFrame, text: str = "text", lang: str = "lang", per_label: int = 1000) -> DataFrame:
     """Up to ``per_label`` (at most 1000) labelled texts per language, chosen by text hash.
 
-    The rank limit is applied in every task before rows are exchanged, so a
-    dominant language never gathers in one place. Long texts give a slice
-    from a hashed position.
+    Counts per language first thin the texts out by hash to about twice that
+    number, so a dominant language never gathers in one place. Long texts give
+    a slice from a hashed position.
     """
+    most = min(per_label, 1000)
+    labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang is not null")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("lang", "l")
     length = F.char_length("text")
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(length - SAMPLE_CHARS, F.lit(0)) + 1) + 1
-    labelled = (
-        docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.xxhash64("text").alias("pick"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
+    pick = F.pmod(F.xxhash64("text"), F.col("n"))
+    thinned = (
+        labelled.join(F.broadcast(counts), F.col("lang") == F.col("l"))
+        .where((pick < 2 * most) & F.col("text").rlike(r"\p{L}"))
+        .select("lang", pick.alias("pick"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
+        .distinct()
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    return labelled.withColumn("rank", rank).where(F.col("rank") <= min(per_label, 1000)).select("lang", "text")
+    return thinned.withColumn("rank", rank).where(F.col("rank") <= most).select("lang", "text")
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,7 +76,7 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, WINDOW), owner, np.clip(used, 1, WINDOW) / WINDOW
 
 
-def train(texts: list[str], langs: list[str], epochs: int = 12, rate: float = 0.01, seed: int = 7) -> LanguageModel | None:
+def train(texts: list[str], langs: list[str], epochs: int = 5, rate: float = 0.01, seed: int = 7) -> LanguageModel | None:
     """Fit the network with Adam on windows of the given texts; None without texts."""
     labels = tuple(sorted(set(langs)))
     if not labels:

@@ -23,9 +23,10 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.session import shared_dir
+from storelens.session import fresh_dir
+from storelens.sources.tables import materialize
 
-COMMON_SHARE = 500_000
+COMMON_SHARE = 2_000_000
 SPACE = "▁"  # the model's visible space
 
 #: A word with the spaces before it, spaces at the end of a line, or line breaks.
@@ -65,12 +66,11 @@ def count_pieces(distinct: DataFrame, model_path: str) -> DataFrame:
 
 def token_counts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every document."""
-    shared_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     pieces = rows.select("doc_id", F.explode(pre_tokens(F.col("text"))).alias("piece"))
 
     distinct = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("uses"))
-    counted = count_pieces(distinct, model_path).checkpoint()
+    counted = materialize(count_pieces(distinct, model_path), fresh_dir(docs.sparkSession, "token-counts"), "pieces")
     total = counted.agg(F.sum("uses")).first()[0] or 0
     is_common = F.col("uses") * COMMON_SHARE >= total
     common = F.broadcast(counted.where(is_common).select("piece", "tokens"))

@@ -83,5 +83,5 @@ def conversations_from_quotes(messages: DataFrame, message_id: str = "message_id
     return (
         messages.join(linked, "message_id")
         .join(paths, "message_id")
-        .select(F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", F.trim(F.array_join(own, "\n")).alias("text"))
+        .select(F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias("text"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm import decontamination, language_id, mixing, sharding, similarity_join
 from storelens.llm.jobs import source_targets, word_counts
+from storelens.llm.storage import stored
 from storelens.session import fresh_dir
 from storelens.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of similar ones."""
     groups = similarity_join.similarity_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").checkpoint()
+    copies = stored(groups.where("doc_id != component_id").select("doc_id"), "copies")
     return docs.join(similarity_join.broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.session import shared_dir
+from storelens.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(a, b) links of longs -> (node, component): the smallest node that links lead to, for each node with a link."""
-    shared_dir(links.sparkSession)
     # A link leads from the larger node to the smaller one.
-    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    down = stored(down, "links")
     seen = None
     while True:
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -26,13 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        down = (
-            small.select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .unionByName(least.select("a", F.col("m").alias("b")))
-            .where("a != b")
-            .distinct()
-            .checkpoint()
-        )
+        down = small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.select("a", F.col("m").alias("b")))
+        down = stored(down.where("a != b").distinct(), "links")
         facts = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if facts == seen:
             return down.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import decontamination, language_id, line_dedup, mixing, sharding, similarity_join, token_counts, vector_search
-from storelens.session import shared_dir
+from storelens.llm.storage import stored
 from storelens.sources.tables import read_table
 
 
@@ -42,8 +42,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(doc_id, source, size), stored, as the mix reads it several times."""
-    shared_dir(docs.sparkSession)
-    return docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")).checkpoint()
+    return stored(docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")), "sizes")
 
 
 def source_targets(spark: SparkSession, sizes: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.llm.storage import stored
+
 MIN_COSINE = 0.5
 
 #: Short public notices by which each licence is usually named in files, and openings of licence files.
@@ -65,8 +67,9 @@ def best_licences(found: DataFrame, templates: DataFrame, min_cosine: float) ->
     known = known.select("licence", "template", F.explode("terms").alias("term"))
     vocabulary = known.select("term").distinct()
     # Equal notices have equal scores, so each is scored once.
-    distinct = found.groupBy("notice").agg(F.first("terms").alias("terms"), F.count(F.lit(1)).alias("files"))
+    distinct = stored(found.groupBy("notice").agg(F.first("terms").alias("terms"), F.count(F.lit(1)).alias("files")), "notices")
     words = distinct.select("notice", "files", F.explode("terms").alias("term")).groupBy("notice", "files", "term").count()
+    words = stored(words, "words")
 
     total = distinct.agg(F.coalesce(F.sum("files"), F.lit(0)).alias("total"))
     seen = words.join(F.broadcast(vocabulary), "term").groupBy("term").agg(F.sum("files").alias("seen"))
@@ -76,7 +79,7 @@ def best_licences(found: DataFrame, templates: DataFrame, min_cosine: float) ->
         .select("term", (F.log((F.col("total") + 1) / (F.coalesce("seen", F.lit(0)) + 1)) + 1).alias("idf"))
     )
     rarest = F.max("idf").over(Window.partitionBy(F.lit(0)))
-    idf = F.broadcast(idf.withColumn("rarest", rarest))
+    idf = F.broadcast(stored(idf.withColumn("rarest", rarest), "weights"))
 
     sides = known.groupBy("licence", "template", "term").count().join(idf, "term")
     sides = sides.withColumn("weight", F.col("count") * F.col("idf"))
@@ -119,9 +122,9 @@ def scan_licences(
         F.element_at(parts, -1).alias("name"),
         "text",
     )
-    found = notices(named.withColumn("file", F.struct("path", F.xxhash64("text").alias("version"))))
+    found = stored(notices(named.withColumn("file", F.struct("path", F.xxhash64("text").alias("version")))), "found")
     own = best_licences(found, templates or licence_templates(files.sparkSession), min_cosine)
-    own = own.select("file.*", "is_licence_file", "licence", "score").checkpoint()
+    own = stored(own.select("file.*", "is_licence_file", "licence", "score"), "licences")
 
     parent = F.regexp_replace("path", "/?[^/]*$", "")
     by_directory = (

@@ -7,10 +7,11 @@ that share a rank form an interval of suffixes with a common prefix of that
 length. Only intervals of two or more positions go on, so the work soon
 shrinks to what truly repeats.
 
-In each interval the earliest position keeps its lines; at every other one the
-block is a later copy. A repeated run of any length is covered exactly by such
-blocks, one from its start and one up to its end. Blocks that overlap make one
-run, and runs of at least ``min_words`` words are deleted.
+Two blocks that overlap name a run of any length. From every line, the
+shortest run of ``min_words`` words that starts or ends there is looked up in
+this way; where an earlier position has the same run, it is a later copy.
+Together such runs cover every repeated run of ``min_words`` or more exactly,
+and their lines are deleted.
 
 Only DataFrame expressions are used. Common lines are counted before they are
 exchanged, and no step gathers the copies of a line or block.
@@ -22,9 +23,12 @@ id count as one; other columns stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.llm.storage import stored
 from storelens.operators.ordering import global_positions
 from storelens.session import shared_dir
 
@@ -37,7 +41,7 @@ def text_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return lines.select("doc_id", "part.line", "at", "part.words", "part.hash")
 
 
-def _texts_with_words(text: str) -> F.Column:
+def _texts_with_words(text: str) -> Column:
     parts = F.transform(
         F.split(F.col(text), "\n"),
         lambda s, i: F.struct(
@@ -49,49 +53,59 @@ def _texts_with_words(text: str) -> F.Column:
     return F.filter(parts, lambda p: p["words"] > 0)
 
 
-def repeated_blocks(lines: DataFrame) -> DataFrame:
-    """(doc_id, at, length) of every block of 1, 2, 4, ... lines that repeats an earlier one."""
-    place = F.struct("doc_id", "at")
-    level = lines.select("doc_id", "at", F.col("hash").alias("rank"), F.lit(0).cast("long").alias("next"))
-    found = None
-    length = 1
-    while True:
-        groups = level.groupBy("rank", "next").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        ranked = global_positions(groups.select("rank", "next", "first"), [F.col("rank"), F.col("next")], "new_rank")
-        level = (
-            level.join(ranked, ["rank", "next"])
-            .select("doc_id", "at", F.col("new_rank").alias("rank"), (F.col("first") < place).alias("later"))
-            .checkpoint()
-        )
-        blocks = level.where("later").select("doc_id", "at", F.lit(length).alias("length"))
-        found = blocks if found is None else found.unionByName(blocks)
-        if level.isEmpty():
-            return found
-        after = level.select("doc_id", (F.col("at") - length).alias("at"), F.col("rank").alias("next"))
-        level = level.select("doc_id", "at", "rank").join(after, ["doc_id", "at"])
-        length *= 2
+def ranked_blocks(lines: DataFrame, levels: int) -> DataFrame:
+    """(level, doc_id, at, rank): rank of the 2**level lines from each position, where at least two positions share it."""
+    shared_dir(lines.sparkSession)
+    blocks = lines.select("doc_id", "at", F.col("hash").alias("rank"), F.lit(0).cast("long").alias("next"))
+    found = []
+    for level in range(levels):
+        groups = blocks.groupBy("rank", "next").count().where("count > 1").drop("count")
+        ranked = global_positions(groups, [F.col("rank"), F.col("next")], "new_rank")
+        blocks = stored(blocks.join(ranked, ["rank", "next"]).select("doc_id", "at", F.col("new_rank").alias("rank")), "blocks")
+        found.append(blocks.withColumn("level", F.lit(level)))
+        after = blocks.select("doc_id", (F.col("at") - 2**level).alias("at"), F.col("rank").alias("next"))
+        blocks = blocks.join(after, ["doc_id", "at"])
+    return reduce(DataFrame.unionByName, found)
+
+
+def shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, at, n): the fewest lines of ``min_words`` words from each line on, and up to each line."""
+    in_text = Window.partitionBy("doc_id")
+    upto = lines.withColumn("end", F.sum("words").over(in_text.orderBy("at"))).withColumn("start", F.col("end") - F.col("words"))
+    ahead = in_text.orderBy("start").rangeBetween(0, min_words - 1)
+    back = in_text.orderBy("end").rangeBetween(1 - min_words, 0)
+    onward = F.struct(F.col("at").alias("at"), F.count("at").over(ahead).alias("n"), F.sum("words").over(ahead).alias("words"))
+    backward = F.struct(F.min("at").over(back).alias("at"), F.count("at").over(back).alias("n"), F.sum("words").over(back).alias("words"))
+    runs = upto.select("doc_id", onward.alias("onward"), backward.alias("backward"))
+    runs = runs.select("doc_id", F.explode(F.array("onward", "backward")).alias("run"))
+    return runs.where(F.col("run.words") >= min_words).select("doc_id", "run.at", "run.n").distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, lines, words): the line numbers to delete from each text that has any, and their words."""
-    shared_dir(docs.sparkSession)
-    lines = text_lines(docs, doc_id, text)
-    ends = repeated_blocks(lines).groupBy("doc_id", "at").agg(F.max(F.col("at") + F.col("length")).alias("end"))
-    own = lines.join(ends.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "at", "line", "words")
-    order = Window.partitionBy("doc_id").orderBy("at")
-    reach = F.max("end").over(order)
-    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    covered = (
-        own.join(ends, ["doc_id", "at"], "left")
-        .withColumns({"reach": reach, "before": F.coalesce(before, F.lit(0))})
-        .where(F.col("reach") > F.col("at"))
-        .withColumn("run", F.sum(F.when(F.col("before") <= F.col("at"), 1).otherwise(0)).over(order))
+    lines = stored(text_lines(docs, doc_id, text), "lines")
+    level = F.length(F.bin("n")) - 1
+    runs = stored(shortest_runs(lines, min_words).withColumn("level", level), "runs")
+    blocks = ranked_blocks(lines, (runs.agg(F.max("level")).first()[0] or 0) + 1)
+    tail = blocks.select("level", "doc_id", F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
+    place = F.struct("doc_id", "at")
+    named = (
+        runs.join(blocks, ["level", "doc_id", "at"])
+        .withColumn("tail_at", (F.col("at") + F.col("n") - F.pow(F.lit(2), "level")).cast("int"))
+        .join(tail, ["level", "doc_id", "tail_at"])
+        .select("doc_id", "at", "n", "rank", "tail")
     )
-    runs = covered.groupBy("doc_id", "run").agg(F.sum("words").alias("words"), F.collect_list("line").alias("lines"))
+    named = stored(named, "named")
+    first = named.groupBy("n", "rank", "tail").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+    copies = named.join(first.where("times > 1"), ["n", "rank", "tail"]).where(F.col("first") < place)
+    ends = copies.groupBy("doc_id", "at").agg(F.max(F.col("at") + F.col("n")).alias("end"))
+    reach = F.max("end").over(Window.partitionBy("doc_id").orderBy("at"))
     return (
-        runs.where(F.col("words") >= min_words)
+        lines.join(ends, ["doc_id", "at"], "left")
+        .withColumn("reach", reach)
+        .where(F.col("reach") > F.col("at"))
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("lines")).alias("lines"), F.sum("words").alias("words"))
+        .agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))
     )
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.session import shared_dir
+from storelens.llm.storage import stored
 
 _MARKS = r"^(?:[ \t]*>)+"
 
@@ -47,7 +47,7 @@ def passages(messages: DataFrame) -> DataFrame:
 
 def parents(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) of every message that quotes an earlier one."""
-    found = passages(messages).checkpoint()
+    found = stored(passages(messages), "passages")
     written = found.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("parent_id"))
     quoted = found.where("level = 1").select("message_id", "hash")
     return (
@@ -60,28 +60,21 @@ def parents(messages: DataFrame) -> DataFrame:
 
 def conversations_from_quotes(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
     """(conversation_id, depth, message_id, parent_id, text); order by the first three to read replies in order."""
-    shared_dir(messages.sparkSession)
     messages = messages.select(F.col(message_id).cast("long").alias("message_id"), F.col(text).alias("text"))
-    linked = messages.select("message_id").join(parents(messages), "message_id", "left").checkpoint()
-    # ``top`` is the ancestor reached so far, ``depth`` the number of steps to it.
-    paths = linked.select(
-        "message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth")
-    )
-    while True:
-        further = paths.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        paths = paths.join(further, "top", "left").select(
-            "message_id",
-            F.coalesce("next", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
+    linked = stored(messages.select("message_id").join(parents(messages), "message_id", "left"), "parents")
+    # ``top`` is the ancestor reached so far, ``depth`` the steps to it; only paths below a root move on.
+    done = linked.where("parent_id is null").select("message_id", F.col("message_id").alias("top"), F.lit(0).alias("depth"), F.lit(True).alias("done"))
+    open_paths = linked.where("parent_id is not null").select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
+    while not open_paths.isEmpty():
+        known = done.unionByName(open_paths).select(
+            F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), "done"
         )
-        paths = paths.checkpoint()
-        if paths.where("moved").isEmpty():
-            break
-        paths = paths.drop("moved")
+        step = open_paths.drop("done").join(known, "top")
+        step = stored(step.select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), "done"), "paths")
+        done, open_paths = done.unionByName(step.where("done")), step.where("not done")
     own = F.filter(F.split("text", "\n"), lambda s: ~s.rlike(_MARKS))
     return (
         messages.join(linked, "message_id")
-        .join(paths, "message_id")
+        .join(done, "message_id")
         .select(F.col("top").alias("conversation_id"), "depth", "message_id", "parent_id", F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias("text"))
     )

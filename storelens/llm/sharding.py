@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.session import shared_dir
+from storelens.llm.storage import stored
 
 CELLS = 32
 PROBES = 16
@@ -98,8 +98,7 @@ def shard_rows(rows: DataFrame, shards: int, size: str, key: str) -> DataFrame:
     ``size`` names a long column of bytes, ``key`` a long column made by
     ``sort_key``; both stay in the result.
     """
-    shared_dir(rows.sparkSession)
-    keys = rows.select(F.col(key).alias("key"), F.col(size).alias("size")).checkpoint()
+    keys = stored(rows.select(F.col(key).alias("key"), F.col(size).alias("size")), "keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     cuts = find_cuts(keys, shards, TOLERANCE * total / shards)
     # Cells only spread the numbering over tasks, so their cuts may be rough.

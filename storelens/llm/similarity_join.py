@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
 from storelens.llm.shingles import shingle_hashes
-from storelens.session import shared_dir
+from storelens.llm.storage import stored
 
 PERCENT = 75
 FRAGMENTS = 8
@@ -174,7 +174,7 @@ def _ordered(a: str, b: str) -> list[Column]:
 def similar_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets are similar, with overlaps counted per fragment of the global order."""
     kinds = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = classes.join(kinds, "class").select("doc_id").checkpoint()
+    wanted = stored(classes.join(kinds, "class").select("doc_id"), "wanted")
     # Only documents in some pair are read again.
     ids = broadcast_if_small(wanted)
     ranks = np.sort(counts)
@@ -196,7 +196,7 @@ def similar_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, counts:
             yield pa.RecordBatch.from_arrays(columns, ["class", "fragment", "n", "shingles"])
 
     parts = docs.join(ids, "doc_id", "left_semi").select("text").mapInArrow(fragments, "class long, fragment int, n long, shingles array<long>")
-    parts = parts.checkpoint()
+    parts = stored(parts, "fragments")
     left = parts.select(F.col("class").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("shingles").alias("in_a"))
     right = parts.select(F.col("class").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("shingles").alias("in_b"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -206,19 +206,18 @@ def similar_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, counts:
 
 def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that links of similarity ``percent`` or more lead to."""
-    shared_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     counts = shingle_counts(docs)
-    facts = describe(docs, counts).checkpoint()
+    facts = stored(describe(docs, counts), "facts")
     classes = facts.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    listed = shared_shingles(docs, counts, percent).checkpoint()
+    listed = stored(shared_shingles(docs, counts, percent), "shingles")
 
     earliest = listed.groupBy("shingle").agg(F.min(F.struct("place", "n", "class")).alias("first"))
     centre = earliest.select("shingle", "first.*").alias("c")
     against = listed.alias("x").join(centre, "shingle").where(F.col("x.class") != F.col("c.class"))
-    pairs = against.where(_reachable("x", "c", percent)).select(*_ordered("x.class", "c.class")).distinct().checkpoint()
-    links = similar_pairs(docs, classes, pairs, counts, percent).checkpoint()
-    groups = connected_components(links).checkpoint()
+    pairs = stored(against.where(_reachable("x", "c", percent)).select(*_ordered("x.class", "c.class")).distinct(), "pairs")
+    links = stored(similar_pairs(docs, classes, pairs, counts, percent), "links")
+    groups = connected_components(links)
 
     # Shingles whose classes are all in one component have nothing left to join.
     own = listed.join(groups, F.col("class") == F.col("node"), "left")
@@ -226,7 +225,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     mixed = own.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.where("low != high").select("shingle")
     parity = facts.where(F.col("class").isNotNull()).groupBy("class").agg(F.first("parity").alias("parity"))
-    open_rows = own.join(mixed, "shingle").join(parity, "class").checkpoint()
+    open_rows = stored(own.join(mixed, "shingle").join(parity, "class"), "open")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     differ = sum(
         (F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(_PARITY_WORDS)), start=F.lit(0)
@@ -234,7 +233,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     possible = (100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
     rest = x.join(y, apart & _reachable("x", "y", percent) & possible).select(*_ordered("x.class", "y.class")).distinct()
-    rest = rest.join(pairs, ["a", "b"], "left_anti").checkpoint()
+    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "pairs")
     more = similar_pairs(docs, classes, rest, counts, percent)
     groups = connected_components(links.unionByName(more))
 

@@ -23,8 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.session import fresh_dir
-from storelens.sources.tables import materialize
+from storelens.llm.storage import stored
 
 COMMON_SHARE = 2_000_000
 SPACE = "▁"  # the model's visible space
@@ -70,7 +69,7 @@ def token_counts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text:
     pieces = rows.select("doc_id", F.explode(pre_tokens(F.col("text"))).alias("piece"))
 
     distinct = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("uses"))
-    counted = materialize(count_pieces(distinct, model_path), fresh_dir(docs.sparkSession, "token-counts"), "pieces")
+    counted = stored(count_pieces(distinct, model_path), "pieces")
     total = counted.agg(F.sum("uses")).first()[0] or 0
     is_common = F.col("uses") * COMMON_SHARE >= total
     common = F.broadcast(counted.where(is_common).select("piece", "tokens"))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.session import shared_dir
+from storelens.llm.storage import stored
 
 QUERY_BLOCK = 4096
 CANDIDATE_CHUNK = 1024
@@ -137,13 +137,12 @@ def _block_top_k(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray,
 def exact_top_k(rows: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best candidates of every row that matches ``is_query``."""
     spark = rows.sparkSession
-    shared_dir(spark)
-    vectors = integer_vectors(rows, vec_id, vector).checkpoint()
+    vectors = stored(integer_vectors(rows, vec_id, vector), "vectors")
     facts = vectors.agg(
         F.max(F.size("vector")).alias("dims"), F.max(F.array_max(F.transform("vector", F.abs))).alias("peak")
     ).first()
     queries = vectors.withColumnRenamed("vec_id", vec_id).where(is_query).withColumnRenamed(vec_id, "vec_id")
-    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector")).checkpoint()
+    queries = stored(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
     blocks = -(-queries.count() // QUERY_BLOCK)
     result = spark.createDataFrame([], "query_id long, vec_id long, score long")
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1)))

@@ -6,29 +6,17 @@ from storelens.llm.line_dedup import drop_repeated_lines
 
 
 def expected(rows, min_words):
-    """Lines covered by the longest match with any earlier position, joined where matches overlap."""
+    """Lines of all runs of ``min_words`` words or more that an earlier position has too."""
     lines = [(d, i, s.strip()) for d, t in sorted(rows) if t is not None for i, s in enumerate(t.split("\n")) if s.split()]
-    ends = {d: [i for i, x in enumerate(lines) if x[0] == d][-1] + 1 for d in {x[0] for x in lines}}
-    reach = []
+    ends = {x[0]: i + 1 for i, x in enumerate(lines)}
+    deleted = set()
     for i, (d, _, _) in enumerate(lines):
-        longest = 0
         for j in range(i):
             n = 0
             while i + n < ends[d] and j + n < ends[lines[j][0]] and lines[i + n][2] == lines[j + n][2]:
                 n += 1
-            longest = max(longest, n)
-        reach.append(i + longest)
-    deleted, run, end = set(), [], 0
-    for i in range(len(lines) + 1):
-        new = i == len(lines) or end <= i
-        if new:
-            if sum(len(lines[k][2].split()) for k in run) >= min_words:
-                deleted |= {lines[k][:2] for k in run}
-            run = []
-        if i < len(lines):
-            end = max(end, reach[i])
-            if end > i:
-                run.append(i)
+            if sum(len(x[2].split()) for x in lines[i : i + n]) >= min_words:
+                deleted |= {x[:2] for x in lines[i : i + n]}
     return deleted
 
 

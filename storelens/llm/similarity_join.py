@@ -43,7 +43,7 @@ MAX_BROADCAST_IDS = 4_000_000
 
 _BUCKET_BITS = 18
 _PARTS = 64
-_PARITY_WORDS = 8
+_SHORT = 8
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
@@ -94,24 +94,33 @@ def _class_of(hashes: np.ndarray) -> int:
     return int((spread.sum(dtype=np.uint64) ^ np.uint64(len(hashes))).view(np.int64))
 
 
-def _parity(hashes: np.ndarray) -> list[int]:
-    """Per bit, whether an odd number of shingles fall on it; sets differ by at least as many shingles as bits."""
-    odd = np.bincount((hashes & np.uint64(_PARITY_WORDS * 64 - 1)).astype(np.int64), minlength=_PARITY_WORDS * 64) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """Per bit, whether an odd number of shingles fall on it: about as many bits as shingles, 512 at least.
+
+    Sets differ by at least as many shingles as their bits do.
+    """
+    bits = 1 << max(9, len(hashes).bit_length())
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def describe(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(doc_id, n, class, parity) of every document; class and parity are null for an empty set."""
+    """(doc_id, n, class, parity, short) of every document; the last three are null for an empty set.
+
+    ``short`` is the parity folded to ``_SHORT`` longs.
+    """
 
     def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, kind, parity = [0] * len(batch), [None] * len(batch), [None] * len(batch)
+            n, kind, parity, short = [0] * len(batch), [None] * len(batch), [None] * len(batch), [None] * len(batch)
             for i, hashes, _ in _sets(batch.column("text").to_pylist(), counts):
                 n[i], kind[i], parity[i] = len(hashes), _class_of(hashes), _parity(hashes)
-            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(kind, pa.int64()), pa.array(parity, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "class", "parity"])
+                short[i] = np.bitwise_xor.reduce(parity[i].reshape(-1, _SHORT))
+            longs = pa.list_(pa.int64())
+            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(kind, pa.int64()), pa.array(parity, longs), pa.array(short, longs)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "class", "parity", "short"])
 
-    return docs.mapInArrow(facts, "doc_id long, n long, class long, parity array<long>")
+    return docs.mapInArrow(facts, "doc_id long, n long, class long, parity array<long>, short array<long>")
 
 
 def shared_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
@@ -171,8 +180,29 @@ def _ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _few_differences(differ: Column, n_a: str, n_b: str, percent: int) -> Column:
+    return (100 + percent) * differ <= (100 - percent) * (F.col(n_a) + F.col(n_b))
+
+
+def plausible_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose parity bits allow them to be similar."""
+    left = classes.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("bits_a"))
+    right = classes.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("bits_b"))
+    m = F.least(F.size("bits_a"), F.size("bits_b"))
+
+    def folded(bits: str) -> Column:
+        """Sets of similar size have equally many bits, or one has twice as many; its halves are then added up."""
+        halves = F.zip_with(F.slice(bits, F.lit(1), m), F.slice(bits, m + 1, m), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > m, halves).otherwise(F.col(bits))
+
+    apart = F.zip_with(folded("bits_a"), folded("bits_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(apart, F.lit(0), lambda total, n: total + n)
+    return pairs.join(left, "a").join(right, "b").where(_few_differences(differ, "n_a", "n_b", percent)).select("a", "b")
+
+
 def similar_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets are similar, with overlaps counted per fragment of the global order."""
+    pairs = stored(plausible_pairs(pairs, classes, percent), "plausible")
     kinds = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     wanted = stored(classes.join(kinds, "class").select("doc_id"), "wanted")
     # Only documents in some pair are read again.
@@ -209,7 +239,8 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     counts = shingle_counts(docs)
     facts = stored(describe(docs, counts), "facts")
-    classes = facts.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    one = [F.first(c).alias(c) for c in ("n", "parity", "short")]
+    classes = stored(facts.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("doc_id").alias("doc_id"), *one), "classes")
     listed = stored(shared_shingles(docs, counts, percent), "shingles")
 
     earliest = listed.groupBy("shingle").agg(F.min(F.struct("place", "n", "class")).alias("first"))
@@ -224,13 +255,12 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     own = own.select("shingle", "place", "n", "class", F.coalesce("component", "class").alias("component"))
     mixed = own.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.where("low != high").select("shingle")
-    parity = facts.where(F.col("class").isNotNull()).groupBy("class").agg(F.first("parity").alias("parity"))
-    open_rows = stored(own.join(mixed, "shingle").join(parity, "class"), "open")
+    open_rows = stored(own.join(mixed, "shingle").join(classes.select("class", "short"), "class"), "open")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     differ = sum(
-        (F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(_PARITY_WORDS)), start=F.lit(0)
+        (F.bit_count(F.col("x.short")[i].bitwiseXOR(F.col("y.short")[i])) for i in range(_SHORT)), start=F.lit(0)
     )
-    possible = (100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    possible = _few_differences(differ, "x.n", "y.n", percent)
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
     rest = x.join(y, apart & _reachable("x", "y", percent) & possible).select(*_ordered("x.class", "y.class")).distinct()
     rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "pairs")

@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 SIZE = 5
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 20
 
 _random = np.random.default_rng(5)
 _BYTE = _random.integers(0, 2**64, 256, dtype=np.uint64)
@@ -23,6 +24,13 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.cumprod(np.full(SIZE, _STEP, np.uint64))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that keep a worker's Python objects few."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _mixed(h: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole hash."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

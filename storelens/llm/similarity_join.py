@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
-from storelens.llm.shingles import shingle_hashes
+from storelens.llm.shingles import shingle_hashes, small_batches
 from storelens.llm.storage import stored
 
 PERCENT = 75
@@ -52,7 +52,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << _BUCKET_BITS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for _, _, hashes in shingle_hashes(batch.column("text").to_pylist()):
                 counts += np.bincount(_bucket(hashes), minlength=len(counts))
         parts = [counts[i * width : (i + 1) * width].tobytes() for i in range(_PARTS)]
@@ -111,7 +111,7 @@ def describe(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """
 
     def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             n, kind, parity, short = [0] * len(batch), [None] * len(batch), [None] * len(batch), [None] * len(batch)
             for i, hashes, _ in _sets(batch.column("text").to_pylist(), counts):
                 n[i], kind[i], parity[i] = len(hashes), _class_of(hashes), _parity(hashes)
@@ -133,7 +133,7 @@ def shared_shingles(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFr
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a partition are listed once
-        for batch in batches:
+        for batch in small_batches(batches):
             shingle, place, size, kind, often = [], [], [], [], []
             for _, hashes, count in _sets(batch.column("text").to_pylist(), counts):
                 n, own = len(hashes), _class_of(hashes)
@@ -212,7 +212,7 @@ def similar_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, counts:
     pivots = ranks[np.searchsorted(mass, mass[-1] * np.arange(1, FRAGMENTS) // FRAGMENTS)]
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kind, fragment, size, part = [], [], [], []
             for _, hashes, count in _sets(batch.column("text").to_pylist(), counts):
                 cuts = [0, *np.searchsorted(count, pivots, side="right").tolist(), len(hashes)]

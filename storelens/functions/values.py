@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 _ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 # A number: optional sign, ASCII digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # A zero written with any exponent, such as 0E100: the exact-decimal cast
 # counts the exponent as integer digits and overflows, so zero is matched apart.
-ZERO_PATTERN = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?$"
+ZERO_PATTERN = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?\z"
 
 # A calendar date written YYYY-MM-DD.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Exact decimal used on the way from text to a whole number: 20 integer digits
 # cover every bigint, 18 fraction digits keep rounding exact.
@@ -26,7 +26,7 @@ _EXACT = "decimal(38,18)"
 
 
 def trim_ascii(col: Column) -> Column:
-    return F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+    return F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\\z", "")
 
 
 def is_number_text(col: Column) -> Column:
@@ -40,7 +40,8 @@ def text_to_long(col: Column) -> Column:
     Also NULL when the value does not fit a bigint.
     """
     trimmed = trim_ascii(col)
-    exact = trimmed.try_cast(_EXACT)
+    # Digits past the 18th of a fraction are cut, not rounded, so that only the last step rounds.
+    exact = F.regexp_replace(trimmed, r"(\.[0-9]{18})[0-9]+\z", "$1").try_cast(_EXACT)
     return F.when(trimmed.rlike(ZERO_PATTERN), F.lit(0).cast("bigint")).when(
         trimmed.rlike(NUMBER_PATTERN), F.round(exact, 0).try_cast("bigint")
     )

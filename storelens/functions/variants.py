@@ -51,11 +51,9 @@ def as_text(value: Column) -> Column:
 
 def as_whole_number(value: Column) -> Column:
     """Integers as they are; fractions and numeric text rounded half away from zero; else NULL."""
-    exact = F.try_variant_get(value, "$", "decimal(38,18)")
     return (
         F.when(is_integer(value), F.try_variant_get(value, "$", "bigint"))
-        .when(is_number(value), F.round(exact, 0).try_cast("bigint"))
-        .when(is_string(value), text_to_long(F.try_variant_get(value, "$", "string")))
+        .when(is_number(value) | is_string(value), text_to_long(F.try_variant_get(value, "$", "string")))
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.values import as_of_date
+from storelens.operators.ordering import global_positions
 
 FEATURE_COLUMNS = [
     "transaction_count",
@@ -73,8 +74,8 @@ def number_rows(df: DataFrame, bucket: Column, order: list[Column], name: str) -
 
 def number_feature_rows(features: DataFrame) -> DataFrame:
     """Add ``row_num`` 1..n ordered by product_id, location, product_name (NULLs last)."""
-    order = [F.asc_nulls_last("location"), F.asc_nulls_last("product_name")]
-    return number_rows(features, F.col("product_id"), order, "row_num")
+    order = [F.asc_nulls_last(c) for c in ("product_id", "location", "product_name")]
+    return global_positions(features, order, "row_num")
 
 
 def seeded_permutation(nums: DataFrame, seed: int = 42) -> DataFrame:

@@ -42,23 +42,9 @@ def raw_sales_quality_profile(raw: DataFrame) -> DataFrame:
 def repeated_sales_rows(raw: DataFrame) -> DataFrame:
     """Rows occurring more than once (all 13 columns equal, NULL equal to NULL), with copies.
 
-    Grouping by all 13 columns would shuffle every whole row. Instead rows
-    are first counted per 64-bit hash of the row, which shuffles one small
-    (hash, count) pair per distinct row; only rows whose hash occurs twice
-    or more -- the repeats plus rare hash collisions -- are then grouped
-    exactly, so the result is exact while the full-row shuffle covers the
-    repeated rows only.
+    One scan and one shuffle; copies within a task collapse before it.
     """
-    hashed = raw.select(*SALES_COLUMNS).withColumn("_row_hash", F.xxhash64(*SALES_COLUMNS))
-    repeated = (
-        hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_row_hash")
-    )
-    candidates = hashed.join(repeated, "_row_hash", "left_semi")
-    return (
-        candidates.groupBy(*SALES_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") >= 2)
-    )
+    return raw.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 
 def product_name_conflicts(clean: DataFrame) -> DataFrame:

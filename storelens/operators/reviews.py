@@ -273,7 +273,7 @@ def review_profile_counts(reviews: DataFrame) -> DataFrame:
 
 
 # A well-formed review id: 24 lower-case hexadecimal digits.
-REVIEW_ID_PATTERN = r"^[0-9a-f]{24}$"
+REVIEW_ID_PATTERN = r"^[0-9a-f]{24}\z"
 
 
 def review_request_outcomes(requests: DataFrame, table: DataFrame, store: DataFrame) -> DataFrame:

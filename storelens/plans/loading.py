@@ -1,10 +1,9 @@
 """Loading jobs: staged NDJSON sales files into the raw sales table, and JSON export.
 
-Loaded rows are written to ``raw_sales.parquet`` in ``table_dir`` partitioned
-by ``file_name`` (with ``line_number`` kept for lineage) and with dynamic
-partition overwrite: loading a file again replaces its partition instead of
-adding a second copy, so a job stopped between writing rows and recording
-the attempt can simply be rerun. Attempts are recorded in
+Loaded rows are added to ``raw_sales.parquet`` in ``table_dir`` as plain part
+files, beside any rows already there. They keep their ``file_name`` and
+``line_number``, and a line that the table holds is not added again, so a job
+stopped at any point can simply be rerun. Attempts are recorded in
 ``sales_load_history.parquet`` beside it, one partition per load run
 (``load_batch``), which a replayed run overwrites rather than duplicates.
 """
@@ -41,7 +40,7 @@ def prepare_tables(spark: SparkSession, table_dir: str) -> None:
     empty_history = spark.createDataFrame([], RECORDED_HISTORY_SCHEMA)
     empty_history.write.mode("append").partitionBy("load_batch").parquet(table_path(table_dir, "sales_load_history"))
     empty_rows = spark.createDataFrame([], LOADED_ROWS_SCHEMA)
-    empty_rows.write.mode("append").partitionBy("file_name").parquet(table_path(table_dir, "raw_sales"))
+    empty_rows.write.mode("append").parquet(table_path(table_dir, "raw_sales"))
 
 
 def recorded_attempts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def recorded_attempts(spark: SparkSession, table_dir: str) -> DataFrame:
 def loaded_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows loaded into ``table_dir``: 13 sales columns, file name and line number."""
     rows = spark.read.schema(LOADED_ROWS_SCHEMA).parquet(table_path(table_dir, "raw_sales"))
-    return rows.select(*SALES_COLUMNS, "file_name", "line_number")
+    return rows.filter(F.col("file_name").isNotNull()).select(*SALES_COLUMNS, "file_name", "line_number")
 
 
 def load_history(spark: SparkSession, data_dir: str, table_dir: str | None, current_batch: str | None = None) -> DataFrame:
@@ -99,20 +98,10 @@ def validate_staged_sales_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def write_loaded_rows(rows: DataFrame, table_dir: str) -> None:
-    """Write rows of whole files into the raw table, replacing those files' partitions.
-
-    The rebalance hint lets adaptive execution gather each file's rows into
-    few output files while still splitting a file that is much larger than
-    the rest.
-    """
-    (
-        rows.select(*SALES_COLUMNS, "line_number", "file_name")
-        .hint("rebalance", "file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(table_path(table_dir, "raw_sales"))
-    )
+    """Add rows to the raw table, except lines that it already holds."""
+    held = loaded_rows(rows.sparkSession, table_dir).select("file_name", "line_number")
+    new = rows.select(*SALES_COLUMNS, "line_number", "file_name").join(held, ["file_name", "line_number"], "left_anti")
+    new.write.mode("append").parquet(table_path(table_dir, "raw_sales"))
 
 
 def ingest_lines(

@@ -34,8 +34,7 @@ def number_feature_rows(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -
 
 def seeded_permutation(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """The seeded shuffle of 1..n, n being the number of feature rows."""
-    nums = number_feature_rows(spark, data_dir, as_of).select(F.col("row_num").alias("num"))
-    return feats.seeded_permutation(nums, SEED)
+    return feats.permutation_of_range(spark, sales_features(spark, data_dir, as_of).count(), SEED)
 
 
 def _split_tables(spark: SparkSession, data_dir: str, out_dir: str, as_of) -> dict[str, DataFrame]:
@@ -86,12 +85,19 @@ def evaluate_sales_model(spark: SparkSession, data_dir: str, as_of=REPORT_DATE)
     return trees.evaluate_model(model, tables["test"])
 
 
-def train_and_rank_products(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=REPORT_DATE) -> DataFrame:
+def train_and_rank_products(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of=REPORT_DATE,
+    location: str = RANKING_LOCATION,
+    n: int = RANKING_SIZE,
+) -> DataFrame:
     """The whole model job: tables, one training, metrics, and the top products of one location."""
     out_dir = out_dir or fresh_dir(spark, "model")
     tables = _split_tables(spark, data_dir, out_dir, as_of)
     model = trees.train_or_reuse(tables["train"], f"{shared_dir(spark)}/models")
     model.write().overwrite().save(f"{out_dir}/sales_model")
     materialize(trees.evaluate_model(model, tables["test"]), out_dir, "model_metrics")
-    ranking = trees.predict_top_products(model, tables["features"], RANKING_LOCATION, RANKING_SIZE)
+    ranking = trees.predict_top_products(model, tables["features"], location, n)
     return materialize(ranking, out_dir, "top_products")

@@ -22,11 +22,11 @@ SNAPSHOT_TIME = "2025-02-01 00:00:00"
 
 
 def _target(spark: SparkSession, data_dir: str, table_dir: str | None) -> DataFrame:
-    """The review table the job adds to: the one in ``table_dir``, else the input's."""
-    if table_dir:
-        ensure_review_table(spark, table_dir)
-        return scan_reviews(spark, table_dir)
-    return scan_reviews(spark, data_dir)
+    """The review table the job adds to: the one in ``table_dir``, else the input's.
+
+    A missing table fails the job; ``ensure_review_table`` creates a new one.
+    """
+    return scan_reviews(spark, table_dir or data_dir)
 
 
 def flatten_review_documents(spark: SparkSession, data_dir: str, now=SNAPSHOT_TIME) -> DataFrame:

@@ -8,6 +8,8 @@ stored table, so the three tables agree and the raw table is read once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +78,12 @@ def register_views(spark: SparkSession, clean: DataFrame, as_of=REPORT_DATE) ->
 
 
 def publish_analytic_views(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    """Register the six views over the cleaned sales; returns each view's name and columns."""
+    """Register the six views over the cleaned sales; returns each view's name, columns and number of rows."""
     names = register_views(spark, clean_rows(spark, data_dir, as_of), as_of)
-    listed = spark.createDataFrame(
-        [(name, ", ".join(spark.table(name).columns)) for name in names], "view_name string, columns string"
-    )
-    return listed.withColumn("published", F.lit(True))
+    listed = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("view_name"), F.lit(", ".join(spark.table(name).columns)).alias("columns"), "rows"
+        )
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, listed)

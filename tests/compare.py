@@ -10,6 +10,8 @@ from collections import Counter
 
 import duckdb
 
+from .expected_sales import clean_tables
+
 TABLES = [
     "raw_sales",
     "sales_staged_lines",
@@ -28,6 +30,10 @@ def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    raw = os.path.join(data_dir, "raw_sales.parquet")
+    if os.path.exists(raw):
+        for name, table in zip(("clean_sales", "product_categories"), clean_tables(raw)):
+            con.register(name, table)
     return con
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from storelens.functions import cleaning as rules
 from storelens.functions.values import is_number_text, text_to_long
 
+from .expected_sales import py_device, py_gender, py_location, py_payment
+
 _NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _ASCII_SPACE = " \t\n\x0b\f\r"
 
@@ -27,47 +29,10 @@ def py_text_to_long(text):
         value = decimal.Decimal(trimmed)
         if abs(value) >= 10**20:
             return None
-        exact = value.quantize(decimal.Decimal(1).scaleb(-18), rounding=decimal.ROUND_HALF_UP)
-        whole = int(exact.quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
+        whole = int(value.quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
     return whole if -(2**63) <= whole < 2**63 else None
 
 
-def py_gender(value):
-    upper = value.upper() if value is not None else None
-    if upper in ("M", "MALE"):
-        return "Male"
-    if upper in ("F", "FEMALE"):
-        return "Female"
-    return "Other"
-
-
-def py_device(value):
-    lower = value.lower() if value is not None else ""
-    if "mobile" in lower or "phone" in lower:
-        return "Mobile"
-    if "tablet" in lower:
-        return "Tablet"
-    if "desktop" in lower or "pc" in lower:
-        return "Desktop"
-    return "Other"
-
-
-def py_payment(value):
-    if value is None:
-        return None
-    lower = value.lower()
-    for words, label in [(["credit"], "Credit Card"), (["debit"], "Debit Card"), (["cash"], "Cash"), (["online", "pay"], "Online Payment")]:
-        if any(w in lower for w in words):
-            return label
-    return value
-
-
-def py_location(value):
-    if value is None:
-        return None
-    return " ".join(w[:1].upper() + w[1:].lower() for w in value.strip(" ").split(" "))
-
-
 number_text = st.one_of(
     st.none(),
     st.text(alphabet=list("0123456789+-.eE ,\t"), max_size=12),

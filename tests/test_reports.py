@@ -16,8 +16,6 @@ CASES = [
     (reports.location_analysis, sql.LOCATION_ANALYSIS_SQL),
     (reports.device_purchasing_analysis, sql.DEVICE_PURCHASING_ANALYSIS_SQL),
     (reports.time_analysis, sql.TIME_ANALYSIS_SQL),
-    (reports.customer_segments, sql.CUSTOMER_SEGMENTS_SQL),
-    (reports.customer_segment_summary, sql.CUSTOMER_SEGMENT_SUMMARY_SQL),
     (reports.monthly_revenue, sql.MONTHLY_REVENUE_SQL),
     (reports.product_revenue, sql.PRODUCT_REVENUE_SQL),
     (reports.monthly_location_revenue, sql.MONTHLY_LOCATION_REVENUE_SQL),

@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
+from pyspark.errors import AnalysisException
+
 from storelens.operators import reviews as ops
 from storelens.plans import reviews
 from storelens.plans import reviews_sql as sql
@@ -169,6 +171,9 @@ def test_delete_frees_images_and_ignores_get(spark):
 
 def test_intake_into_a_new_table_then_rerun_adds_nothing(spark, sf0001, scratch_dir):
     table_dir = scratch_dir + "/fresh"
+    with pytest.raises(AnalysisException):
+        reviews.sync_review_documents(spark, sf0001, table_dir)
+    reviews.ensure_review_table(spark, table_dir)
     first = reviews.intake_review_submissions(spark, sf0001, table_dir).count()
     assert first > 0
     assert spark.read.parquet(table_dir + "/survey_reviews.parquet").count() == first

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.llm.storage import bound_text_batches
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -132,6 +134,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", per_label: int = 1000) -> LanguageModel | None:
     """Train on the bounded sample of ``docs``; reruns give the same model."""
+    bound_text_batches(docs.sparkSession)
     sample = sorted((r.lang, r.text) for r in training_sample(docs, text, lang, per_label).collect())
     return train([t for _, t in sample], [name for name, _ in sample])
 

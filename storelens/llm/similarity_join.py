@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
 from storelens.llm.shingles import shingle_hashes, small_batches
-from storelens.llm.storage import stored
+from storelens.llm.storage import bound_text_batches, stored
 
 PERCENT = 75
 FRAGMENTS = 8
@@ -236,6 +236,7 @@ def similar_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, counts:
 
 def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that links of similarity ``percent`` or more lead to."""
+    bound_text_batches(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     counts = shingle_counts(docs)
     facts = stored(describe(docs, counts), "facts")

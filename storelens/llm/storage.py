@@ -1,4 +1,4 @@
-"""Intermediate results kept as Parquet in the shared folder.
+"""Bounds on memory, and intermediate results kept as Parquet in the shared folder.
 
 Reading a stored table back cuts the lineage, survives lost executors, and
 computes the table once, where ``checkpoint`` runs its last stage twice.
@@ -6,11 +6,16 @@ computes the table once, where ``checkpoint`` runs its last stage twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from storelens.session import fresh_dir
 from storelens.sources.tables import materialize
 
 
+def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send whole texts to Python workers in batches of ``rows``; the default of 10,000 suits short rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, fresh_dir(df.sparkSession, "llm"), name)

@@ -46,7 +46,7 @@ def _convert(kind: Column, text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.LongType):
         return (
             F.when(kind.isin(*variants.INTEGER_TYPES), text.try_cast("bigint"))
-            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.round(text.try_cast("decimal(38,18)"), 0).try_cast("bigint"))
+            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), text_to_long(text))
             .when(kind == "STRING", text_to_long(text))
         )
     if isinstance(data_type, T.DateType):
@@ -59,6 +59,8 @@ def parse_sales_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
     line = F.col(line_column)
     keys = F.json_object_keys(line)
     lowered = F.transform(keys, lambda k: F.lower(k))
+    # Repeated keys are judged below, for the 13 columns only; inside ignored fields they do no harm.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = variants.with_computed_once(
         lines,
         {

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from storelens.operators.approx import approx_product_unique_customers
 from storelens.plans import reports
 from storelens.plans.reports_sql import CLEAN_SALES_SQL
 
@@ -70,3 +71,9 @@ def test_top_products_bounds(spark, scale, sf001, odd_dir):
     for product, units in exact.items():
         if units > eleventh + 0.002 * total:
             assert product in got
+
+
+def test_small_groups_are_counted_exactly(spark):
+    rows = spark.range(5000 * 19).selectExpr("cast(id div 19 as string) AS product_id", "cast(id as string) AS user_id")
+    counted = approx_product_unique_customers(rows)
+    assert counted.where("approx_unique_customers != 19").count() == 0

@@ -45,6 +45,9 @@ def test_line_rules(spark):
             '{"quantity": "two", "purchase_date": "2024-13-45"}',
             '{"user_id": 5}',
             '{"indexid": 1',
+            '{"indexid": 1, "_meta": {"a": 1, "a": 2}}',
+            '{"indexid": 1, "stock_date": "2024-01-01\\n"}',
+            '{"indexid": 1, "quantity": 0.4999999999999999999, "unit_price": "2.4999999999999999999"}',
         ],
     )
     first = rows[0]
@@ -58,6 +61,9 @@ def test_line_rules(spark):
     assert (rows[7].reason, rows[7].bad_column) == ("bad_value", "user_id")
     assert rows[8].reason == "not_json_object"
     assert rows[5].indexid is None
+    assert rows[9].reason is None and rows[9].indexid == 1
+    assert (rows[10].reason, rows[10].bad_column) == ("bad_value", "stock_date")
+    assert (rows[11].quantity, rows[11].unit_price) == (0, 2)
 
 
 def test_ingest_is_all_or_nothing_and_rerun_loads_nothing(spark, sf001, scratch_dir):
@@ -83,6 +89,17 @@ def test_ingest_is_all_or_nothing_and_rerun_loads_nothing(spark, sf001, scratch_
     assert spark.read.parquet(table_dir + "/raw_sales.parquet").count() == n
 
 
+def test_load_keeps_the_rows_already_there(spark, sf001, scratch_dir):
+    table_dir = scratch_dir + "/tables"
+    before = spark.read.parquet(sf001 + "/raw_sales.parquet")
+    before.write.parquet(table_dir + "/raw_sales.parquet")
+    added = loading.ingest_staged_sales(spark, sf001, table_dir, dt.datetime(2025, 1, 1)).count()
+    assert added > 0
+    assert spark.read.parquet(table_dir + "/raw_sales.parquet").count() == before.count() + added
+    loading.ingest_staged_sales(spark, sf001, table_dir, dt.datetime(2025, 1, 2))
+    assert spark.read.parquet(table_dir + "/raw_sales.parquet").count() == before.count() + added
+
+
 def test_reloading_a_file_replaces_its_rows(spark, sf001, scratch_dir):
     table_dir = scratch_dir + "/tables"
     rows = loading.ingest_staged_sales(spark, sf001, table_dir, dt.datetime(2025, 1, 1))

@@ -1,6 +1,8 @@
 """Streaming jobs: exactly-once delivery across runs, running aggregates, continuous loads."""
 
 import datetime as dt
+import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -121,3 +123,28 @@ def test_review_sync_stream_is_independent_of_arrival_order(spark, sf001, scratc
     docs.filter(F.col("export_file").isin(late)).write.mode("append").parquet(src + "/review_documents.parquet")
     synced = review_sync.stream_review_sync(spark, src, table_dir, cp, "2025-02-01 00:00:00")
     assert_same_rows(synced, duck_for(sf001), streams_sql.STREAM_REVIEW_SYNC_SQL)
+
+
+def test_files_with_old_modification_times_are_delivered(spark, sf0001, scratch_dir):
+    folder = scratch_dir + "/late"
+    rows = spark.read.parquet(sf0001 + "/survey_reviews.parquet")
+    path = folder + "/survey_reviews.parquet"
+    rows.coalesce(1).write.parquet(path)
+    run = lambda: changes.review_changes(spark, folder, scratch_dir + "/out", scratch_dir + "/cp").count()
+    assert run() == rows.count()
+    known = set(os.listdir(path))
+    rows.coalesce(1).write.mode("append").parquet(path)
+    for name in set(os.listdir(path)) - known:
+        os.utime(f"{path}/{name}", (time.time() - 10 * 86400,) * 2)
+    assert run() == 2 * rows.count()
+
+
+def test_staged_table_of_many_parts_matches_the_batch_load(spark, sf001, scratch_dir):
+    folder = scratch_dir + "/parts"
+    for name in ("sales_staged_lines", "sales_load_history"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(7).write.parquet(f"{folder}/{name}.parquet")
+    stamp = dt.datetime(2025, 1, 2)
+    streamed = ingest.stream_ingest_staged_sales(spark, folder, scratch_dir + "/a", scratch_dir + "/cp", stamp)
+    loaded = loading.ingest_staged_sales(spark, folder, scratch_dir + "/b", stamp)
+    assert streamed.exceptAll(loaded.select(*streamed.columns)).count() == 0
+    assert streamed.count() == loaded.count() > 0

@@ -25,6 +25,7 @@ from storelens.operators.reviews import MISSING_ID, flatten_reviews
 from storelens.schemas import REVIEW_COLUMNS
 from storelens.sources.tables import materialize, scan_reviews, table_path
 from storelens.streaming.feeds import run_available, table_stream
+from storelens.streaming.ingest import stream_batch_name
 
 _PAYLOAD = [c for c in REVIEW_COLUMNS if c != "_id"]
 
@@ -65,7 +66,7 @@ def stream_review_sync(
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.select("_id", "best.*")
-            .withColumn("sync_batch", F.lit(batch_id))
+            .withColumn("sync_batch", F.lit(stream_batch_name(checkpoint, batch_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("sync_batch")

@@ -57,6 +57,11 @@ def month_start(date_col: Column) -> Column:
     return F.trunc(date_col, "month")
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def as_of_date(as_of: str | dt.date | None) -> Column:
     """The reporting date as a Column: a given date, or today when None."""
     if as_of is None:

@@ -8,9 +8,10 @@ task), joined back to the lines by file name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.values import utc_day
 from storelens.operators.layout import spread_rows
 from storelens.schemas import SALES_COLUMNS
 from storelens.sources.sales_json import parse_sales_lines
@@ -100,9 +101,28 @@ def load_attempts(pending: DataFrame, loaded_at) -> DataFrame:
     )
 
 
-def staged_day(staged_at: Column) -> Column:
-    """The UTC calendar day of a staging instant, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(staged_at) / 86400).cast("int"))
+def repeated_files(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Staged files with the content of an earlier one: that file's name, the lines, and whether loaded.
+
+    Content is the line numbers with their exact text. Each file is reduced
+    to its line count and two 64-bit digests that do not depend on row
+    order, so no file is gathered in one place. The earliest staged of equal
+    files, by name on a tie, is the original.
+    """
+    numbered = [F.col("line_number"), F.col("line")]
+    files = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.bit_xor(F.xxhash64(*numbered)).alias("_digest"),
+        F.bit_xor(F.xxhash64(F.lit("second"), *numbered)).alias("_digest2"),
+        F.min("staged_at").alias("_staged"),
+    )
+    same = Window.partitionBy("line_count", "_digest", "_digest2")
+    original = F.min(F.struct("_staged", "file_name")).over(same)["file_name"]
+    repeats = files.withColumn("original_file", original).filter(F.col("file_name") != F.col("original_file"))
+    done = loaded_files(history).withColumn("_done", F.lit(True))
+    return repeats.join(done, "file_name", "left").select(
+        "file_name", "original_file", "line_count", F.coalesce("_done", F.lit(False)).alias("already_loaded")
+    )
 
 
 def staged_sales_lateness(lines: DataFrame, late_after_days: int = 7) -> DataFrame:
@@ -114,7 +134,7 @@ def staged_sales_lateness(lines: DataFrame, late_after_days: int = 7) -> DataFra
     """
     checked = parse_sales_lines(spread_rows(lines.select("file_name", "line_number", "staged_at", "line")))
     good = checked.filter(F.col("reason").isNull() & F.col("purchase_date").isNotNull())
-    delay = F.datediff(staged_day(F.col("staged_at")), F.col("purchase_date"))
+    delay = F.datediff(utc_day(F.col("staged_at")), F.col("purchase_date"))
     return (
         good.groupBy(F.trunc(F.col("purchase_date"), "month").alias("month"))
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import cleaning as rules
 from storelens.functions.values import month_start
-from storelens.operators.views import join_dimension
+from storelens.operators.views import sales_per_dimension_product
 
 # Per-customer segment thresholds of the monthly segment counts. They differ
 # from the customer segmentation view on purpose: that one also weighs
@@ -29,16 +29,27 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
-def product_revenue(clean: DataFrame, cats: DataFrame) -> DataFrame:
+def grown_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months with more orders in ``after`` than in ``before``, with the orders and revenue of both."""
+    old = before.select(F.col("month").alias("_month"), F.col("total_orders").alias("_orders"), F.col("total_revenue").alias("revenue_before"))
+    joined = after.join(old, after["month"].eqNullSafe(F.col("_month")), "left")
+    orders_before = F.coalesce("_orders", F.lit(0).cast("bigint"))
+    return joined.filter(F.col("total_orders") > orders_before).select(
+        "month",
+        orders_before.alias("orders_before"),
+        "revenue_before",
+        F.col("total_orders").alias("orders_after"),
+        F.col("total_revenue").alias("revenue_after"),
+    )
+
+
+def product_revenue(clean: DataFrame) -> DataFrame:
     """Revenue and units per dimension (product_name, product_category).
 
     Ids sharing a name merge; an id under two names counts under both.
     """
-    per_id = clean.groupBy("product_id").agg(
-        F.sum("total_price").alias("revenue"), F.sum("quantity").alias("quantity")
-    )
     return (
-        join_dimension(per_id, cats)
+        sales_per_dimension_product(clean)
         .groupBy("product_name", "product_category")
         .agg(F.sum("revenue").alias("total_revenue"), F.sum("quantity").alias("total_quantity_sold"))
         .orderBy(F.desc_nulls_last("total_revenue"), "product_name", "product_category")
@@ -58,7 +69,7 @@ def monthly_category_revenue(clean: DataFrame, cats: DataFrame) -> DataFrame:
     """Revenue per (month, product category) through the product dimension."""
     per_id_month = clean.groupBy("product_id", _month()).agg(F.sum("total_price").alias("revenue"))
     return (
-        join_dimension(per_id_month, cats)
+        per_id_month.join(cats, "product_id")
         .groupBy("month", "product_category")
         .agg(F.sum("revenue").alias("total_revenue"))
         .orderBy(F.asc_nulls_last("month"), F.desc_nulls_last("total_revenue"), "product_category")

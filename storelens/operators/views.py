@@ -10,18 +10,17 @@ Shared measure definitions:
 
 Every view is one hash aggregation (partial aggregation before the shuffle,
 so a hot key such as a walk-in account or a dominant town collapses map-side
-before it reaches one task). Joins to the product dimension happen after the
-sales rows are pre-aggregated per product id, so the large side is never
-shuffled for a join.
+before it reaches one task).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.cleaning import product_category
 from storelens.functions.values import as_of_date, month_start
 from storelens.operators.layout import spread_rows
 
@@ -91,10 +90,14 @@ def sales_trends(clean: DataFrame) -> DataFrame:
     )
 
 
-def _per_product(clean: DataFrame, extra_keys: list[Column] | None = None) -> DataFrame:
-    """Sales pre-aggregated per product id (and optional keys) before a dimension join."""
-    keys = [F.col("product_id")] + (extra_keys or [])
-    return clean.groupBy(*keys).agg(
+def sales_per_dimension_product(clean: DataFrame) -> DataFrame:
+    """Per (product_id, product_name) with its category: the figures of all sales of the id.
+
+    Sales belong to a dimension product by id alone, so an id listed under
+    two names counts its sales under both. One pass aggregates the sales per
+    id and name; the ids' totals are then windows over those few rows.
+    """
+    per_pair = clean.groupBy("product_id", "product_name").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("quantity").alias("quantity"),
         F.sum("total_price").alias("revenue"),
@@ -103,27 +106,22 @@ def _per_product(clean: DataFrame, extra_keys: list[Column] | None = None) -> Da
         F.min("purchase_date").alias("first_purchase_date"),
         F.max("purchase_date").alias("last_purchase_date"),
     )
+    same_id = Window.partitionBy("product_id")
+    sums = ["orders", "quantity", "revenue", "unit_price_sum", "unit_price_count"]
+    return per_pair.select(
+        "product_id",
+        "product_name",
+        product_category(F.col("product_name")).alias("product_category"),
+        *[F.sum(c).over(same_id).alias(c) for c in sums],
+        F.min("first_purchase_date").over(same_id).alias("first_purchase_date"),
+        F.max("last_purchase_date").over(same_id).alias("last_purchase_date"),
+    )
 
 
-def join_dimension(per_product: DataFrame, cats: DataFrame) -> DataFrame:
-    """Pair pre-aggregated sales with every dimension row of an equal product id.
-
-    Both sides are small by now (one row per product id, one per id and name),
-    so adaptive execution broadcasts whichever side its measured size allows
-    and falls back to a shuffled join when it does not.
-    """
-    return per_product.join(cats, "product_id", "inner")
-
-
-def product_performance(clean: DataFrame, cats: DataFrame) -> DataFrame:
-    """Per dimension product: volume, revenue, mean unit price, selling period, revenue per day.
-
-    Sales join the dimension on ``product_id`` only, so an id listed under
-    two names counts its sales under both.
-    """
-    joined = join_dimension(_per_product(clean), cats)
+def product_performance(clean: DataFrame) -> DataFrame:
+    """Per dimension product: volume, revenue, mean unit price, selling period, revenue per day."""
     period = F.datediff(F.col("last_purchase_date"), F.col("first_purchase_date"))
-    return joined.select(
+    return sales_per_dimension_product(clean).select(
         "product_id",
         "product_name",
         "product_category",

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import approx, cleaning, quality, trends, views
+from storelens.operators import approx, cleaning, customers, quality, trends, views
 from storelens.sources.tables import scan_sales
 
 # Reporting date of the scheduled jobs, pinned so a rerun over the same
@@ -52,8 +52,7 @@ def product_categories_as_written(spark: SparkSession, data_dir: str, as_of=REPO
 
 def product_performance(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Per-product volume, revenue, price, selling period and revenue per day."""
-    clean = clean_rows(spark, data_dir, as_of)
-    return views.product_performance(clean, _dimension(clean))
+    return views.product_performance(clean_rows(spark, data_dir, as_of))
 
 
 def location_analysis(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -81,6 +80,11 @@ def customer_segment_summary(spark: SparkSession, data_dir: str, as_of=REPORT_DA
     return views.customer_segment_summary(customer_segments(spark, data_dir, as_of))
 
 
+def customer_master(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """One record per customer, spellings of the id merged."""
+    return customers.customer_master(clean_rows(spark, data_dir, as_of))
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Monthly orders and revenue."""
     return trends.monthly_revenue(clean_rows(spark, data_dir, as_of))
@@ -88,8 +92,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> Da
 
 def product_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Revenue and units per product name and category."""
-    clean = clean_rows(spark, data_dir, as_of)
-    return trends.product_revenue(clean, _dimension(clean))
+    return trends.product_revenue(clean_rows(spark, data_dir, as_of))
 
 
 def monthly_location_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:

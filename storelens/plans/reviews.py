@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storelens.operators import reviews as ops
 from storelens.schemas import REVIEW_COLUMNS, REVIEW_SCHEMA
 from storelens.session import fresh_dir
+from storelens.sources.review_documents import read_review_documents
 from storelens.sources.tables import append_rows, materialize, read_table, scan_reviews, table_path
 
 # The export snapshot's clock: stamped on documents without timestamps and
@@ -39,24 +40,43 @@ def review_document_field_profile(spark: SparkSession, data_dir: str) -> DataFra
     return ops.review_document_field_profile(read_table(spark, data_dir, "review_documents"))
 
 
-def sync_review_documents(spark: SparkSession, data_dir: str, table_dir: str | None = None, now=SNAPSHOT_TIME) -> DataFrame:
-    """Insert-only sync of new document ids into the review table.
+def _insert_new(documents: DataFrame, target: DataFrame, out_dir: str, now) -> DataFrame:
+    """Append documents with new ids to the review table in ``out_dir``, and report the counts.
 
-    Appends the new rows and writes a one-row report of inserted and skipped
-    counts beside the table. Returns the inserted rows.
+    The rows are stored before they are appended, so they stay what they
+    were once the table holds them.
     """
-    out_dir = table_dir or fresh_dir(spark, "review-sync")
+    spark = documents.sparkSession
     seen = Observation("review_sync_source")
-    source = flatten_review_documents(spark, data_dir, now).observe(seen, F.count(F.lit(1)).alias("rows"))
-    staged = materialize(ops.new_reviews(source, _target(spark, data_dir, table_dir)), out_dir, "sync_batch")
-    total = seen.get["rows"]
+    source = ops.flatten_reviews(documents, now).observe(seen, F.count(F.lit(1)).alias("rows"))
+    staged = materialize(ops.new_reviews(source, target), out_dir, "sync_batch")
     inserted = staged.count()
     append_rows(staged, out_dir, "survey_reviews", REVIEW_COLUMNS)
-    report = spark.createDataFrame([(inserted, total - inserted)], "inserted bigint, skipped bigint")
+    report = spark.createDataFrame([(inserted, seen.get["rows"] - inserted)], "inserted bigint, skipped bigint")
     materialize(report, out_dir, "sync_report")
     return staged
 
 
+def sync_review_documents(spark: SparkSession, data_dir: str, table_dir: str | None = None, now=SNAPSHOT_TIME) -> DataFrame:
+    """Insert-only sync of new document ids into the review table.
+
+    Appends the new rows and writes a one-row report of inserted and skipped
+    counts beside the table. Returns the inserted rows.
+    """
+    target = _target(spark, data_dir, table_dir)
+    return _insert_new(read_table(spark, data_dir, "review_documents"), target, table_dir or fresh_dir(spark, "review-sync"), now)
+
+
+def sync_review_files(spark: SparkSession, files_dir: str, table_dir: str, now=SNAPSHOT_TIME) -> DataFrame:
+    """Insert the new documents among the exported files of ``files_dir`` into the review table of ``table_dir``.
+
+    Works as ``sync_review_documents`` does, and returns the whole table.
+    """
+    target = scan_reviews(spark, table_dir)
+    _insert_new(read_review_documents(spark, files_dir), target, table_dir, now)
+    return scan_reviews(spark, table_dir)
+
+
 def upsert_review_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None, now=SNAPSHOT_TIME) -> DataFrame:
     """Merge the export into the review table, keeping each id's latest version.
 

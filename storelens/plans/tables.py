@@ -63,10 +63,9 @@ def rebuild_sales_tables(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def register_views(spark: SparkSession, clean: DataFrame, as_of=REPORT_DATE) -> list[str]:
     """Publish the analytic views over ``clean`` as temporary views; returns their names."""
-    dim = cleaning.product_categories(clean)
     built = {
         "sales_trends": views.sales_trends(clean),
-        "product_performance": views.product_performance(clean, dim),
+        "product_performance": views.product_performance(clean),
         "location_analysis": views.location_analysis(clean),
         "device_purchasing_analysis": views.device_purchasing_analysis(clean),
         "time_analysis": views.time_analysis(clean),

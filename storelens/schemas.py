@@ -80,6 +80,11 @@ STAGED_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Raw sales rows with the file and time of their load.
+RECORDED_SALES_SCHEMA = T.StructType(
+    SALES_SCHEMA.fields + [T.StructField("file_name", T.StringType()), T.StructField("loaded_at", T.TimestampType())]
+)
+
 LOAD_HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),

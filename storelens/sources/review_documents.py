@@ -11,10 +11,11 @@ Document ids come as ``{"$oid": "<hex>"}`` and instants as
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.variants import is_string, kind, with_computed_once
+from storelens.sources.text_files import read_text_lines
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -58,17 +59,6 @@ def instant(value: Column) -> Column:
     return F.when(is_date_object(value), F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ)))
 
 
-def read_review_documents(spark, path: str) -> DataFrame:
-    """Exported documents from JSON-lines files: ``export_file``, ``line_number``, ``doc``.
-
-    Each export file is read whole and split into its lines, so line numbers
-    are exact; an export part file therefore has to fit in a task's memory,
-    which document-store exports written in parts do. Empty lines are skipped.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("export_file"), F.col("value").alias("text")
-    )
-    lines = files.select("export_file", F.posexplode(F.split(F.col("text"), "\r?\n")).alias("pos", "doc"))
-    return lines.filter(F.col("doc") != "").select(
-        "export_file", (F.col("pos") + 1).cast("bigint").alias("line_number"), "doc"
-    )
+def read_review_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported documents from the JSON-lines files in ``folder``: (export_file, doc)."""
+    return read_text_lines(spark, folder).select(F.col("file_name").alias("export_file"), F.col("line").alias("doc"))

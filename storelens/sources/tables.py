@@ -16,6 +16,7 @@ from storelens import schemas
 KNOWN_SCHEMAS: dict[str, T.StructType] = {
     "raw_sales": schemas.SALES_SCHEMA,
     "survey_reviews": schemas.REVIEW_SCHEMA,
+    "sales_loaded_rows": schemas.RECORDED_SALES_SCHEMA,
     "sales_staged_lines": schemas.STAGED_LINES_SCHEMA,
     "sales_load_history": schemas.LOAD_HISTORY_SCHEMA,
     "review_documents": schemas.REVIEW_DOCUMENTS_SCHEMA,

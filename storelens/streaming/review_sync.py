@@ -10,7 +10,9 @@ on the order or batching in which lines arrive.
 Each micro-batch writes the ids whose chosen line changed to its own
 partition of the synced-rows table (``sync_batch``, overwritten on replay).
 An id appears there again only if an earlier line of it arrives later; the
-reader keeps the smallest line per id.
+reader keeps the smallest line per id. At the end of a run the ids that the
+review table lacks are appended to it. A row in the table is never changed,
+so an earlier line that arrives in a later run shows in the synced rows only.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.reviews import MISSING_ID, flatten_reviews
+from storelens.operators.reviews import MISSING_ID, flatten_reviews, new_reviews
+from storelens.plans.reviews import ensure_review_table
 from storelens.schemas import REVIEW_COLUMNS
-from storelens.sources.tables import materialize, scan_reviews, table_path
+from storelens.sources.tables import append_rows, materialize, scan_reviews, table_path
 from storelens.streaming.feeds import run_available, table_stream
 from storelens.streaming.ingest import stream_batch_name
 
@@ -45,6 +48,7 @@ def start_ids(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
         return spark.read.parquet(table_path(table_dir, "sync_start_ids"))
     except AnalysisException:
         ids = scan_reviews(spark, data_dir, ids_only=True).distinct()
+        ensure_review_table(spark, table_dir)
         return materialize(ids, table_dir, "sync_start_ids")
 
 
@@ -74,7 +78,9 @@ def stream_review_sync(
         )
 
     run_available(chosen.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return synced_rows(spark, table_dir)
+    synced = synced_rows(spark, table_dir)
+    append_rows(new_reviews(synced, scan_reviews(spark, table_dir)), table_dir, "survey_reviews", REVIEW_COLUMNS)
+    return synced
 
 
 def synced_rows(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -112,14 +112,14 @@ def test_one_id_under_two_names_counts_under_both(spark):
         ],
     )
     clean = cleaning.clean_sales(raw)
-    perf = views.product_performance(clean, cleaning.product_categories(clean)).collect()
+    perf = views.product_performance(clean).collect()
     assert sorted((r.product_name, r.total_revenue) for r in perf) == [("X", 300), ("Y", 300)]
 
 
 def test_single_day_product_has_no_revenue_per_day(spark):
     raw = _sales(spark, [{"product_id": "A", "product_name": "X", "unit_price": 5, "quantity": 1, "purchase_date": dt.date(2024, 1, 1)}])
     clean = cleaning.clean_sales(raw)
-    row = views.product_performance(clean, cleaning.product_categories(clean)).first()
+    row = views.product_performance(clean).first()
     assert row.sales_period_days == 0 and row.revenue_per_day is None
 
 

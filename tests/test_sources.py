@@ -9,6 +9,7 @@ import pytest
 from storelens.operators import reviews as ops
 from storelens.sources import sales_json
 from storelens.sources.review_documents import read_review_documents
+from storelens.sources.text_files import read_numbered_lines
 from storelens.sources.tables import scan_sales
 
 from .compare import normalise
@@ -39,14 +40,30 @@ def test_ingest_matches_keys_ignoring_case_and_fails_on_a_bad_line(spark, scratc
         sales_json.ingest_json(spark, folder)
 
 
-def test_review_document_files_keep_line_numbers(spark, scratch_dir):
+def test_review_document_files(spark, scratch_dir):
     # Made-up export lines.
     folder = scratch_dir + "/export"
     os.makedirs(folder)
     with open(folder + "/part_0.json", "w", encoding="utf-8") as handle:
         handle.write('{"_id": {"$oid": "aa"}, "age": 30}\n{"_id": {"$oid": "bb"}, "age": "31"}\n')
     docs = read_review_documents(spark, folder)
-    got = sorted((r.line_number, r.doc) for r in docs.collect())
-    assert [n for n, _ in got] == [1, 2]
+    assert {r.export_file for r in docs.collect()} == {"part_0.json"}
     flat = {r._id: r.age for r in ops.flatten_reviews(docs, "2025-02-01 00:00:00").collect()}
     assert flat == {"aa": 30, "bb": 31}
+
+
+def test_lines_are_numbered_across_splits_of_a_file(spark, scratch_dir):
+    folder = scratch_dir + "/text"
+    os.makedirs(folder)
+    files = {"a b+%.json": 5000, "short.json": 3}
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as handle:
+            handle.writelines(f"{name} {i + 1}\n" for i in range(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = read_numbered_lines(spark, folder, scratch_dir + "/work").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(got) == sum(files.values())
+    assert all(r.line == f"{r.file_name} {r.line_number}" for r in got)

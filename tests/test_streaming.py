@@ -92,6 +92,12 @@ def test_ingest_stream_equals_batch_load_and_restarts_cleanly(spark, sf001, scra
 def test_review_sync_stream_keeps_first_line_per_new_id(spark, sf001, scratch_dir):
     got = review_sync.stream_review_sync(spark, sf001, scratch_dir + "/t", scratch_dir + "/cp", "2025-02-01 00:00:00")
     assert_same_rows(got, duck_for(sf001), streams_sql.STREAM_REVIEW_SYNC_SQL)
+    table = spark.read.parquet(scratch_dir + "/t/survey_reviews.parquet")
+    assert normalise(table.collect()) == normalise(got.collect())
+    # Neither a restart nor a new checkpoint adds a row again.
+    for checkpoint in ("/cp", "/cp2"):
+        review_sync.stream_review_sync(spark, sf001, scratch_dir + "/t", scratch_dir + checkpoint, "2025-02-01 00:00:00")
+        assert spark.read.parquet(scratch_dir + "/t/survey_reviews.parquet").count() == got.count()
 
 
 def test_ingest_stream_with_files_arriving_in_two_steps(spark, sf001, scratch_dir):

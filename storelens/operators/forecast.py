@@ -19,11 +19,12 @@ Days are not filled in, so the period counts observations.
 How it runs: the daily means come from one aggregation (partial aggregation
 before the shuffle). Each series is then gathered into one array -- it holds
 one value per calendar day, so its size is bounded by the calendar, not by
-the number of sales rows -- and every series row is expanded into one row
-per grid candidate with ``explode`` (no join). Each (series, candidate) row
-folds its array with the SQL ``aggregate`` function, so all series and all
-candidates are fitted in parallel inside the JVM, and the winner per series
-is the minimum of a (sse, alpha, beta, gamma, ...) struct.
+the number of sales rows. A candidate is fitted by folding the array with
+the SQL ``aggregate`` function inside the JVM, and the winner is the minimum
+of a (sse, alpha, beta, gamma, ...) struct. A single series is expanded into
+one row per candidate, so that its candidates are fitted in parallel; where
+there is a series per key, each series stays in place and tries all its
+candidates there, so it is shuffled once.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ from pyspark.sql import functions as F
 
 PERIOD = 7
 HORIZON = 14
+# A day is unusual when it misses its expected income by this many root mean
+# squared errors, and by more than rounding noise.
+UNUSUAL_DEVIATIONS = 3.0
+SMALLEST_DEVIATION = 1e-6
 # Candidate smoothing weights in tenths: alpha from {1,3,5,7,9}, beta and gamma
 # from {0,1,3}, with beta <= alpha and gamma <= 10 - alpha (39 candidates).
 ALPHA_TENTHS = (1, 3, 5, 7, 9)
@@ -65,13 +70,14 @@ def daily_mean_income(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def daily_series(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per series: its values in date order, count and last date."""
+    """One row per series: its values and dates in date order, count and last date."""
     keys = list(keys)
     points = F.array_sort(F.collect_list(F.struct("date", "total_income")))
     grouped = daily.groupBy(*keys).agg(points.alias("points")) if keys else daily.agg(points.alias("points"))
     return grouped.filter(F.size("points") > 0).select(
         *keys,
-        F.transform("points", lambda p: p["total_income"]).alias("y"),
+        F.col("points.total_income").alias("y"),
+        F.col("points.date").alias("dates"),
         F.element_at("points", -1)["date"].alias("last_date"),
         F.size("points").cast("bigint").alias("n"),
     )
@@ -81,8 +87,11 @@ def _sum_expr(arr: str) -> str:
     return f"aggregate({arr}, CAST(0 AS DOUBLE), (acc, x) -> acc + x)"
 
 
-def _fit_expr(y: str, m: int) -> Column:
-    """Final state and squared error of one candidate over the array ``y``.
+def _fit_sql(y: str, m: int, candidate: str = "", keep_errors: bool = False) -> str:
+    """SQL for the final state and squared error of one candidate over the array ``y``.
+
+    ``candidate`` is the prefix of its alpha, beta and gamma. With
+    ``keep_errors`` the state also lists every one-step error.
 
     The state is a struct of scalars -- level, trend, the last ``m`` season
     terms oldest first, and the running sse -- so a step builds no season
@@ -95,27 +104,33 @@ def _fit_expr(y: str, m: int) -> Column:
     l0 = f"({a} - {b0} * CAST({(m + 1) / 2} AS DOUBLE))"
     seasons = [f"s{j}" for j in range(m)]
     start_terms = ", ".join(f"'{seasons[j - 1]}', element_at({y}, {j}) - {l0} - {j} * {b0}" for j in range(1, m + 1))
-    start = f"named_struct('level', {l0}, 'trend', {b0}, {start_terms}, 'sse', CAST(0 AS DOUBLE))"
+    errors_start = ", 'errors', CAST(array() AS ARRAY<DOUBLE>)" if keep_errors else ""
+    errors_step = ", 'errors', concat(st.errors, array(e))" if keep_errors else ""
+    errors_end = ", 'errors', st.errors" if keep_errors else ""
+    start = f"named_struct('level', {l0}, 'trend', {b0}, {start_terms}, 'sse', CAST(0 AS DOUBLE){errors_start})"
     shifted = ", ".join(f"'{seasons[j]}', st.{seasons[j + 1]}" for j in range(m - 1))
     step = (
         "transform(array(x - st.level - st.trend - st.s0), e -> named_struct("
-        "'level', st.level + st.trend + alpha * e, "
-        "'trend', st.trend + alpha * beta * e, "
-        f"{shifted}, '{seasons[-1]}', st.s0 + gamma * e, "
-        "'sse', st.sse + e * e))[0]"
+        f"'level', st.level + st.trend + {candidate}alpha * e, "
+        f"'trend', st.trend + {candidate}alpha * {candidate}beta * e, "
+        f"{shifted}, '{seasons[-1]}', st.s0 + {candidate}gamma * e, "
+        f"'sse', st.sse + e * e{errors_step}))[0]"
     )
-    finish = f"st -> named_struct('level', st.level, 'trend', st.trend, 'season', array({', '.join('st.' + s for s in seasons)}), 'sse', st.sse)"
-    return F.expr(f"aggregate({y}, {start}, (st, x) -> {step}, {finish})")
+    finish = f"st -> named_struct('level', st.level, 'trend', st.trend, 'season', array({', '.join('st.' + s for s in seasons)}), 'sse', st.sse{errors_end})"
+    return f"aggregate({y}, {start}, (st, x) -> {step}, {finish})"
 
 
-def _with_candidates(series: DataFrame) -> DataFrame:
-    grid = F.array(
+def _grid_column() -> Column:
+    return F.array(
         *[
             F.struct(F.lit(a).alias("alpha"), F.lit(b).alias("beta"), F.lit(g).alias("gamma"))
             for a, b, g in candidate_grid()
         ]
     )
-    return series.withColumn("candidate", F.explode(grid)).select("*", "candidate.*").drop("candidate")
+
+
+def _with_candidates(series: DataFrame) -> DataFrame:
+    return series.withColumn("candidate", F.explode(_grid_column())).select("*", "candidate.*").drop("candidate")
 
 
 def candidate_fits(series: DataFrame, keys: Sequence[str] = (), period: int = PERIOD, fit_column: str = "y") -> DataFrame:
@@ -128,12 +143,12 @@ def candidate_fits(series: DataFrame, keys: Sequence[str] = (), period: int = PE
     # execution, which would otherwise coalesce them into very few tasks.
     parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = _with_candidates(usable).repartition(parts, *keys, "alpha", "beta", "gamma")
-    fitted = candidates.withColumn("state", _fit_expr(fit_column, period))
+    fitted = candidates.withColumn("state", F.expr(_fit_sql(fit_column, period)))
     # The series values are not needed after the fold; leaving them out keeps
     # the winner selection from shuffling one copy of the series per candidate.
     return fitted.select(
         *keys,
-        *[c for c in usable.columns if c not in keys and c != fit_column],
+        *[c for c in usable.columns if c not in (*keys, fit_column, "dates")],
         "alpha",
         "beta",
         "gamma",
@@ -153,13 +168,44 @@ def choose_candidates(fits: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return grouped.filter(F.col("best").isNotNull()).select(*keys, "best.*")
 
 
+def fitted_series(daily: DataFrame, keys: Sequence[str], period: int = PERIOD) -> DataFrame:
+    """One row per keyed series with its points and winning candidate; series under two periods drop out.
+
+    The days are partitioned by key up front, with a fixed partition count
+    that adaptive execution keeps, because the rows are few but each is a
+    long fold; gathering the series then needs no further shuffle.
+    """
+    parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = daily_series(daily.repartition(parts, *keys), keys).filter(F.size("y") >= 2 * period)
+    state = "named_struct('sse', f.sse, 'alpha', c.alpha, 'beta', c.beta, 'gamma', c.gamma, 'level', f.level, 'trend', f.trend, 'season', f.season)"
+    fits = f"transform(grid, c -> transform(array({_fit_sql('y', period, 'c.')}), f -> {state})[0])"
+    return series.withColumn("grid", _grid_column()).withColumn("best", F.expr(f"array_min({fits})")).select(
+        *series.columns, "best.*"
+    )
+
+
 def fit_holt_winters(daily: DataFrame, keys: Sequence[str] = (), period: int = PERIOD) -> DataFrame:
     """Fitted parameters, sse and final level, trend and season per series."""
     keys = list(keys)
-    chosen = choose_candidates(candidate_fits(daily_series(daily, keys), keys, period), keys)
+    chosen = fitted_series(daily, keys, period) if keys else choose_candidates(candidate_fits(daily_series(daily), period=period))
     return chosen.select(*keys, "alpha", "beta", "gamma", "sse", "level", "trend", "season", "n", "last_date")
 
 
+def unusual_days(daily: DataFrame, keys: Sequence[str], period: int = PERIOD, limit: float = UNUSUAL_DEVIATIONS) -> DataFrame:
+    """Days whose income missed the fitted model's one-step expectation by more than ``limit`` root mean squared errors."""
+    fitted = fitted_series(daily, keys, period)
+    errors = F.expr(_fit_sql("y", period, keep_errors=True))["errors"]
+    days = fitted.select(*keys, F.sqrt(F.col("sse") / F.col("n")).alias("_rmse"), F.explode(F.arrays_zip("dates", "y", errors.alias("e"))).alias("day"))
+    deviation = F.col("day.e")
+    return days.filter((F.abs(deviation) > limit * F.col("_rmse")) & (F.abs(deviation) > SMALLEST_DEVIATION)).select(
+        *keys,
+        F.col("day.dates").alias("date"),
+        F.col("day.y").alias("total_income"),
+        (F.col("day.y") - deviation).alias("expected_income"),
+        deviation.alias("deviation"),
+    )
+
+
 def holt_winters_grid(daily: DataFrame, keys: Sequence[str] = (), period: int = PERIOD) -> DataFrame:
     """Every candidate's sse per series, flagging the one the fit keeps."""
     keys = list(keys)

@@ -64,3 +64,8 @@ def forecast_income_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out the last 14 observations and measure the forecast on them."""
     return forecast.forecast_backtest(_daily(spark, data_dir, []))
+
+
+def unusual_income_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a location's mean income departed sharply from its fitted model."""
+    return forecast.unusual_days(_daily(spark, data_dir, ["location"]), ["location"])

@@ -106,3 +106,28 @@ SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month, count(*) AS li
   count(*) FILTER (WHERE delay > 7) AS late_lines, CAST(max(delay) AS INTEGER) AS max_delay_days
 FROM good GROUP BY 1
 """
+
+REPEATED_STAGED_FILES_SQL = """
+WITH files AS (
+    SELECT file_name, count(*) AS line_count, min(staged_at) AS staged,
+           list((line_number, line) ORDER BY line_number) AS content
+    FROM sales_staged_lines GROUP BY file_name
+), originals AS (
+    SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY staged, file_name) AS original_file FROM files
+)
+SELECT file_name, original_file, line_count,
+       file_name IN (SELECT file_name FROM sales_load_history WHERE status = 'LOADED') AS already_loaded
+FROM originals WHERE file_name <> original_file
+"""
+
+UNDO_REPEATED_LOADS_SQL = """
+SELECT * FROM sales_loaded_rows
+QUALIFY loaded_at = min(loaded_at) OVER (PARTITION BY file_name)
+"""
+
+LATE_SALES_ROWS_SQL = """
+SELECT purchase_date, location, count(*) AS late_rows, CAST(sum(total_price) AS BIGINT) AS late_revenue,
+       CAST(max(CAST(loaded_at AS DATE) - purchase_date) AS INTEGER) AS longest_delay_days
+FROM sales_loaded_rows WHERE CAST(loaded_at AS DATE) > purchase_date
+GROUP BY purchase_date, location
+"""

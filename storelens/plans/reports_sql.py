@@ -219,3 +219,22 @@ SELECT *, customers / max(CASE WHEN months_since_first = 0 THEN customers END) O
   AS retention
 FROM counts
 """
+
+CUSTOMER_MASTER_SQL = """
+WITH named AS (
+    SELECT lower(trim(user_id, ' ')) AS customer_id, * FROM clean_sales WHERE user_id IS NOT NULL
+), genders AS (
+    SELECT customer_id, gender, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, gender) AS place
+    FROM named WHERE gender <> 'Other' GROUP BY customer_id, gender
+), locations AS (
+    SELECT customer_id, location, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, location) AS place
+    FROM named WHERE location <> '' GROUP BY customer_id, location
+)
+SELECT n.customer_id, count(DISTINCT n.user_id) AS spellings, coalesce(any_value(g.gender), 'Other') AS gender,
+       any_value(l.location) AS location, count(*) AS total_orders, CAST(sum(n.total_price) AS BIGINT) AS total_spent,
+       min(n.purchase_date) AS first_purchase_date, max(n.purchase_date) AS last_purchase_date
+FROM named n
+LEFT JOIN genders g ON g.customer_id = n.customer_id AND g.place = 1
+LEFT JOIN locations l ON l.customer_id = n.customer_id AND l.place = 1
+GROUP BY n.customer_id
+"""

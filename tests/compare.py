@@ -14,6 +14,7 @@ from .expected_sales import clean_tables
 
 TABLES = [
     "raw_sales",
+    "sales_loaded_rows",
     "sales_staged_lines",
     "sales_load_history",
     "review_documents",

@@ -140,3 +140,34 @@ def test_per_location_forecasts_match_python_recurrence(spark, sf001):
     assert set(got) == set(want)
     for key, value in want.items():
         assert got[key] == pytest.approx(value, rel=1e-9, abs=1e-6), key
+
+
+def test_unusual_days_are_those_the_fitted_model_missed(spark):
+    # Made-up incomes with one outlier on day 30, and a series that its model meets exactly.
+    jumpy = [50 + math.sin(t) * 10 + (t % 7) for t in range(40)]
+    jumpy[30] = 400.0
+    daily = _daily(spark, jumpy, key=None).unionByName(_daily(spark, [5.0] * 20, key="flat"))
+    a, b, g, sse, *_ = py_choose(jumpy)
+    misses = {}
+    for t in range(40):
+        misses[t] = jumpy[t] - py_expected(jumpy, t, a, b, g)
+    assert sum(e * e for e in misses.values()) == pytest.approx(sse)
+    want = {dt.date(2024, 1, 1) + dt.timedelta(days=t): e for t, e in misses.items() if abs(e) > 3 * math.sqrt(sse / 40)}
+    got = forecast.unusual_days(daily, ["k"]).collect()
+    assert {r.date for r in got} == set(want) and dt.date(2024, 1, 31) in want
+    for r in got:
+        assert r.k is None and r.deviation == pytest.approx(want[r.date])
+        assert r.expected_income == pytest.approx(r.total_income - r.deviation)
+
+
+def py_expected(y, t, alpha, beta, gamma):
+    """The model's expectation for observation ``t``, from the state after the observations before it."""
+    start = sum(y[:7]) / 7
+    trend = (sum(y[7:14]) / 7 - start) / 7
+    level = start - trend * 4
+    season = [y[j] - level - (j + 1) * trend for j in range(7)]
+    for x in y[:t]:
+        e = x - level - trend - season[-7]
+        level, trend = level + trend + alpha * e, trend + alpha * beta * e
+        season.append(season[-7] + gamma * e)
+    return level + trend + season[-7]

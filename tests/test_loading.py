@@ -1,14 +1,17 @@
 """Staged-file checks and loads, and the NDJSON export round trip."""
 
 import datetime as dt
+import gzip
+import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from storelens.plans import loading
 from storelens.plans import loading_sql as sql
 from storelens.sources.sales_json import parse_sales_lines
 
-from .compare import assert_same_rows, duck_for
+from .compare import assert_same_rows, duck_for, normalise
 
 CASES = [
     (loading.staged_sales_bad_lines, sql.STAGED_SALES_BAD_LINES_SQL),
@@ -16,6 +19,9 @@ CASES = [
     (loading.ingest_staged_sales, sql.INGEST_STAGED_SALES_SQL),
     (loading.export_sales_ndjson, sql.EXPORT_SALES_NDJSON_SQL),
     (loading.staged_sales_lateness, sql.STAGED_SALES_LATENESS_SQL),
+    (loading.repeated_staged_files, sql.REPEATED_STAGED_FILES_SQL),
+    (loading.undo_repeated_loads, sql.UNDO_REPEATED_LOADS_SQL),
+    (loading.late_sales_rows, sql.LATE_SALES_ROWS_SQL),
 ]
 
 
@@ -107,3 +113,59 @@ def test_reloading_a_file_replaces_its_rows(spark, sf001, scratch_dir):
     assert n > 0
     loading.write_loaded_rows(rows, table_dir)
     assert spark.read.parquet(table_dir + "/raw_sales.parquet").count() == n
+
+
+def _own_tables(spark, data_dir, folder, names=("raw_sales", "sales_load_history")):
+    for name in names:
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_load_files_into_the_existing_table(spark, sf0001, scratch_dir):
+    # Made-up sales files: a good one, one with a bad second line, one loaded before.
+    files = scratch_dir + "/files"
+    os.makedirs(files)
+    known = spark.read.parquet(sf0001 + "/sales_load_history.parquet").filter("status = 'LOADED'").first().file_name
+    known_dir = f"{files}/file_name={known.replace('/', '%2F')}"
+    contents = {
+        f"{files}/file_name=good": ['{"indexid": 1, "product_id": "P1"}', '{"INDEXID": 1, "product_id": "P1"}'],
+        f"{files}/file_name=007": ['{"indexid": 2}', "[]"],
+        known_dir: ['{"indexid": 3}'],
+    }
+    for path, lines in contents.items():
+        os.makedirs(path)
+        with gzip.open(path + "/part.txt.gz", "wt", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+    tables = _own_tables(spark, sf0001, scratch_dir + "/tables")
+    before = spark.read.parquet(sf0001 + "/raw_sales.parquet")
+    for day in (1, 2):
+        after = loading.load_sales_files(spark, files, tables, dt.datetime(2025, 1, day))
+        added = normalise(after.collect()) - normalise(before.collect())
+        assert after.count() == before.count() + 2
+        assert sorted((r[0], r[4]) for r in added.elements()) == [(1, "P1"), (1, "P1")]
+    history = spark.read.parquet(tables + "/sales_load_history.parquet")
+    earlier = spark.read.parquet(sf0001 + "/sales_load_history.parquet").count()
+    assert history.count() == earlier + 3
+    assert {(r.file_name, r.rows_loaded) for r in history.filter("loaded_at < '2025-01-01 01:00' and file_name in ('good', '007')").collect()} == {("good", 2), ("007", 0)}
+
+
+def test_loading_files_fails_without_a_raw_table(spark, scratch_dir):
+    os.makedirs(scratch_dir + "/files")
+    with pytest.raises(AnalysisException):
+        loading.load_sales_files(spark, scratch_dir + "/files", scratch_dir + "/mistyped")
+
+
+def test_refresh_reports_the_months_that_grew(spark, sf001, scratch_dir):
+    tables = _own_tables(spark, sf001, scratch_dir + "/tables")
+    clean_months = """
+        SELECT CAST(date_trunc('month', purchase_date) AS DATE), count(*), CAST(sum(total_price) AS BIGINT)
+        FROM clean_sales GROUP BY 1"""
+    before = {r[0]: r[1:] for r in duck_for(sf001).execute(clean_months).fetchall()}
+    grown = loading.load_and_refresh_sales(spark, sf001, tables, dt.datetime(2025, 1, 1)).collect()
+    assert grown and all(r.orders_after > r.orders_before for r in grown)
+    assert all((r.orders_before, r.revenue_before) == before.get(r.month, (0, None)) for r in grown)
+    loaded = loading.loaded_rows(spark, tables).filter("product_id is not null").count()
+    assert sum(r.orders_after - r.orders_before for r in grown) == loaded
+    clean = spark.read.parquet(tables + "/clean_sales.parquet").count()
+    assert clean == sum(n for n, _ in before.values()) + loaded
+    assert loading.load_and_refresh_sales(spark, sf001, tables, dt.datetime(2025, 1, 2)).count() == 0

@@ -16,6 +16,7 @@ CASES = [
     (reports.location_analysis, sql.LOCATION_ANALYSIS_SQL),
     (reports.device_purchasing_analysis, sql.DEVICE_PURCHASING_ANALYSIS_SQL),
     (reports.time_analysis, sql.TIME_ANALYSIS_SQL),
+    (reports.customer_master, sql.CUSTOMER_MASTER_SQL),
     (reports.monthly_revenue, sql.MONTHLY_REVENUE_SQL),
     (reports.product_revenue, sql.PRODUCT_REVENUE_SQL),
     (reports.monthly_location_revenue, sql.MONTHLY_LOCATION_REVENUE_SQL),

@@ -180,3 +180,16 @@ def test_intake_into_a_new_table_then_rerun_adds_nothing(spark, sf0001, scratch_
     assert reviews.intake_review_submissions(spark, sf0001, table_dir).count() == 0
     quarantined = spark.read.parquet(table_dir + "/quarantined_submissions.parquet")
     assert quarantined.filter("is_valid").count() == 0
+
+
+def test_sync_of_exported_files_adds_to_the_review_table(spark, sf0001, scratch_dir):
+    files, tables = scratch_dir + "/files", scratch_dir + "/tables"
+    spark.read.parquet(sf0001 + "/review_documents.parquet").select("doc").write.text(files)
+    before = spark.read.parquet(sf0001 + "/survey_reviews.parquet")
+    before.write.parquet(tables + "/survey_reviews.parquet")
+    inserted = reviews.sync_review_documents(spark, sf0001)
+    for _ in range(2):
+        after = reviews.sync_review_files(spark, files, tables)
+        assert normalise(after.collect()) == normalise(before.collect()) + normalise(inserted.select(*after.columns).collect())
+    with pytest.raises(AnalysisException):
+        reviews.sync_review_files(spark, files, scratch_dir + "/mistyped")

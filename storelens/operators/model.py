@@ -7,6 +7,7 @@ one process.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -77,14 +78,21 @@ def training_signature(train: DataFrame) -> str:
 
 
 def train_or_reuse(train: DataFrame, model_root: str, max_iter: int = TREES, max_depth: int = DEPTH, seed: int = SEED) -> PipelineModel:
-    """Load the model fitted on exactly these rows and settings, or fit and store it."""
+    """Load the model fitted on exactly these rows and settings, or fit and store it.
+
+    A mark written after the model tells a whole one from one whose job was
+    stopped while it was being stored; that one is fitted again.
+    """
+    spark = train.sparkSession
     path = f"{model_root.rstrip('/')}/sales-{training_signature(train)}-{max_iter}-{max_depth}-{seed}"
     try:
-        return PipelineModel.load(path)
-    except Exception:
+        spark.read.parquet(f"{path}/stored")
+    except AnalysisException:
         model = train_sales_model(train, max_iter, max_depth, seed)
         model.write().overwrite().save(path)
+        spark.range(1).write.parquet(f"{path}/stored")
         return model
+    return PipelineModel.load(path)
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """Features, global numbering, the seeded split and the boosted-tree model."""
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import Row
@@ -85,3 +86,25 @@ def test_model_beats_the_mean_and_ranks_consistently(spark, sf0001):
     assert scores == all_scores[:10]
     again = trees.train_sales_model(train, max_iter=20)
     assert [r.predicted_sales for r in trees.predict_top_products(again, features, "ALL", 10).collect()] == scores
+
+
+def test_ranking_job_writes_its_tables_and_reuses_the_model(spark, sf001, scratch_dir, monkeypatch):
+    few_trees = partial(trees.train_or_reuse, max_iter=2)
+    monkeypatch.setattr(modeling.trees, "train_or_reuse", few_trees)
+    top = modeling.train_and_rank_products(spark, sf001, scratch_dir, location="Brightwater", n=3).collect()
+    assert 0 < len(top) <= 3 and {r.location for r in top} == {"Brightwater"}
+    assert [r.predicted_sales for r in top] == sorted((r.predicted_sales for r in top), reverse=True)
+    table = {name: spark.read.parquet(f"{scratch_dir}/{name}.parquet") for name in ("sales_features", "train_data", "test_data", "model_metrics", "top_products")}
+    assert table["train_data"].count() + table["test_data"].count() == table["sales_features"].count()
+    assert [tuple(r) for r in table["top_products"].collect()] == [tuple(r) for r in top]
+
+    metrics = table["model_metrics"].first()
+    scored = trees.score(few_trees(table["train_data"], scratch_dir), trees.labelled(table["test_data"])).collect()
+    errors = [r[trees.LABEL_COLUMN] - r.predicted_sales for r in scored]
+    assert metrics.mae == pytest.approx(sum(map(abs, errors)) / len(errors))
+
+    def refuse(*args):
+        raise AssertionError("the stored model should have been loaded")
+
+    monkeypatch.setattr(trees, "train_sales_model", refuse)
+    assert few_trees(table["train_data"], scratch_dir).stages

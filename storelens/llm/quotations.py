@@ -48,7 +48,8 @@ def passages(messages: DataFrame) -> DataFrame:
 def parents(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) of every message that quotes an earlier one."""
     found = stored(passages(messages), "passages")
-    written = found.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("parent_id"))
+    # Stored, so that adaptive execution can split the join where thousands of messages quote one passage.
+    written = stored(found.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("parent_id")), "written")
     quoted = found.where("level = 1").select("message_id", "hash")
     return (
         quoted.join(written, "hash")

@@ -268,10 +268,13 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     more = similar_pairs(docs, classes, rest, counts, percent)
     groups = connected_components(links.unionByName(more))
 
-    member = facts.join(groups, F.col("class") == F.col("node"), "left").select(
-        "doc_id", "n", F.coalesce("component", "class").alias("group")
+    # Classes find their component's smallest id, then documents look up their class. Both look-up tables are stored
+    # first: adaptive execution splits a frequent key only where the join reads a plain exchange on either side.
+    member = classes.join(groups, F.col("class") == F.col("node"), "left").select(
+        "class", "doc_id", F.coalesce("component", "class").alias("group")
     )
-    smallest = member.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return member.join(smallest, "group", "left").select(
+    smallest = stored(member.groupBy("group").agg(F.min("doc_id").alias("component_id")), "smallest")
+    of_class = stored(member.join(smallest, "group").select("class", "component_id"), "components")
+    return facts.join(of_class, "class", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Inputs of this many splits or more stay as they are, whatever the cluster's size.
+ENOUGH_SPLITS = 8
+
+
 def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin when the source arrives in fewer partitions than cores.
+    """Spread rows round-robin over all cores when the source arrives in very few partitions.
 
     An unsplittable source (one Parquet row group, one gzip file) reads as a
     single partition, so everything before the first shuffle would run in
@@ -25,4 +29,4 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         # Sessions without the RDD API (Spark Connect) keep the layout as it is.
         return df
-    return df if current >= target else df.repartition(target)
+    return df if current >= min(target, ENOUGH_SPLITS) else df.repartition(target)

@@ -22,6 +22,8 @@ from storelens.functions import variants
 from storelens.sources import review_documents as docs
 
 MISSING_ID = "NULL"
+# Join keys over which the rows without an id are spread.
+_MISSING_ID_KEYS = 64
 IMAGE_FOLDER = "/uploads/"
 TEXT_FIELDS = [c for c in REVIEW_COLUMNS if c not in ("_id", "createdAt", "updatedAt", *NUMERIC_FORM_FIELDS)]
 TIME_FIELDS = ["createdAt", "updatedAt"]
@@ -162,13 +164,22 @@ def review_document_field_profile(documents: DataFrame) -> DataFrame:
 
 
 def existing_ids(target: DataFrame) -> DataFrame:
-    """Distinct ids of the review table (the shuffle also lines them up for the join)."""
+    """Distinct ids of the review table."""
     return target.select("_id").distinct()
 
 
 def new_reviews(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Source rows whose id the table does not hold yet; repeats within the source stay."""
-    return source.join(existing_ids(target), "_id", "left_anti")
+    """Source rows whose id the table does not hold yet; repeats within the source stay.
+
+    All documents without an id share one, so these rows are spread over
+    several join keys instead of meeting in one task.
+    """
+    missing = F.col("_id") == MISSING_ID
+    every_key = F.sequence(F.lit(0), F.lit(_MISSING_ID_KEYS - 1))
+    held = existing_ids(target).withColumn("_key", F.explode(F.when(missing, every_key).otherwise(F.array(F.lit(0)))))
+    row_key = F.pmod(F.xxhash64(*source.columns), F.lit(_MISSING_ID_KEYS)).cast("int")
+    keyed = source.withColumn("_key", F.when(missing, row_key).otherwise(F.lit(0)))
+    return keyed.join(held, ["_id", "_key"], "left_anti").drop("_key")
 
 
 def list_reviews(reviews: DataFrame) -> DataFrame:

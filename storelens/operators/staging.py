@@ -67,19 +67,14 @@ def pending_lines(checked: DataFrame, history: DataFrame) -> DataFrame:
     return checked.join(loaded_files(history), "file_name", "left_anti")
 
 
-def with_file_verdict(pending: DataFrame) -> DataFrame:
-    """Pending lines with their file's bad-line count (``_file_bad``).
+def file_verdicts(pending: DataFrame) -> DataFrame:
+    """Bad lines (``_file_bad``) of every file among the pending lines.
 
-    The count is one aggregation per file (partial counts per task), joined
-    back by file name; store the pending lines first so they are parsed once.
+    Store the result before joining it back by ``file_name``: a stored table
+    of known size is broadcast while it is small, and beyond that adaptive
+    execution can split the lines of one very large file over several tasks.
     """
-    per_file = pending.groupBy("file_name").agg(F.count_if(F.col("reason").isNotNull()).alias("_file_bad"))
-    return pending.join(per_file, "file_name")
-
-
-def pending_checked_lines(checked: DataFrame, history: DataFrame) -> DataFrame:
-    """Checked lines of files not yet LOADED, each with its file's bad-line count."""
-    return with_file_verdict(pending_lines(checked, history))
+    return pending.groupBy("file_name").agg(F.count_if(F.col("reason").isNotNull()).alias("_file_bad"))
 
 
 def loadable_rows(pending: DataFrame) -> DataFrame:

@@ -126,8 +126,9 @@ def ingest_lines(lines: DataFrame, history: DataFrame, table_dir: str, loaded_at
     recorded come from the same stored lines.
     Returns the loaded rows (13 sales columns, file name and line number).
     """
-    checked = staging.pending_lines(staging.checked_lines(lines), history)
-    pending = staging.with_file_verdict(materialize(checked, fresh_dir(lines.sparkSession, "load"), "pending_lines"))
+    work_dir = fresh_dir(lines.sparkSession, "load")
+    checked = materialize(staging.pending_lines(staging.checked_lines(lines), history), work_dir, "pending_lines")
+    pending = checked.join(materialize(staging.file_verdicts(checked), work_dir, "file_verdicts"), "file_name")
     rows = staging.loadable_rows(pending)
     write_loaded_rows(rows, table_dir)
     record_attempts(staging.load_attempts(pending, loaded_at), table_dir, load_batch)

@@ -29,3 +29,8 @@ def test_spread_only_single_partition_inputs(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(100))
     many = spark.range(0, 100, numPartitions=16)
     assert spread_rows(many) is many
+
+
+def test_large_inputs_are_not_spread_on_a_large_cluster(spark):
+    many = spark.range(0, 100, numPartitions=16)
+    assert spread_rows(many, min_partitions=10_000) is many

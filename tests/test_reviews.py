@@ -125,6 +125,12 @@ def test_sync_inserts_repeats_then_nothing(spark, scratch_dir):
     assert ops.new_reviews(source, target.unionByName(new)).count() == 0
 
 
+def test_rows_without_an_id_are_new_until_the_table_holds_one(spark):
+    source = _reviews(spark, [{"_id": ops.MISSING_ID, "age": i} for i in range(200)] + [{"_id": "a"}])
+    assert ops.new_reviews(source, _reviews(spark, [{"_id": "a"}])).count() == 200
+    assert [r._id for r in ops.new_reviews(source, _reviews(spark, [{"_id": ops.MISSING_ID}])).collect()] == ["a"]
+
+
 def test_sync_job_appends_and_rerun_inserts_nothing(spark, sf0001, scratch_dir):
     table_dir = scratch_dir + "/tables"
     spark.read.parquet(sf0001 + "/survey_reviews.parquet").write.parquet(table_dir + "/survey_reviews.parquet")

@@ -12,9 +12,9 @@ from storelens.session import fresh_dir
 from storelens.sources.tables import materialize
 
 
-def bound_text_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send whole texts to Python workers in batches of ``rows``; the default of 10,000 suits short rows."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+def bound_text_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Send whole texts to Python workers in batches that end with the text that fills ``size`` bytes."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Licence scans and quotation linking. All files and messages are made up for the tests."""
 
+from pathlib import Path
+
+from storelens.llm import licenses
 from storelens.llm.licenses import scan_licences
 from storelens.llm.quotations import conversations_from_quotes
 
@@ -35,6 +38,33 @@ def test_licences_from_headers_files_and_directories(spark):
     assert scan_licences(docs.limit(0)).count() == 0
 
 
+def test_versions_whole_texts_and_unknown_licences(spark):
+    texts = Path(licenses.__file__).parent / "licence_texts"
+    gpl = "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version."
+    bsd = "".join(f"// {s}\n" for s in (texts / "BSD-2-Clause.txt").read_text().split("\n")) + "int main() {}"
+    own = {
+        "gpl2": ("licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        "header": (f"# This program is free software; you can redistribute it and/or modify\n{gpl}\nimport os", "GPL-2.0"),
+        "sa": ("CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        "sa-long": ("# Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        "isc": ("Licensed under the ISC License", "ISC"),
+        "lgpl": ("// SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        "agpl": ("Licensed under the GNU Affero General Public License v3.0", "AGPL-3.0"),
+        "bsd2": (bsd, "BSD-2-Clause"),
+        "unknown": ("# Licensed under the Example Company Terms of 1999\ncode", None),
+        "later": ("Licensed under the Mozilla Public License, version 7.0", None),
+        "hint": ("# Copyright 2020 Example\n# See the LICENSE file for details", "MIT"),
+        "plain": ("file permission bits", "MIT"),
+    }
+    files = [("r/LICENSE", (texts / "MIT.txt").read_text())] + [(f"r/{name}", text) for name, (text, _) in own.items()]
+    files += [(f"{p.stem}/COPYING", p.read_text()) for p in texts.glob("*.txt")]
+    files += [("r/own/LICENSE", "Licensed under the Example Company Terms of 1999"), ("r/own/x", "code")]
+    wanted = {f"r/{name}": licence for name, (_, licence) in own.items()} | {f"{p.stem}/COPYING": p.stem for p in texts.glob("*.txt")}
+    wanted |= {"r/LICENSE": "MIT", "r/own/LICENSE": None, "r/own/x": None}
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {k: (v, wanted[k]) for k, v in got.items() if v != wanted[k]} == {} and len(got) == len(wanted)
+
+
 def test_conversations_follow_quotes(spark):
     messages = [
         (1, "Shall we meet?\nTuesday works."),

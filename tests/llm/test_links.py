@@ -82,7 +82,29 @@ def test_conversations_follow_quotes(spark):
     got = {r.message_id: (r.conversation_id, r.depth, r.parent_id, r.text) for r in conversations_from_quotes(docs).collect()}
     assert {i: v[:3] for i, v in got.items()} == {
         1: (1, 0, None), 2: (1, 1, 1), 3: (1, 2, 2), 4: (1, 2, 2), 5: (5, 0, None), 6: (6, 0, None),
-        7: (7, 0, None), 8: (5, 1, 5), 9: (9, 0, None), 10: (1, 2, 2),
+        7: (7, 0, None), 8: (5, 1, 5), 9: (9, 0, None), 10: (9, 1, 9),
     }
     assert [got[i][3] for i in (2, 3, 6, 7, 8)] == ["Yes.", "Fine, see you.", None, "", "Both."]
     assert conversations_from_quotes(docs.limit(0)).count() == 0
+
+
+def test_equal_messages_stay_in_their_conversations(spark):
+    # Made up: two conversations that say the same from the second message on, and a copy of the first one.
+    messages = [
+        (1, "Is the shop open?"),
+        (2, "Is it raining?"),
+        (3, "> Is the shop open?\nYes."),
+        (4, "> Is it raining?\nYes."),
+        (5, "> > Is the shop open?\n> Yes.\nThanks."),
+        (6, "> > Is it raining?\n> Yes.\nThanks."),
+        (7, "> > Yes.\n> Thanks.\nBye."),
+        (8, "> > > Is the shop open?\n> > Yes.\n> Thanks.\nBye."),
+        (11, "Is the shop open?"),
+        (12, "> Is the shop open?\nYes."),
+        (13, "> > Is the shop open?\n> Yes.\nThanks."),
+        (14, "> Yes.\nGood."),
+        (15, "> > Is it raining?\n> Yes.\nAgain?"),
+    ]
+    docs = spark.createDataFrame(messages, "message_id long, text string").repartition(3)
+    got = {r.message_id: r.parent_id for r in conversations_from_quotes(docs).collect()}
+    assert got == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: 6, 8: 5, 11: None, 12: 11, 13: 12, 14: 12, 15: 4}

@@ -48,19 +48,20 @@ class LanguageModel:
 def training_sample(docs: DataFrame, text: str = "text", lang: str = "lang", per_label: int = 1000) -> DataFrame:
     """Up to ``per_label`` (at most 1000) labelled texts per language, chosen by text hash.
 
-    Counts per language first thin the texts out by hash to about twice that
-    number, so a dominant language never gathers in one place. Long texts give
-    a slice from a hashed position.
+    Counts of distinct texts per language first thin these out by hash to about
+    twice that number, so a dominant language never gathers in one place and
+    copies displace no other text. Long texts give a slice from a hashed position.
     """
     most = min(per_label, 1000)
-    labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang is not null")
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).withColumnRenamed("lang", "l")
+    labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).withColumnRenamed("lang", "l")
     length = F.char_length("text")
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(length - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     pick = F.pmod(F.xxhash64("text"), F.col("n"))
     thinned = (
         labelled.join(F.broadcast(counts), F.col("lang") == F.col("l"))
-        .where((pick < 2 * most) & F.col("text").rlike(r"\p{L}"))
+        .where(pick < 2 * most)
         .select("lang", pick.alias("pick"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
         .distinct()
     )

@@ -86,6 +86,15 @@ def test_languages_of_held_out_texts(spark):
     assert docs.select(language_id.detect_language(F.col("text"), None)["lang"]).distinct().count() == 1
 
 
+def test_copies_displace_no_training_texts(spark):
+    copies = spark.range(20_000).select(F.lit("one text").alias("text"))
+    wordless = spark.range(20_000).select(F.col("id").cast("string").alias("text"))
+    others = spark.range(300).select(F.concat(F.lit("other "), "id").alias("text"))
+    docs = copies.unionByName(wordless).unionByName(others).withColumn("lang", F.lit("en"))
+    assert language_id.training_sample(docs, per_label=100).count() == 100
+    assert language_id.training_sample(docs).count() == 301
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rand = np.random.default_rng(4)
     vectors = [(i, rand.normal(0, 0.2, 8).tolist()) for i in range(300)]

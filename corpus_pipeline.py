@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns documents for the next
 one; ``run`` stores the result of every stage in the shared folder, so a lost
-executor costs no more than its stage.
+executor costs no more than its stage. Rows that share an id or have none are
+documents of their own: stages that compare rows number them first.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm import decontamination, language_id, mixing, sharding, similarity_join
 from storelens.llm.jobs import source_targets, word_counts
-from storelens.llm.storage import stored
+from storelens.llm.storage import numbered, stored
 from storelens.session import fresh_dir
 from storelens.sources.tables import read_table
 
@@ -30,10 +31,15 @@ def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones."""
-    groups = similarity_join.similarity_groups(docs)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id"), "copies")
-    return docs.join(similarity_join.broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of every group of similar ones; those without an id come last."""
+    rows = numbered(docs, "_row")
+    groups = similarity_join.similarity_groups(rows, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row")
+    members = stored(rows.select("_row", "doc_id").join(groups, "_row").select("_row", "group", order.alias("place")), "members")
+    # Stored, so that adaptive execution can split the join where a group is large.
+    first = stored(members.groupBy("group").agg(F.min("place").alias("first")), "first")
+    copies = stored(members.join(first, "group").where("place != first").select("_row"), "copies")
+    return rows.join(similarity_join.broadcast_if_small(copies), "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +52,10 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: s
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source to its target weight: documents come as often, and as far, as the mix takes them."""
-    sizes = word_counts(docs).dropDuplicates(["doc_id"])
+    rows = numbered(docs, "_row")
+    sizes = word_counts(rows.withColumn("doc_id", F.col("_row")))
     mix = mixing.mix_sources(sizes, source_targets(spark, sizes))
-    taken = mixing.taken_texts(docs, mix)
+    taken = mixing.taken_texts(rows, mix, "_row")
     return taken.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

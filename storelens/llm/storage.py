@@ -7,6 +7,7 @@ computes the table once, where ``checkpoint`` runs its last stage twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.session import fresh_dir
 from storelens.sources.tables import materialize
@@ -19,3 +20,8 @@ def bound_text_batches(spark: SparkSession, size: str = "4m") -> None:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, fresh_dir(df.sparkSession, "llm"), name)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a unique number per row, stored so that every later read sees the same numbers."""
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered")

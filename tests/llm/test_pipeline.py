@@ -34,6 +34,20 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark):
     assert left[3] <= clean and left[4] == left[3]
 
 
+def test_rows_with_shared_or_missing_ids_are_documents_of_their_own(spark):
+    rand = random.Random(9)
+    text = lambda n: " ".join(f"w{rand.randrange(9999)}" for _ in range(n))
+    copy = text(50)
+    clean = [(1, text(40)), (1, text(300)), (None, text(30)), (None, text(500)), (2, copy)]
+    rows = [(*r, "en", "a", 0) for r in [*clean, (1, copy), (None, copy), (2, copy)]]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame(rows, columns).repartition(3)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in left.collect()} == {*clean[:4], (1, copy)} and left.count() == 5
+    mixed = corpus_pipeline.mixed_sources(spark, left, "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(r.text for r in left.collect())
+
+
 def test_empty_documents(spark):
     folder = fresh_dir(spark, "pipeline-case")
     columns = "doc_id long, text string, lang string, source string, n_chars long"

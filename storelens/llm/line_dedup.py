@@ -17,8 +17,9 @@ Only DataFrame expressions are used. Common lines are counted before they are
 exchanged, and no step gathers the copies of a line or block.
 
 Defined results: lines without words are no part of the sequences and stay;
-null texts stay null; ids must be non-null and unique, as texts that share an
-id count as one; other columns stay as they are.
+null texts stay null; texts come in the order of their ids, those without an id
+last; rows that share an id or have none are texts of their own; other columns
+stay as they are.
 """
 
 from __future__ import annotations
@@ -28,17 +29,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import stored
+from storelens.llm.storage import numbered, stored
 from storelens.operators.ordering import global_positions
 from storelens.session import shared_dir
 
 MIN_WORDS = 50
 
 
-def text_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc_id, line, at, words, hash): ``line`` counts all lines from 0, ``at`` those with words."""
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(_texts_with_words(text)).alias("at", "part"))
-    return lines.select("doc_id", "part.line", "at", "part.words", "part.hash")
+def text_lines(docs: DataFrame, row: str, doc_id: str, text: str) -> DataFrame:
+    """(row, doc_id, line, at, words, hash): ``line`` counts all lines from 0, ``at`` those with words."""
+    own = F.col(row).alias("row"), F.col(doc_id).alias("doc_id")
+    lines = docs.select(*own, F.posexplode(_texts_with_words(text)).alias("at", "part"))
+    return lines.select("row", "doc_id", "part.line", "at", "part.words", "part.hash")
 
 
 def _texts_with_words(text: str) -> Column:
@@ -54,70 +56,71 @@ def _texts_with_words(text: str) -> Column:
 
 
 def ranked_blocks(lines: DataFrame, levels: int) -> DataFrame:
-    """(level, doc_id, at, rank): rank of the 2**level lines from each position, where at least two positions share it."""
+    """(level, row, at, rank): rank of the 2**level lines from each position, where at least two positions share it."""
     shared_dir(lines.sparkSession)
-    blocks = lines.select("doc_id", "at", F.col("hash").alias("rank"), F.lit(0).cast("long").alias("next"))
+    blocks = lines.select("row", "at", F.col("hash").alias("rank"), F.lit(0).cast("long").alias("next"))
     found = []
     for level in range(levels):
         groups = blocks.groupBy("rank", "next").count().where("count > 1").drop("count")
         ranked = global_positions(groups, [F.col("rank"), F.col("next")], "new_rank")
-        blocks = stored(blocks.join(ranked, ["rank", "next"]).select("doc_id", "at", F.col("new_rank").alias("rank")), "blocks")
+        blocks = stored(blocks.join(ranked, ["rank", "next"]).select("row", "at", F.col("new_rank").alias("rank")), "blocks")
         found.append(blocks.withColumn("level", F.lit(level)))
-        after = blocks.select("doc_id", (F.col("at") - 2**level).alias("at"), F.col("rank").alias("next"))
-        blocks = blocks.join(after, ["doc_id", "at"])
+        after = blocks.select("row", (F.col("at") - 2**level).alias("at"), F.col("rank").alias("next"))
+        blocks = blocks.join(after, ["row", "at"])
     return reduce(DataFrame.unionByName, found)
 
 
 def shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, at, n): the fewest lines of ``min_words`` words from each line on, and up to each line."""
-    in_text = Window.partitionBy("doc_id")
+    """(row, doc_id, at, n): the fewest lines of ``min_words`` words from each line on, and up to each line."""
+    in_text = Window.partitionBy("row")
     upto = lines.withColumn("end", F.sum("words").over(in_text.orderBy("at"))).withColumn("start", F.col("end") - F.col("words"))
     ahead = in_text.orderBy("start").rangeBetween(0, min_words - 1)
     back = in_text.orderBy("end").rangeBetween(1 - min_words, 0)
     onward = F.struct(F.col("at").alias("at"), F.count("at").over(ahead).alias("n"), F.sum("words").over(ahead).alias("words"))
     backward = F.struct(F.min("at").over(back).alias("at"), F.count("at").over(back).alias("n"), F.sum("words").over(back).alias("words"))
-    runs = upto.select("doc_id", onward.alias("onward"), backward.alias("backward"))
-    runs = runs.select("doc_id", F.explode(F.array("onward", "backward")).alias("run"))
-    return runs.where(F.col("run.words") >= min_words).select("doc_id", "run.at", "run.n").distinct()
+    runs = upto.select("row", "doc_id", onward.alias("onward"), backward.alias("backward"))
+    runs = runs.select("row", "doc_id", F.explode(F.array("onward", "backward")).alias("run"))
+    return runs.where(F.col("run.words") >= min_words).select("row", "doc_id", "run.at", "run.n").distinct()
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, lines, words): the line numbers to delete from each text that has any, and their words."""
-    lines = stored(text_lines(docs, doc_id, text), "lines")
+def repeated_lines(docs: DataFrame, row: str, doc_id: str, text: str, min_words: int) -> DataFrame:
+    """(row, lines, words): the line numbers to delete from each text that has any, and their words."""
+    lines = stored(text_lines(docs, row, doc_id, text), "lines")
     level = F.length(F.bin("n")) - 1
     runs = stored(shortest_runs(lines, min_words).withColumn("level", level), "runs")
     blocks = ranked_blocks(lines, (runs.agg(F.max("level")).first()[0] or 0) + 1)
-    tail = blocks.select("level", "doc_id", F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
-    place = F.struct("doc_id", "at")
+    tail = blocks.select("level", "row", F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
+    place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row", "at")
     named = (
-        runs.join(blocks, ["level", "doc_id", "at"])
+        runs.join(blocks, ["level", "row", "at"])
         .withColumn("tail_at", (F.col("at") + F.col("n") - F.pow(F.lit(2), "level")).cast("int"))
-        .join(tail, ["level", "doc_id", "tail_at"])
-        .select("doc_id", "at", "n", "rank", "tail")
+        .join(tail, ["level", "row", "tail_at"])
+        .select("row", "doc_id", "at", "n", "rank", "tail")
     )
     named = stored(named, "named")
     first = named.groupBy("n", "rank", "tail").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
     copies = named.join(first.where("times > 1"), ["n", "rank", "tail"]).where(F.col("first") < place)
-    ends = copies.groupBy("doc_id", "at").agg(F.max(F.col("at") + F.col("n")).alias("end"))
-    reach = F.max("end").over(Window.partitionBy("doc_id").orderBy("at"))
+    ends = copies.groupBy("row", "at").agg(F.max(F.col("at") + F.col("n")).alias("end"))
+    reach = F.max("end").over(Window.partitionBy("row").orderBy("at"))
     return (
-        lines.join(ends, ["doc_id", "at"], "left")
+        lines.join(ends, ["row", "at"], "left")
         .withColumn("reach", reach)
         .where(F.col("reach") > F.col("at"))
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))
     )
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of line runs, plus ``n_deleted_lines`` and ``n_deleted_words``."""
-    found = repeated_lines(docs, doc_id, text, min_words).select(
-        F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"), F.col("words").alias("_words")
+    docs = numbered(docs, "_row")
+    found = repeated_lines(docs, "_row", doc_id, text, min_words).select(
+        F.col("row").alias("_row"), F.col("lines").alias("_lines"), F.col("words").alias("_words")
     )
-    numbered = F.transform(F.split(F.col(text), "\n"), lambda s, i: F.when(~F.array_contains("_lines", i), s))
-    kept = F.array_join(F.filter(numbered, lambda s: s.isNotNull()), "\n")
+    lines = F.transform(F.split(F.col(text), "\n"), lambda s, i: F.when(~F.array_contains("_lines", i), s))
+    kept = F.array_join(F.filter(lines, lambda s: s.isNotNull()), "\n")
     return (
-        docs.join(found, F.col(doc_id) == F.col("_id"), "left")
+        docs.join(found, "_row", "left")
         .withColumns(
             {
                 text: F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept),
@@ -125,5 +128,5 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                 "n_deleted_words": F.coalesce("_words", F.lit(0)).cast("long"),
             }
         )
-        .drop("_id", "_lines", "_words")
+        .drop("_row", "_lines", "_words")
     )

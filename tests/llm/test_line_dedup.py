@@ -41,5 +41,14 @@ def test_later_copies_of_runs_go(spark):
     assert {r.doc_id: r.text for r in got.collect()} == kept_texts(rows, deleted)
 
 
+def test_rows_with_shared_or_missing_ids_are_texts_of_their_own(spark):
+    run = "\n".join(f"run {i} " + "word " * 20 for i in range(4))
+    clean = "\n".join(f"clean line {i}" for i in range(9))
+    rows = [(1, f"first\n{run}"), (2, f"{run}\nsecond"), (2, clean), (None, f"{run}\nthird"), (None, clean[:40]), (None, run)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    left = [(1, f"first\n{run}"), (2, "second"), (2, clean), (None, "third"), (None, clean[:40]), (None, "")]
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted(left, key=str)
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

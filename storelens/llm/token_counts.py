@@ -10,8 +10,11 @@ Look-ups come in two ways. Pre-tokens that make up at least one in
 ``COMMON_SHARE`` of all occurrences number at most ``COMMON_SHARE``, whatever
 the corpus, so this table is broadcast. The rare rest joins through a shuffle.
 
-Defined results: null and empty texts have 0 tokens; the id column must be
-unique and non-null; other columns are ignored.
+Counts are summed per id and hash of the text, and equal rows share their sum,
+so every row gets its own count whether or not its id is unique.
+
+Defined results: null and empty texts have 0 tokens; rows that share an id or
+have none each get a result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from storelens.llm.storage import stored
 
 COMMON_SHARE = 2_000_000
+_COPIES_PER_STEP = 10_000
 SPACE = "▁"  # the model's visible space
 
 #: A word with the spaces before it, spaces at the end of a line, or line breaks.
@@ -65,8 +69,8 @@ def count_pieces(distinct: DataFrame, model_path: str) -> DataFrame:
 
 def token_counts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every document."""
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    pieces = rows.select("doc_id", F.explode(pre_tokens(F.col("text"))).alias("piece"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    pieces = rows.select("doc_id", "version", F.explode(pre_tokens(F.col("text"))).alias("piece"))
 
     distinct = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("uses"))
     counted = stored(count_pieces(distinct, model_path), "pieces")
@@ -76,17 +80,20 @@ def token_counts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text:
     rare = counted.where(~is_common).select("piece", "tokens")
 
     # The rows of one document lie together, so its sum forms before any exchange.
-    from_common = pieces.join(common, "piece").groupBy("doc_id").agg(F.sum("tokens").alias("tokens"))
+    from_common = pieces.join(common, "piece").groupBy("doc_id", "version").agg(F.sum("tokens").alias("tokens"))
     from_rare = (
         pieces.join(common, "piece", "left_anti")
         .join(rare, "piece")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "version")
         .agg(F.sum("tokens").alias("tokens"))
     )
-    sizes = rows.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    parts = (
-        from_common.withColumn("n_bytes", F.lit(0).cast("long"))
-        .unionByName(from_rare.withColumn("n_bytes", F.lit(0).cast("long")))
-        .unionByName(sizes.withColumn("tokens", F.lit(0).cast("long")))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    sizes = rows.select("doc_id", "version", n_bytes.alias("n_bytes"), F.lit(1).cast("long").alias("copies"), F.lit(0).cast("long").alias("tokens"))
+    parts = sizes.unionByName(from_common, allowMissingColumns=True).unionByName(from_rare, allowMissingColumns=True)
+    counts = parts.groupBy("doc_id", "version").agg(
+        F.max("n_bytes").alias("n_bytes"), F.sum("copies").alias("copies"), F.sum("tokens").alias("tokens")
     )
-    return parts.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens"))
+    # Two steps, so that no array grows with the number of equal rows.
+    steps = counts.withColumn("step", F.explode(F.expr(f"sequence(0, (copies - 1) div {_COPIES_PER_STEP})")))
+    copy = F.explode(F.expr(f"sequence(1, least({_COPIES_PER_STEP}, copies - step * {_COPIES_PER_STEP}))"))
+    return steps.select("doc_id", "n_bytes", F.expr("tokens div copies").alias("n_tokens"), copy.alias("copy")).drop("copy")

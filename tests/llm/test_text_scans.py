@@ -67,6 +67,16 @@ def test_token_counts_equal_whole_text_tokenising(spark):
     assert token_counts(docs.limit(0), path).count() == 0
 
 
+def test_token_counts_of_rows_with_shared_or_missing_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    rows = [(1, "one text"), (1, "another, longer text"), (1, "one text"), (None, "without an id"), (None, None), (None, "")]
+    rows += [(None, "many times")] * 10_001
+    got = token_counts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path).collect()
+    count = {t: (len((t or "").encode()), len(model.encode(t or ""))) for _, t in rows}
+    assert sorted((tuple(r) for r in got), key=str) == sorted(((d, *count[t]) for d, t in rows), key=str)
+
+
 def test_languages_of_held_out_texts(spark):
     rand = random.Random(1)
     words = {"en": "the of and to in is that with for was".split(), "de": "der die und das nicht ist mit für über auch".split()}

@@ -9,19 +9,19 @@ character offsets in the original text.
 
 The automaton is built from at most ``max_item_chars`` characters of items, a
 few hundred MB of worker memory at most. A larger benchmark is scanned in
-several parts, one automaton each, whose findings are merged per document id.
+several parts, one automaton each, whose findings are merged per row.
 
 Defined results: a null or empty text has no words and no findings; null or
 wordless items match nothing; repeated item ids count once; an empty benchmark
-finds nothing. Rows of ``docs`` keep their number and order of columns is
-(id, n_words, spans, items); with several parts, ids must be unique.
+finds nothing. Every row of ``docs`` gives one row, whether or not its id is
+unique; the order of columns is (id, n_words, spans, items).
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import repeat
 
 import ahocorasick
@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.storage import numbered
+
 WINDOW = 10
 MAX_ITEM_CHARS = 10_000_000
 
@@ -120,21 +122,19 @@ def contaminated_passages(
 ) -> DataFrame:
     """Per document: its id, word count, hit spans and the items found."""
     parts = benchmark_parts(benchmark, item_id, item_text, max_item_chars)
-    scans = [
-        docs.select(F.col(doc_id).alias("doc_id"), find_items(F.col(text), items, window).alias("found")).select("doc_id", "found.*")
-        for items in parts
-    ]
-    if len(scans) == 1:
-        return scans[0]
-    union = scans[0]
-    for scan in scans[1:]:
-        union = union.unionByName(scan)
-    merged = union.groupBy("doc_id").agg(
+    if len(parts) == 1:
+        found = find_items(F.col(text), parts[0], window)
+        return docs.select(F.col(doc_id).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
+    # Each part is scanned in tasks of its own, so no worker ever holds more than one automaton.
+    rows = numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "row")
+    scans = [rows.select("row", "doc_id", find_items(F.col("text"), items, window).alias("found")) for items in parts]
+    union = reduce(DataFrame.unionByName, scans).select("row", "doc_id", "found.*")
+    merged = union.groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    return merged.withColumn("spans", _merge_spans(F.col("spans")))
+    return merged.drop("row").withColumn("spans", _merge_spans(F.col("spans")))
 
 
 def _merge_spans(spans: Column) -> Column:

@@ -49,6 +49,15 @@ def test_benchmark_passages_equal_a_plain_search(spark, max_item_chars):
             assert len(words) == s.end_word - s.first_word
 
 
+def test_large_benchmarks_keep_rows_with_shared_or_missing_ids(spark):
+    rows = [(1, "red green blue"), (1, "one two three"), (None, "red green blue"), (None, "none"), (None, None), (None, "none")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, t) for i, t in enumerate(["red green", "two three", "blue", "seven"])], "item_id long, text string")
+    one, many = (decontamination.contaminated_passages(docs, bench, max_item_chars=n).select("doc_id", "n_words", "items") for n in (1000, 5))
+    assert sorted(map(tuple, many.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
+    assert many.count() == len(rows)
+
+
 def test_no_benchmark(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, language_id, line_dedup, mixing, sharding, similarity_join, token_counts, vector_search
+from storelens.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    resampling,
+    sharding,
+    similarity_join,
+    token_counts,
+    toxicity,
+    vector_search,
+    whitening,
+)
 from storelens.llm.storage import stored
 from storelens.sources.tables import read_table
 
@@ -109,12 +121,36 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def _held_out(doc_id: str) -> Column:
+    """One document in four, by a checksum of its id, teaches no classifier."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of the labelled ones; the rest is held out."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    held_out = _held_out("doc_id")
     model = language_id.fit_language_model(docs.where(~held_out))
     found = language_id.detect_language(F.col("text"), model)
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
     )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """A toxicity score for every document, learnt from three quarters of the labelled ones; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~_held_out("doc_id"))
+    model = toxicity.fit_toxicity_model(docs, labels)
+    scored = docs.select("doc_id", _held_out("doc_id").alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the quarter of them drawn by it."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its 32 leading components, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))

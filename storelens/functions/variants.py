@@ -57,6 +57,14 @@ def as_whole_number(value: Column) -> Column:
     )
 
 
+def ignore_repeated_keys(df: DataFrame) -> None:
+    """Let JSON objects repeat a key, the last one counting; otherwise such a text does not parse at all.
+
+    Spark reads this from the session when a plan runs, so every parser of JSON text calls it.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add ``columns`` so that each expression runs once per row.
 

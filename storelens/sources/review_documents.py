@@ -14,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.variants import is_string, kind, with_computed_once
+from storelens.functions.variants import ignore_repeated_keys, is_string, kind, with_computed_once
 from storelens.sources.text_files import read_text_lines
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_documents(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
-    """Add ``v``, the document as a variant (NULL when the text is not JSON)."""
+    """Add ``v``, the document as a variant (NULL when the text is not JSON); of repeated keys the last one counts."""
+    ignore_repeated_keys(docs)
     return with_computed_once(docs, {"v": F.try_parse_json(F.col(doc_column))})
 
 

@@ -60,7 +60,7 @@ def parse_sales_lines(lines: DataFrame, line_column: str = "line") -> DataFrame:
     keys = F.json_object_keys(line)
     lowered = F.transform(keys, lambda k: F.lower(k))
     # Repeated keys are judged below, for the 13 columns only; inside ignored fields they do no harm.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    variants.ignore_repeated_keys(lines)
     parsed = variants.with_computed_once(
         lines,
         {

@@ -11,6 +11,7 @@ from storelens.operators import reviews as ops
 from storelens.plans import reviews
 from storelens.plans import reviews_sql as sql
 from storelens.schemas import FORM_FIELDS, REVIEW_SCHEMA
+from storelens.sources.sales_json import parse_sales_lines
 
 from .compare import assert_same_rows, duck_for, normalise
 
@@ -97,6 +98,20 @@ def test_stamping_rounds_and_names_images(spark):
     assert by_key["a"].createdAt == dt.datetime(2025, 2, 1)
 
 
+def test_repeated_keys_do_not_depend_on_the_session(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    docs = spark.createDataFrame([('{"_id":"a1","job":"Baker","extra":{"k":1,"k":2}}',)], "doc string")
+    row = ops.flatten_reviews(docs, "2025-02-01 00:00:00").first()
+    assert (row._id, row.job) == ("a1", "Baker")
+
+
+def test_repeated_keys_in_sales_lines_do_not_depend_on_the_session(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    lines = spark.createDataFrame([('{"user_id":"u","quantity":2,"_meta":{"k":1,"k":2}}',)], "line string")
+    row = parse_sales_lines(lines).first()
+    assert (row.reason, row.user_id, row.quantity) == (None, "u", 2)
+
+
 def test_flatten_defaults(spark):
     # Made-up export lines covering absent, null and mistyped fields.
     docs = [

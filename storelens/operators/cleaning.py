@@ -63,13 +63,14 @@ def add_calendar_columns(df: DataFrame, as_of: str | dt.date | None = None) -> D
     )
 
 
-def clean_sales(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+def clean_sales(raw: DataFrame, as_of: str | dt.date | None = None, keep: list[str] | None = None) -> DataFrame:
     """The cleaned sales rows: the 13 raw columns repaired, then 5 calendar columns.
 
     Rows without a product id are dropped; repeated rows are kept.
-    ``as_of`` is the reporting date (today when None).
+    ``as_of`` is the reporting date (today when None). ``keep`` names further
+    columns of ``raw`` that follow unchanged.
     """
-    df = raw.select(*SALES_COLUMNS)
+    df = raw.select(*SALES_COLUMNS, *(keep or []))
     df = (
         df.transform(drop_missing_product)
         .transform(normalize_gender)
@@ -79,7 +80,7 @@ def clean_sales(raw: DataFrame, as_of: str | dt.date | None = None) -> DataFrame
         .transform(normalize_payment)
         .transform(add_calendar_columns, as_of)
     )
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *(keep or []))
 
 
 def product_categories(clean: DataFrame, literal: bool = False) -> DataFrame:

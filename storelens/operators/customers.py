@@ -1,10 +1,22 @@
-"""One record per customer from cleaned sales, whatever the spelling of the id."""
+"""Customers seen through cleaned sales: one record each, waits between purchases, and groups of alike ones."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.values import as_of_date
+
+CLUSTERS = range(2, 9)
+# Side of the cells that summarise customers for clustering, in standard deviations.
+CELL = 0.1
+_STARTS = (1, 2, 3)
+
 
 def customer_master(clean: DataFrame) -> DataFrame:
     """Per customer: id spellings, settled gender and location, orders, spend and activity dates.
@@ -44,3 +56,85 @@ def customer_master(clean: DataFrame) -> DataFrame:
             F.max("last").alias("last_purchase_date"),
         )
     )
+
+
+def time_to_next_purchase(clean: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Survival curve of the days until customers buy again, after their first purchase date and after later ones.
+
+    Every purchase date starts a wait. It ends with the next one, or is still
+    open on the reporting date; open waits count as long as they have lasted.
+    Each customer's dates are at most the calendar's days, however busy the account.
+    """
+    bought = clean.where(F.col("user_id").isNotNull() & (F.col("purchase_date") < as_of_date(as_of)))
+    in_order = Window.partitionBy("user_id").orderBy("purchase_date")
+    following = F.lead("purchase_date").over(in_order)
+    waits = bought.select("user_id", "purchase_date").distinct().select(
+        F.when(F.row_number().over(in_order) == 1, "first").otherwise("repeat").alias("customer_stage"),
+        F.datediff(F.coalesce(following, as_of_date(as_of)), "purchase_date").alias("days"),
+        following.isNotNull().cast("bigint").alias("ended"),
+    )
+    # From here on there is one row per stage and number of days.
+    per_day = waits.groupBy("customer_stage", "days").agg(F.count(F.lit(1)).alias("waits"), F.sum("ended").alias("returned"))
+    stage = Window.partitionBy("customer_stage")
+    lasted = per_day.withColumn("waiting", F.sum("waits").over(stage.orderBy(F.desc("days")))).where("returned > 0")
+    stays = 1 - F.col("returned") / F.col("waiting")
+    earlier = stage.orderBy("days")
+    product = F.when(F.min(stays).over(earlier) <= 0, 0.0).otherwise(F.exp(F.sum(F.log(stays)).over(earlier)))
+    return lasted.select("customer_stage", "days", "waiting", "returned", product.alias("share_not_returned"))
+
+
+def customer_habits(clean: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
+    """Per customer: orders, spend, and days since the last purchase (never negative)."""
+    dated = clean.where(F.col("user_id").isNotNull() & F.col("purchase_date").isNotNull())
+    since = F.greatest(F.datediff(as_of_date(as_of), F.max("purchase_date")), F.lit(0))
+    return dated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.coalesce(F.sum("total_price"), F.lit(0)).alias("total_spent"),
+        since.alias("days_since_last"),
+    )
+
+
+def habit_scores(habits: DataFrame) -> DataFrame:
+    """``habits`` with the three figures on a log scale, each with mean 0 and standard deviation 1 (0 if all are equal)."""
+    logs = {f"_{c}": F.log1p(F.col(c).cast("double")) for c in ("total_orders", "total_spent", "days_since_last")}
+    logged = habits.withColumns(logs)
+    facts = logged.agg(*[f(c).alias(f"{f.__name__}{c}") for c in logs for f in (F.avg, F.stddev_pop)]).first()
+    scaled = {c: (F.col(c) - (facts[f"avg{c}"] or 0.0)) / (facts[f"stddev_pop{c}"] or 1.0) for c in logs}
+    return VectorAssembler(inputCols=list(scaled), outputCol="scores").transform(logged.withColumns(scaled))
+
+
+def cluster_customers(scored: DataFrame) -> DataFrame:
+    """``user_id`` and the three figures of every customer, with ``cluster``, counted from 1 by falling mean spend.
+
+    ``scored`` is a stored table of ``habit_scores``. Customers of nearly equal
+    scores meet in one cell, and k-means runs on the cells, weighted by their
+    customers: its cost does not grow with the number of customers. The number
+    of clusters is the one with the best silhouette.
+    """
+    scores = ["_total_orders", "_total_spent", "_days_since_last"]
+    cell = [F.round(F.col(c) / CELL).alias(f"{c}_cell") for c in scores]
+    means = [F.avg(c).alias(c) for c in scores]
+    cells = scored.groupBy(*cell).agg(*means, F.count(F.lit(1)).cast("double").alias("customers"))
+    # One sorted partition makes reruns start from the same centres.
+    points = VectorAssembler(inputCols=scores, outputCol="scores").transform(cells).coalesce(1)
+    points = points.sortWithinPartitions(*scores).select("scores", "customers").persist()
+    found = points.count()
+    quality = ClusteringEvaluator(featuresCol="scores", weightCol="customers")
+
+    def fitted(k: int, seed: int, steps: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, featuresCol="scores", weightCol="customers", maxIter=steps).fit(points)
+
+    # A few steps tell the numbers of clusters apart; each step is a job of its own.
+    models = {k: fitted(k, 1, 8) for k in CLUSTERS if k <= found}
+    columns = ["user_id", "total_orders", "total_spent", "days_since_last"]
+    if not models:
+        points.unpersist()
+        return scored.select(*columns, F.lit(1).alias("cluster"))
+    best = max(models, key=lambda k: quality.evaluate(models[k].transform(points)))
+    # Several starts guard the chosen number of clusters against a poor local optimum.
+    model = min((fitted(best, seed, 25) for seed in _STARTS), key=lambda m: m.summary.trainingCost)
+    points.unpersist()
+    grouped = model.transform(scored)
+    spend = grouped.groupBy("prediction").agg(F.avg("total_spent").alias("spend"))
+    numbers = spend.select("prediction", F.row_number().over(Window.orderBy(F.desc("spend"), "prediction")).alias("cluster"))
+    return grouped.join(F.broadcast(numbers), "prediction").select(*columns, "cluster")

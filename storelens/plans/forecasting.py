@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storelens.operators import forecast
+from storelens.operators import forecast, prediction, shifts
+from storelens.plans.customers import PREDICTION_DAY
+from storelens.plans.reports import REPORT_DATE, clean_rows, daily_location_revenue
 from storelens.session import fresh_dir
 from storelens.sources.tables import materialize, scan_sales
 
@@ -69,3 +74,35 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_income_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a location's mean income departed sharply from its fitted model."""
     return forecast.unusual_days(_daily(spark, data_dir, ["location"]), ["location"])
+
+
+def revenue_level_shifts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Dates on which a location's daily revenue moved to a lastingly higher or lower level."""
+    return shifts.level_shifts(daily_location_revenue(spark, data_dir, as_of))
+
+
+def forecast_product_demand(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: dt.date = PREDICTION_DAY, as_of=REPORT_DATE
+) -> DataFrame:
+    """Units of each product that each location will sell in the four weeks from ``day``, and what it did sell.
+
+    Saves the model and a one-row table with its mean absolute error beside
+    that of a constant prediction, the mean of the four weeks before.
+    """
+    out_dir = out_dir or fresh_dir(spark, "demand")
+    keys = ["location", "product_id"]
+    dated = clean_rows(spark, data_dir, as_of).where(F.col("purchase_date").isNotNull())
+    daily = dated.groupBy(*keys, "purchase_date").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("amount"))
+    daily = materialize(daily, out_dir, "product_days")
+    days = prediction.reference_days(day, prediction.TRAINING_PERIODS + 1)
+    examples = materialize(prediction.windowed_features(daily, keys, days), out_dir, "demand_examples")
+    model = prediction.train_demand_model(examples.where(F.col("day") < day))
+    model.write().overwrite().save(f"{out_dir}/demand_model")
+    scored = prediction.predict_demand(model, examples.where(F.col("day") == day))
+    scored = materialize(scored.select(*keys, "upcoming", "predicted", "amount_28"), out_dir, "product_demand")
+    errors = scored.crossJoin(F.broadcast(scored.agg(F.avg("amount_28").alias("constant")))).agg(
+        F.avg(F.abs(F.col("upcoming") - F.col("predicted"))).alias("model_error"),
+        F.avg(F.abs(F.col("upcoming") - F.col("constant"))).alias("constant_error"),
+    )
+    materialize(errors, out_dir, "demand_model_errors")
+    return scored.select(*keys, F.col("upcoming").alias("actual_units"), F.col("predicted").alias("predicted_units"))

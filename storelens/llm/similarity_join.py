@@ -230,7 +230,10 @@ def similar_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, counts:
     left = parts.select(F.col("class").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("shingles").alias("in_a"))
     right = parts.select(F.col("class").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("shingles").alias("in_b"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"])
-    overlap = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("in_a", "in_b"))).alias("both"))
+    common = partial.select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("in_a", "in_b")).alias("common"))
+    # A document stored several times is read several times, so each fragment counts once.
+    in_fragment = [F.coalesce(F.max(F.when(F.col("fragment") == f, F.col("common"))), F.lit(0)) for f in range(FRAGMENTS)]
+    overlap = common.groupBy("a", "b", "n_a", "n_b").agg(sum(in_fragment, start=F.lit(0)).alias("both"))
     return overlap.where((100 + percent) * F.col("both") >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 

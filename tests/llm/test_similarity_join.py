@@ -49,6 +49,17 @@ def test_groups_equal_all_pairs(spark):
     assert {tuple(r) for r in similarity_groups(docs).collect()} == expected(rows)
 
 
+def test_repeated_rows_add_no_links(spark):
+    rand = random.Random(11)
+    base = [f"w{rand.randrange(30)}" for _ in range(100)]
+    # Between 70 and 78 percent of the shingles are shared, and the others are frequent ones.
+    rows = [(i, " ".join(base[: 86 + i % 4] + ["often", "seen", "words", "of", "all", "texts", "here"] * 2)) for i in range(6)]
+    rows += [(10 + i, " ".join(base[10 + i :] + ["often", "seen", "words", "of", "all", "texts", "here"] * 2)) for i in range(6)]
+    rows += [(100 + i, f"x{i} often seen words of all texts here often seen words of all texts here") for i in range(60)]
+    docs = spark.createDataFrame(rows + [r for r in rows for _ in range(3)], "doc_id long, text string").repartition(5)
+    assert {tuple(r) for r in similarity_groups(docs).collect()} == expected(rows)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (0, "a b c d e f")], "doc_id long, text string")
     assert sorted(tuple(r) for r in similarity_groups(docs).collect()) == [(0, 2, 0), (1, 2, 0), (1, 2, 0)]

@@ -5,12 +5,14 @@ four bytes slide over a window, each filter keeps its largest response, and a
 softmax layer turns the responses into language probabilities. A text's
 answer averages all of its windows, so whole texts count, however long.
 
-Training runs in numpy on the driver over a bounded sample of labelled texts
-(``per_label`` texts per language, ``SAMPLE_CHARS`` characters of each).
+Training runs in numpy on the driver over a sample of windows from whole labelled
+texts; ``per_label`` bounds the windows of each language.
 Prediction is an Arrow-batched UDF: rows never move, memory is one batch.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0;
-without any labelled text there is nothing to learn and every text is ``und``.
+without any labelled text there is nothing to learn and every text is ``und``;
+equal likelihoods go to the language first by code point; repeated rows each get
+a result and teach once; other columns play no part.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from storelens.llm.storage import bound_text_batches
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-SAMPLE_CHARS = 1024
+WINDOWS_PER_LABEL = 3000
 UNDETERMINED = "und"
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -45,28 +47,29 @@ class LanguageModel:
     bias: np.ndarray
 
 
-def training_sample(docs: DataFrame, text: str = "text", lang: str = "lang", per_label: int = 1000) -> DataFrame:
-    """Up to ``per_label`` (at most 1000) labelled texts per language, chosen by text hash.
+def training_sample(docs: DataFrame, text: str = "text", lang: str = "lang", per_label: int = WINDOWS_PER_LABEL) -> DataFrame:
+    """(lang, text): up to ``per_label`` windows per language, drawn by hash from all windows of all labelled texts.
 
-    Counts of distinct texts per language first thin these out by hash to about
-    twice that number, so a dominant language never gathers in one place and
-    copies displace no other text. Long texts give a slice from a hashed position.
+    Counts of each language's windows, copies of a text left out, first thin
+    them out to about twice that number, so a dominant language never gathers
+    in one place and copies displace no other text.
     """
-    most = min(per_label, 1000)
-    labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).withColumnRenamed("lang", "l")
-    length = F.char_length("text")
-    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(length - SAMPLE_CHARS, F.lit(0)) + 1) + 1
-    pick = F.pmod(F.xxhash64("text"), F.col("n"))
-    thinned = (
-        labelled.join(F.broadcast(counts), F.col("lang") == F.col("l"))
-        .where(pick < 2 * most)
-        .select("lang", pick.alias("pick"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
-        .distinct()
-    )
+    windows = F.ceil(F.char_length("text") / WINDOW)
+    counts = labelled.select("lang", "hash", windows.alias("n")).distinct().groupBy("lang").agg(F.sum("n").alias("all"))
+
+    def place(i: Column) -> Column:
+        return F.pmod(F.xxhash64("hash", i), F.col("all"))
+
+    drawn = F.filter(F.sequence(F.lit(0).cast("long"), windows - 1), lambda i: place(i) < 2 * per_label)
+    picked = labelled.join(F.broadcast(counts.withColumnRenamed("lang", "l")), F.col("lang") == F.col("l"))
+    picked = picked.select("lang", "hash", "all", "text", F.explode(drawn).alias("i"))
+    start = (F.col("i") * WINDOW + 1).cast("int")
+    thinned = picked.select("lang", place(F.col("i")).alias("pick"), F.substring("text", start, F.lit(WINDOW)).alias("text"))
+    thinned = thinned.where(F.col("text").rlike(r"\p{L}")).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
-    return thinned.withColumn("rank", rank).where(F.col("rank") <= most).select("lang", "text")
+    return thinned.withColumn("rank", rank).where(F.col("rank") <= per_label).select("lang", "text")
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +136,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", per_label: int = 1000) -> LanguageModel | None:
+def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", per_label: int = WINDOWS_PER_LABEL) -> LanguageModel | None:
     """Train on the bounded sample of ``docs``; reruns give the same model."""
     bound_text_batches(docs.sparkSession)
     sample = sorted((r.lang, r.text) for r in training_sample(docs, text, lang, per_label).collect())

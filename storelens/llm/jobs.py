@@ -30,13 +30,13 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Sources in code-point order, null last, weigh 1, 2, 3, 1, 2, 3 and so on;
     no source is taken more than three times.
     """
-    sizes = word_counts(read_table(spark, data_dir, "documents"))
+    sizes = word_counts(read_table(spark, data_dir, "documents"), F.monotonically_increasing_id())
     targets = source_targets(spark, sizes)
-    taken = mixing.mix_sources(sizes, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    taken = mixing.mix_sources(sizes, targets).groupBy("row").agg(F.sum("n_words").alias("taken"))
     facts = targets.withColumnRenamed("source", "s")
     return (
         sizes.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("s")))
-        .join(taken, "doc_id", "left")
+        .join(taken, "row", "left")
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 
@@ -52,9 +52,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return line_dedup.drop_repeated_lines(docs)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size), stored, as the mix reads it several times."""
-    return stored(docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")), "sizes")
+def word_counts(docs: DataFrame, row: Column) -> DataFrame:
+    """(row, doc_id, source, size), stored, as the mix reads it several times; ``row`` numbers the rows."""
+    return stored(docs.select(row.alias("row"), "doc_id", "source", mixing.count_words(F.col("text")).alias("size")), "sizes")
 
 
 def source_targets(spark: SparkSession, sizes: DataFrame) -> DataFrame:

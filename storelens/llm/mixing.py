@@ -13,8 +13,9 @@ Everything runs as DataFrame expressions, and all draws are hashes of slot
 numbers and a seed, so reruns and recomputed partitions agree.
 
 Defined results: texts without words take no part; a null source is a source
-of its own; repeated ids are separate texts that share an id. The last slot of
-a source is trimmed, so each source gives its target to the word.
+of its own; texts are told apart by their row number, so those that share an id
+or have none are texts of their own. The last slot of a source is trimmed, so
+each source gives its target to the word.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ MOST_PASSES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
 _PERMUTATION_ROUNDS = 32
-_BUCKET_ROWS = 1000
+_BUCKET_ROWS = 100_000
+_LEAST_BUCKETS = 256
 _SLOTS_PER_ROW = 10_000
 
 
@@ -62,15 +64,17 @@ def permuted(index: Column, n: Column, *seed: Column) -> Column:
 
 
 def pack_blocks(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """(source, doc_id, size) -> one row per text and block it lies in.
+    """(source, doc_id, row, size) -> one row per text and block it lies in.
 
     ``at`` is the part's place in the block, ``first_word`` its place in the
     text, ``n_words`` its length. Word offsets are summed within buckets of a
     source's texts, then over the buckets, so a dominant source spreads out.
     """
-    buckets = F.lit(max(1, texts.count() // _BUCKET_ROWS))
-    placed = texts.where(F.col("size") > 0).withColumn("bucket", F.pmod(F.xxhash64("doc_id"), buckets))
-    upto = Window.partitionBy("source", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = F.lit(max(_LEAST_BUCKETS, texts.count() // _BUCKET_ROWS))
+    # Ids decide the order, so reruns agree however the rows are numbered; row numbers only spread texts without an id.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("row")).otherwise(F.xxhash64("doc_id"))
+    placed = texts.where(F.col("size") > 0).withColumn("bucket", F.pmod(spread, buckets))
+    upto = Window.partitionBy("source", "bucket").orderBy("doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     inside = placed.withColumn("start", F.sum("size").over(upto) - F.col("size"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
@@ -80,15 +84,16 @@ def pack_blocks(texts: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     )
     start = F.col("start") + F.col("offset")
     joined = inside.join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-    spread = joined.select("source", "doc_id", "size", start.alias("start")).withColumn(
+    laid = joined.select("source", "doc_id", "row", "size", start.alias("start")).withColumn(
         "block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})"))
     )
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    return spread.select(
+    return laid.select(
         "source",
         "block",
         "doc_id",
+        "row",
         (first - F.col("block") * block_words).alias("at"),
         (first - F.col("start")).alias("first_word"),
         (end - first).alias("n_words"),
@@ -107,7 +112,9 @@ def plan_slots(sources: DataFrame, shards: int, seed: int, block_words: int = BL
         "run", F.explode(F.expr(f"sequence(0, (words - 1) div {block_words * _SLOTS_PER_ROW})"))
     )
     ends = F.expr(f"least((run + 1) * {_SLOTS_PER_ROW}, (words + {block_words - 1}) div {block_words}) - 1")
-    slots = runs.withColumn("slot", F.explode(F.sequence(F.col("run") * _SLOTS_PER_ROW, ends)))
+    # The plan is a few short rows; they are dealt out before they unfold into slots.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(tasks, "source", "pass", "run").withColumn("slot", F.explode(F.sequence(F.col("run") * _SLOTS_PER_ROW, ends)))
     n = F.col("blocks") - 1
     key = (F.col("source"), F.col("pass"), F.lit(seed))
     block = F.when(F.col("slot") < n, permuted(F.col("slot"), F.greatest(n, F.lit(1)), *key)).otherwise(F.col("slot"))
@@ -123,9 +130,9 @@ def plan_slots(sources: DataFrame, shards: int, seed: int, block_words: int = BL
 def mix_sources(texts: DataFrame, targets: DataFrame, shards: int = 64, seed: int = 1, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix: one row per slot and text part in it.
 
-    ``texts`` is (source, doc_id, size), ``targets`` (source, source_size,
-    target). Returns shard, source, pass, block, doc_id, at, first_word,
-    n_words: words ``first_word`` to ``first_word + n_words`` of the text
+    ``texts`` is (source, doc_id, row, size) with a unique ``row`` each,
+    ``targets`` (source, source_size, target). Returns shard, source, pass,
+    block, doc_id, row, at, first_word, n_words: words ``first_word`` to ``first_word + n_words`` of the text
     stand at place ``at`` of the block.
     """
     slots = plan_slots(targets, shards, seed, block_words).select(
@@ -137,23 +144,22 @@ def mix_sources(texts: DataFrame, targets: DataFrame, shards: int = 64, seed: in
     return (
         pieces.join(slots, same)
         .where(taken > 0)
-        .select("shard", "source", "pass", "block", "doc_id", "at", "first_word", taken.cast("long").alias("n_words"))
+        .select("shard", "source", "pass", "block", "doc_id", "row", "at", "first_word", taken.cast("long").alias("n_words"))
     )
 
 
-def taken_texts(docs: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def taken_texts(docs: DataFrame, mix: DataFrame, row: str, text: str = "text") -> DataFrame:
     """The texts of the mix: each document once per pass, with the words that pass takes.
 
-    A document taken whole keeps its text as it is. Other columns stay.
+    ``row`` names the column of row numbers. A document taken whole keeps its text as it is. Other columns stay.
     """
-    parts = mix.groupBy("doc_id", "pass").agg(
+    parts = mix.groupBy("row", "pass").agg(
         F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("_parts"), F.sum("n_words").alias("_taken")
     )
-    words = F.regexp_extract_all(F.col(text), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    # Inside a struct, no column of the documents can clash with those of the mix.
+    rows = docs.select(F.col(row).alias("row"), F.struct("*").alias("doc")).join(parts, "row")
+    own = F.col("doc")[text]
+    words = F.regexp_extract_all(own, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.transform("_parts", lambda p: F.array_join(F.slice(words, p["first_word"].cast("int") + 1, p["n_words"].cast("int")), ""))
-    whole = F.col("_taken") == count_words(F.col(text))
-    return (
-        docs.join(parts.withColumnRenamed("doc_id", "_id"), F.col(doc_id).eqNullSafe(F.col("_id")))
-        .withColumn(text, F.when(whole, F.col(text)).otherwise(F.array_join(cut, "")))
-        .select(*docs.columns)
-    )
+    taken = F.when(F.col("_taken") == count_words(own), own).otherwise(F.array_join(cut, ""))
+    return rows.select(*[(taken if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -22,6 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, fresh_dir(df.sparkSession, "llm"), name)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` with a unique number per row, stored so that every later read sees the same numbers."""
     return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered")

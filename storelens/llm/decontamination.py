@@ -9,10 +9,12 @@ character offsets in the original text.
 
 The automaton is built from at most ``max_item_chars`` characters of items, a
 few hundred MB of worker memory at most. A larger benchmark is scanned in
-several parts, one automaton each, whose findings are merged per row.
+several parts, one automaton each, whose findings are merged per row. Neither a
+task nor the driver ever holds more than one part.
 
 Defined results: a null or empty text has no words and no findings; null or
-wordless items match nothing; repeated item ids count once; an empty benchmark
+wordless items match nothing; an item without an id goes by an empty one;
+repeated item ids count once; an empty benchmark
 finds nothing. Every row of ``docs`` gives one row, whether or not its id is
 unique; the order of columns is (id, n_words, spans, items).
 """
@@ -29,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import numbered
+from storelens.llm.storage import numbered, stored
 
 WINDOW = 10
 MAX_ITEM_CHARS = 10_000_000
@@ -101,13 +103,16 @@ def find_items(text: Column, items: tuple[tuple[str, str], ...], window: int = W
     return scan(F.coalesce(text, F.lit("")))
 
 
-def benchmark_parts(benchmark: DataFrame, item_id: str, text: str, max_item_chars: int) -> list[tuple[tuple[str, str], ...]]:
-    """The items, in as many parts as keep each part's automaton within its bound."""
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text")).dropna()
+def benchmark_parts(
+    benchmark: DataFrame, item_id: str, text: str, max_item_chars: int
+) -> tuple[int, Iterator[tuple[tuple[str, str], ...]]]:
+    """Number of parts that keep each automaton within its bound, and the items of one part after the other."""
+    item = F.coalesce(F.col(item_id).cast("string"), F.lit(""))
+    items = benchmark.select(item.alias("item"), F.col(text).alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     n = -(-chars // max_item_chars) or 1
     part = F.pmod(F.xxhash64("item", "text"), F.lit(n))
-    return [tuple(sorted({tuple(r) for r in items.where(part == i).collect()})) for i in range(n)]
+    return n, (tuple(sorted({tuple(r) for r in items.where(part == i).collect()})) for i in range(n))
 
 
 def contaminated_passages(
@@ -121,13 +126,13 @@ def contaminated_passages(
     max_item_chars: int = MAX_ITEM_CHARS,
 ) -> DataFrame:
     """Per document: its id, word count, hit spans and the items found."""
-    parts = benchmark_parts(benchmark, item_id, item_text, max_item_chars)
-    if len(parts) == 1:
-        found = find_items(F.col(text), parts[0], window)
+    n, parts = benchmark_parts(benchmark, item_id, item_text, max_item_chars)
+    if n == 1:
+        found = find_items(F.col(text), next(parts), window)
         return docs.select(F.col(doc_id).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
-    # Each part is scanned in tasks of its own, so no worker ever holds more than one automaton.
+    # Each part's findings are stored before the next part is read.
     rows = numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "row")
-    scans = [rows.select("row", "doc_id", find_items(F.col("text"), items, window).alias("found")) for items in parts]
+    scans = [stored(rows.select("row", "doc_id", find_items(F.col("text"), items, window).alias("found")), "findings") for items in parts]
     union = reduce(DataFrame.unionByName, scans).select("row", "doc_id", "found.*")
     merged = union.groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"),

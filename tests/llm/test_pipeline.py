@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from storelens.llm import decontamination
 from storelens.session import fresh_dir
 
 WORDS = {"en": "the of and to in is that with for was".split(), "de": "der die und das nicht ist mit für über auch".split()}
@@ -48,6 +49,17 @@ def test_rows_with_shared_or_missing_ids_are_documents_of_their_own(spark):
     assert sorted(r.text for r in mixed.collect()) == sorted(r.text for r in left.collect())
 
 
+def test_large_benchmarks_are_scanned_one_part_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_ITEM_CHARS", 30)
+    folder = fresh_dir(spark, "pipeline-case")
+    items = [(i, f"item{i} asks for this very thing") for i in range(4)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, f"well {text} indeed") for i, text in items] + [(9, "clean text"), (10, None)], "doc_id long, text string")
+    left = corpus_pipeline.without_benchmark_passages(spark, docs, folder)
+    assert {r.doc_id for r in left.collect()} == {9, 10}
+    assert "ArrowEvalPython" not in left._jdf.queryExecution().toString()
+
+
 def test_empty_documents(spark):
     folder = fresh_dir(spark, "pipeline-case")
     columns = "doc_id long, text string, lang string, source string, n_chars long"

@@ -58,6 +58,12 @@ def test_large_benchmarks_keep_rows_with_shared_or_missing_ids(spark):
     assert many.count() == len(rows)
 
 
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "say some text now"), (2, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "some text"), (None, None), (3, "now")], "item_id long, text string")
+    assert {r.doc_id: r["items"] for r in decontamination.contaminated_passages(docs, items).collect()} == {1: ["", "3"], 2: []}
+
+
 def test_no_benchmark(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
@@ -114,6 +120,25 @@ def test_copies_displace_no_training_texts(spark):
     assert language_id.training_sample(docs).count() == 301
 
 
+def test_training_windows_come_from_whole_texts(spark):
+    words = " ".join(f"word{i}" for i in range(50_000))
+    docs = spark.createDataFrame([(words, "en"), ("ein kurzer Text", "de")], "text string, lang string")
+    drawn = [r.text for r in language_id.training_sample(docs, per_label=1200).where("lang = 'en'").collect()]
+    assert len(drawn) == 1200 and all(len(t) <= language_id.WINDOW and t in words for t in drawn)
+    places = sorted(words.index(t) for t in drawn)
+    assert places[0] < 0.01 * len(words) and places[-1] > 0.99 * len(words)
+    assert language_id.training_sample(docs, per_label=10**6).count() == -(-len(words) // language_id.WINDOW) + 1
+    assert language_id.training_sample(docs.limit(0)).count() == 0
+
+
+def test_languages_of_clashing_columns_and_repeated_rows(spark):
+    rows = [("the cat and the dog", "en", 1), ("der Hund und die Katze", "de", 2)] * 30
+    docs = spark.createDataFrame(rows, "text string, lang string, hash int")
+    model = language_id.fit_language_model(docs)
+    found = docs.select("lang", language_id.detect_language(F.col("text"), model).alias("all")).collect()
+    assert len(found) == 60 and len({tuple(r) for r in found}) == 2
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rand = np.random.default_rng(4)
     vectors = [(i, rand.normal(0, 0.2, 8).tolist()) for i in range(300)]

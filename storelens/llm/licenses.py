@@ -271,6 +271,8 @@ def scan_licences(
         .agg(F.min(F.when(F.col("licence").isNotNull(), F.struct(-F.col("score"), F.col("licence").alias("licence")))).alias("best"))
         .select("above", F.col("best.licence").alias("licence"))
     )
+    # Stored, so that the join can broadcast it or split the top directories, which every directory looks up.
+    by_directory = stored(by_directory, "directories")
     # Each directory looks itself and its ancestors up once; its files follow.
     steps = F.split("directory", "/")
     prefixes = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))

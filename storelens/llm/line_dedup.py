@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.storage import numbered, stored
+from storelens.llm.storage import free_name, numbered, stored
 from storelens.operators.ordering import global_positions
 from storelens.session import shared_dir
 
@@ -99,7 +99,9 @@ def repeated_lines(docs: DataFrame, row: str, doc_id: str, text: str, min_words:
     )
     named = stored(named, "named")
     first = named.groupBy("n", "rank", "tail").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-    copies = named.join(first.where("times > 1"), ["n", "rank", "tail"]).where(F.col("first") < place)
+    # Stored, so that adaptive execution can split a run with very many copies.
+    first = stored(first.where("times > 1").drop("times"), "first")
+    copies = named.join(first, ["n", "rank", "tail"]).where(F.col("first") < place)
     ends = copies.groupBy("row", "at").agg(F.max(F.col("at") + F.col("n")).alias("end"))
     reach = F.max("end").over(Window.partitionBy("row").orderBy("at"))
     return (
@@ -113,14 +115,15 @@ def repeated_lines(docs: DataFrame, row: str, doc_id: str, text: str, min_words:
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of line runs, plus ``n_deleted_lines`` and ``n_deleted_words``."""
-    docs = numbered(docs, "_row")
-    found = repeated_lines(docs, "_row", doc_id, text, min_words).select(
-        F.col("row").alias("_row"), F.col("lines").alias("_lines"), F.col("words").alias("_words")
+    row = free_name(docs, "_row")
+    docs = numbered(docs, row)
+    found = repeated_lines(docs, row, doc_id, text, min_words).select(
+        F.col("row").alias(row), F.col("lines").alias("_lines"), F.col("words").alias("_words")
     )
     lines = F.transform(F.split(F.col(text), "\n"), lambda s, i: F.when(~F.array_contains("_lines", i), s))
     kept = F.array_join(F.filter(lines, lambda s: s.isNotNull()), "\n")
     return (
-        docs.join(found, "_row", "left")
+        docs.join(found, row, "left")
         .withColumns(
             {
                 text: F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept),
@@ -128,5 +131,5 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                 "n_deleted_words": F.coalesce("_words", F.lit(0)).cast("long"),
             }
         )
-        .drop("_row", "_lines", "_words")
+        .drop(row, "_lines", "_words")
     )

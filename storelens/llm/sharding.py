@@ -9,7 +9,7 @@ The cuts come from counting, not from sampling: each pass counts the exact
 bytes between candidate keys in every partition, adds the counts up, and
 narrows the range of every cut, until all cuts are within tolerance. Only
 these counts (``PROBES`` per cut) reach the driver. Then the rows are exchanged
-once, into ``CELLS`` pieces per shard, and numbered; exact row counts of the
+once, into cells of bounded size, and numbered; exact row counts of the
 cells make the numbers of a shard gapless.
 
 Defined results: null texts form one group; rows equal in id and text are
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from storelens.llm.storage import stored
 
-CELLS = 32
+CELLS = 32  # per shard, or more where they would exceed CELL_BYTES
+CELL_BYTES = 1 << 32
 PROBES = 16
 TOLERANCE = 0.001  # of a shard's bytes
 _ID_BITS = 24
@@ -79,15 +80,13 @@ def find_cuts(keys: DataFrame, parts: int, tolerance: float) -> list[int]:
         if not probes:
             break
         bounds = np.array(sorted(probes), np.int64)
-        known = [(int(k), int(b)) for k, b in zip(bounds, np.cumsum(sizes_between(keys, bounds)[0])[:-1], strict=True)]
-        for i, target in enumerate(targets):
+        under = np.cumsum(sizes_between(keys, bounds)[0])[:-1]  # bytes below each probe
+        for i, (target, over) in enumerate(zip(targets, np.searchsorted(under, targets, side="right"), strict=True)):
             low, below, high, upto = ranges[i]
-            for key, size in known:
-                if size <= target and key > low:
-                    low, below = key, size
-                if size > target and key < high:
-                    high, upto = key, size
-                    break
+            if over > 0 and bounds[over - 1] > low:
+                low, below = int(bounds[over - 1]), int(under[over - 1])
+            if over < len(bounds) and bounds[over] < high:
+                high, upto = int(bounds[over]), int(under[over])
             ranges[i] = (low, below, high, upto)
     return [low if t - below <= upto - t else high for t, (low, below, high, upto) in zip(targets, ranges, strict=True)]
 
@@ -102,7 +101,8 @@ def shard_rows(rows: DataFrame, shards: int, size: str, key: str) -> DataFrame:
     total = keys.agg(F.sum("size")).first()[0] or 0
     cuts = find_cuts(keys, shards, TOLERANCE * total / shards)
     # Cells only spread the numbering over tasks, so their cuts may be rough.
-    inner = find_cuts(keys, shards * CELLS, total / shards / CELLS / 4)
+    cells = shards * max(CELLS, total // shards // CELL_BYTES)
+    inner = find_cuts(keys, cells, total / cells / 4)
     bounds = np.unique(np.clip(np.array(cuts + inner, dtype=object), _LOWEST, _END - 1).astype(np.int64))
     _, counts = sizes_between(keys, bounds)
     shard_of_cell = np.searchsorted(np.array([c for c in cuts if c < _END], np.int64), np.append(_LOWEST, bounds), side="right")
@@ -114,7 +114,7 @@ def shard_rows(rows: DataFrame, shards: int, size: str, key: str) -> DataFrame:
         for batch in batches:
             yield pd.Series(np.searchsorted(bounds, batch.to_numpy(), side="right"))
 
-    cells = rows.sparkSession.createDataFrame(
+    starts = rows.sparkSession.createDataFrame(
         [(i, int(s), int(b - f)) for i, (s, b, f) in enumerate(zip(shard_of_cell, before, first_of_shard, strict=True))],
         "_cell long, shard int, _start long",
     )
@@ -123,7 +123,7 @@ def shard_rows(rows: DataFrame, shards: int, size: str, key: str) -> DataFrame:
         rows.drop("shard", "slot")
         .withColumn("_cell", cell_of(F.col(key)))
         .withColumn("_in_cell", in_cell)
-        .join(F.broadcast(cells), "_cell")
+        .join(F.broadcast(starts), "_cell")
         .withColumn("slot", F.col("_start") + F.col("_in_cell"))
         .drop("_cell", "_start", "_in_cell")
     )

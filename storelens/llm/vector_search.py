@@ -152,6 +152,8 @@ def exact_top_k(rows: DataFrame, is_query: Column, k: int = 5, vec_id: str = "ve
             continue
         ids = held.column("vec_id").to_numpy()
         matrix = _matrix(held.column("vector").combine_chunks(), max(facts.dims, 1))
-        result = result.unionByName(_block_top_k(vectors, ids, matrix, k, int(facts.peak or 0)))
+        # Stored, so that the unfinished plan does not keep the queries of every block.
+        best = stored(_block_top_k(vectors, ids, matrix, k, int(facts.peak or 0)), "best")
+        result = result.unionByName(best)
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return result.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

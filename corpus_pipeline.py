@@ -8,14 +8,12 @@ documents of their own: stages that compare rows number them first.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import decontamination, language_id, mixing, sharding, similarity_join
 from storelens.llm.jobs import source_targets, word_counts
-from storelens.llm.storage import numbered, stored
+from storelens.llm.storage import free_name, numbered, stored
 from storelens.session import fresh_dir
 from storelens.sources.tables import read_table
 
@@ -32,30 +30,35 @@ def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of similar ones; those without an id come last."""
-    rows = numbered(docs, "_row")
-    groups = similarity_join.similarity_groups(rows, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
-    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row")
-    members = stored(rows.select("_row", "doc_id").join(groups, "_row").select("_row", "group", order.alias("place")), "members")
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row)
+    groups = similarity_join.similarity_groups(rows, row).select(F.col("doc_id").alias(row), F.col("component_id").alias("group"))
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", row)
+    members = stored(rows.select(row, "doc_id").join(groups, row).select(row, "group", order.alias("place")), "members")
     # Stored, so that adaptive execution can split the join where a group is large.
     first = stored(members.groupBy("group").agg(F.min("place").alias("first")), "first")
-    copies = stored(members.join(first, "group").where("place != first").select("_row"), "copies")
-    return rows.join(similarity_join.broadcast_if_small(copies), "_row", "left_anti").select(*docs.columns)
+    copies = stored(members.join(first, "group").where("place != first").select(row), "copies")
+    return rows.join(similarity_join.broadcast_if_small(copies), row, "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    parts = decontamination.benchmark_parts(benchmark, "item_id", "text", decontamination.MAX_ITEM_CHARS)
-    clean = [F.size(decontamination.find_items(F.col("text"), items)["spans"]) == 0 for items in parts]
-    return docs.where(reduce(lambda a, b: a & b, clean))
+    n, parts = decontamination.benchmark_parts(benchmark, "item_id", "text", decontamination.MAX_ITEM_CHARS)
+    for items in parts:
+        docs = docs.where(F.size(decontamination.find_items(F.col("text"), items)["spans"]) == 0)
+        if n > 1:  # the rows left are stored, so that no task holds the automata of two parts
+            docs = stored(docs, "clean")
+    return docs
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source to its target weight: documents come as often, and as far, as the mix takes them."""
-    rows = numbered(docs, "_row")
-    sizes = word_counts(rows.withColumn("doc_id", F.col("_row")))
+    row = free_name(docs, "_row")
+    rows = numbered(docs, row)
+    sizes = word_counts(rows, F.col(row))
     mix = mixing.mix_sources(sizes, source_targets(spark, sizes))
-    taken = mixing.taken_texts(rows, mix, "_row")
+    taken = mixing.taken_texts(rows, mix, row)
     return taken.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

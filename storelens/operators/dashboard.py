@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import fresh_dir
+from storelens.sources.tables import materialize
+
 # Slider bounds shown when the table holds no order total.
 DEFAULT_MIN_PRICE = 0.0
 DEFAULT_MAX_PRICE = 10000.0
@@ -148,12 +151,6 @@ class DashboardPanels:
     by_location: DataFrame
     payments: DataFrame
     devices: DataFrame
-    summary: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the cached one-scan summary the panels are cut from."""
-        if self.summary is not None:
-            self.summary.unpersist()
 
     def long_form(self) -> DataFrame:
         """All panels stacked as (panel, item, orders, units, revenue, value) rows."""
@@ -193,8 +190,8 @@ def dashboard_refresh(raw: DataFrame, min_price, max_price, location: str | None
     panels need (unfiltered bounds and locations, price-filtered locations,
     fully filtered products, payments and devices) with the filters as
     conditional aggregates. The result holds one row per distinct label, so
-    it is cached and the panels are cut from it without touching the table
-    again; ``release()`` drops the cached summary.
+    it is stored in the shared folder and the panels are cut from it without
+    touching the table again.
     """
     in_range = price_filter(min_price, max_price)
     loc = location_filter(location)
@@ -214,8 +211,8 @@ def dashboard_refresh(raw: DataFrame, min_price, max_price, location: str | None
             F.sum(F.when(F.col("passes"), F.col("total_price"))).alias("pass_revenue"),
             F.sum(F.when(F.col("passes"), F.col("quantity"))).alias("pass_units"),
         )
-        .cache()
     )
+    summary = materialize(summary, fresh_dir(raw.sparkSession, "dashboard"), "summary")
     # grouping_id bit i is set when sets[i] is aggregated away (first column = highest bit).
     def only(col: str) -> Column:
         bits = sum(1 << (len(sets) - 1 - i) for i, c in enumerate(sets) if c != col)
@@ -256,4 +253,4 @@ def dashboard_refresh(raw: DataFrame, min_price, max_price, location: str | None
         .select("device_type", F.col("pass_rows").alias("usage_count"))
         .orderBy(F.desc("usage_count"), F.asc_nulls_last("device_type"))
     )
-    return DashboardPanels(bounds, locations, kpis, top, by_location, payments, devices, summary)
+    return DashboardPanels(bounds, locations, kpis, top, by_location, payments, devices)

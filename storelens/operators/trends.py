@@ -65,11 +65,21 @@ def monthly_location_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_category_revenue(clean: DataFrame, cats: DataFrame) -> DataFrame:
-    """Revenue per (month, product category) through the product dimension."""
-    per_id_month = clean.groupBy("product_id", _month()).agg(F.sum("total_price").alias("revenue"))
+def monthly_category_revenue(clean: DataFrame) -> DataFrame:
+    """Revenue per (month, product category).
+
+    As in the product dimension, an id under two names counts its sales under
+    both, also in months that only sold one of them. After one pass over the
+    sales, each id's months and names are lists no longer than the calendar
+    and the id's names.
+    """
+    per_name = clean.groupBy("product_id", "product_name", _month()).agg(F.sum("total_price").alias("revenue"))
+    per_id = per_name.groupBy("product_id").agg(
+        F.collect_list(F.struct("month", "revenue")).alias("months"), F.collect_set(F.struct("product_name")).alias("names")
+    )
+    named = per_id.select("months", F.inline("names"))
     return (
-        per_id_month.join(cats, "product_id")
+        named.select(rules.product_category(F.col("product_name")).alias("product_category"), F.inline("months"))
         .groupBy("month", "product_category")
         .agg(F.sum("revenue").alias("total_revenue"))
         .orderBy(F.asc_nulls_last("month"), F.desc_nulls_last("total_revenue"), "product_category")

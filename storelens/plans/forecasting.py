@@ -43,17 +43,15 @@ def forecast_daily_income(spark: SparkSession, data_dir: str, out_dir: str | Non
     None) are replaced. With too short a history nothing is written and the
     result is empty.
     """
-    out_dir = out_dir or fresh_dir(spark, "forecast")
-    daily = _daily(spark, data_dir, [])
-    fit = forecast.fit_holt_winters(daily).cache()
+    work_dir = fresh_dir(spark, "forecast")
+    # Both tables come from one reading of the sales and one fit.
+    daily = materialize(_daily(spark, data_dir, []), work_dir, "daily_income")
+    fit = materialize(forecast.fit_holt_winters(daily), work_dir, "daily_income_fit")
     rows = forecast.forecast_from_fit(fit)
     if fit.isEmpty():
-        fit.unpersist()
         return rows
-    materialize(daily, out_dir, "daily_income_history")
-    stored = materialize(rows, out_dir, "daily_income_forecast")
-    fit.unpersist()
-    return stored
+    materialize(daily, out_dir or work_dir, "daily_income_history")
+    return materialize(rows, out_dir or work_dir, "daily_income_forecast")
 
 
 def forecast_income_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,8 +112,17 @@ def late_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_loaded_rows(rows: DataFrame, table_dir: str) -> None:
-    """Add rows to the raw table, except lines that it already holds."""
-    held = loaded_rows(rows.sparkSession, table_dir).select("file_name", "line_number")
+    """Add rows to the raw table, except lines that it already holds.
+
+    Only rows between the first and last file name of this load are compared.
+    The scan gets that range as a filter and skips the row groups of other
+    files, so a load's cost follows its own size.
+    """
+    names = rows.agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).first()
+    if names["first"] is None:
+        return
+    held = loaded_rows(rows.sparkSession, table_dir).where(F.col("file_name").between(names["first"], names["last"]))
+    held = held.select("file_name", "line_number")
     new = rows.select(*SALES_COLUMNS, "line_number", "file_name").join(held, ["file_name", "line_number"], "left_anti")
     new.write.mode("append").parquet(table_path(table_dir, "raw_sales"))
 

@@ -26,10 +26,6 @@ def clean_rows(spark: SparkSession, data_dir: str, as_of: str | dt.date | None =
     return cleaning.clean_sales(scan_sales(spark, data_dir), as_of)
 
 
-def _dimension(clean: DataFrame) -> DataFrame:
-    return cleaning.product_categories(clean)
-
-
 def sales_trends(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Monthly orders, customers, revenue and order value over cleaned sales."""
     return views.sales_trends(clean_rows(spark, data_dir, as_of))
@@ -42,7 +38,7 @@ def user_demographics(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) ->
 
 def product_categories(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """The product dimension: distinct id and name pairs with their category."""
-    return _dimension(clean_rows(spark, data_dir, as_of))
+    return cleaning.product_categories(clean_rows(spark, data_dir, as_of))
 
 
 def product_categories_as_written(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -102,8 +98,7 @@ def monthly_location_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DA
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Revenue per month and product category."""
-    clean = clean_rows(spark, data_dir, as_of)
-    return trends.monthly_category_revenue(clean, _dimension(clean))
+    return trends.monthly_category_revenue(clean_rows(spark, data_dir, as_of))
 
 
 def device_payment_revenue(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:

@@ -6,9 +6,11 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from storelens.plans import loading
 from storelens.plans import loading_sql as sql
+from storelens.schemas import SALES_SCHEMA
 from storelens.sources.sales_json import parse_sales_lines
 
 from .compare import assert_same_rows, duck_for, normalise
@@ -72,6 +74,20 @@ def test_line_rules(spark):
     assert (rows[11].quantity, rows[11].unit_price) == (0, 2)
 
 
+def test_a_load_reads_only_its_own_range_of_file_names(spark, scratch_dir):
+    loading.prepare_tables(spark, scratch_dir)
+    lines = spark.range(5).selectExpr("id as line_number", "'a.json' as file_name")
+    for name in SALES_SCHEMA:
+        lines = lines.withColumn(name.name, F.lit(None).cast(name.dataType))
+    later = lines.withColumn("file_name", F.lit("b.json"))
+    for rows in (lines, later, later, lines.limit(0)):
+        loading.write_loaded_rows(rows, scratch_dir)
+    held = loading.loaded_rows(spark, scratch_dir)
+    assert {r.file_name: r["count"] for r in held.groupBy("file_name").count().collect()} == {"a.json": 5, "b.json": 5}
+    plan = held.where(F.col("file_name").between("b.json", "b.json"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_name,b.json)" in plan
+
+
 def test_ingest_is_all_or_nothing_and_rerun_loads_nothing(spark, sf001, scratch_dir):
     table_dir = scratch_dir + "/tables"
     stamp = dt.datetime(2025, 1, 1, 12, 0)

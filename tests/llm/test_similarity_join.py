@@ -50,13 +50,12 @@ def test_groups_equal_all_pairs(spark):
 
 
 def test_repeated_rows_add_no_links(spark):
+    """Two texts share 72 percent of their shingles, the rare ones, and stay apart however often they are stored."""
     rand = random.Random(11)
-    base = [f"w{rand.randrange(30)}" for _ in range(100)]
-    # Between 70 and 78 percent of the shingles are shared, and the others are frequent ones.
-    rows = [(i, " ".join(base[: 86 + i % 4] + ["often", "seen", "words", "of", "all", "texts", "here"] * 2)) for i in range(6)]
-    rows += [(10 + i, " ".join(base[10 + i :] + ["often", "seen", "words", "of", "all", "texts", "here"] * 2)) for i in range(6)]
-    rows += [(100 + i, f"x{i} often seen words of all texts here often seen words of all texts here") for i in range(60)]
-    docs = spark.createDataFrame(rows + [r for r in rows for _ in range(3)], "doc_id long, text string").repartition(5)
+    shared, *ends = [" ".join(f"w{rand.randrange(10**6)}" for _ in range(n)) for n in (840, 160, 160)]
+    rows = [(i, f"{shared} {end}") for i, end in enumerate(ends)]
+    rows += [(10 + i, ends[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows + rows[:2] * 3, "doc_id long, text string").repartition(5)
     assert {tuple(r) for r in similarity_groups(docs).collect()} == expected(rows)
 
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +14,8 @@ from storelens.functions.values import as_of_date
 CLUSTERS = range(2, 9)
 # Side of the cells that summarise customers for clustering, in standard deviations.
 CELL = 0.1
-_STARTS = (1, 2, 3)
+_STARTS = 10
+_SCORES = ["_total_orders", "_total_spent", "_days_since_last"]
 
 
 def customer_master(clean: DataFrame) -> DataFrame:
@@ -96,11 +96,62 @@ def customer_habits(clean: DataFrame, as_of: str | dt.date | None = None) -> Dat
 
 def habit_scores(habits: DataFrame) -> DataFrame:
     """``habits`` with the three figures on a log scale, each with mean 0 and standard deviation 1 (0 if all are equal)."""
-    logs = {f"_{c}": F.log1p(F.col(c).cast("double")) for c in ("total_orders", "total_spent", "days_since_last")}
+    logs = {c: F.log1p(F.col(c.removeprefix("_")).cast("double")) for c in _SCORES}
     logged = habits.withColumns(logs)
     facts = logged.agg(*[f(c).alias(f"{f.__name__}{c}") for c in logs for f in (F.avg, F.stddev_pop)]).first()
     scaled = {c: (F.col(c) - (facts[f"avg{c}"] or 0.0)) / (facts[f"stddev_pop{c}"] or 1.0) for c in logs}
-    return VectorAssembler(inputCols=list(scaled), outputCol="scores").transform(logged.withColumns(scaled))
+    return logged.withColumns(scaled)
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every point to every centre."""
+    return ((points[:, None] - centres) ** 2).sum(2)
+
+
+def _centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """One run of weighted k-means: its cost and centres. Starting points are drawn far from one another."""
+    centres = points[random.choice(len(points), p=weights / weights.sum())][None]
+    while len(centres) < k:
+        chance = _distances(points, centres).min(1) * weights
+        centres = np.vstack([centres, points[random.choice(len(points), p=chance / chance.sum())]])
+    for _ in range(100):
+        label = _distances(points, centres).argmin(1)
+        members = np.bincount(label, weights, k)
+        sums = np.stack([np.bincount(label, weights * column, k) for column in points.T], axis=1)
+        moved = np.where(members[:, None] > 0, sums / np.maximum(members, 1)[:, None], centres)
+        if np.allclose(moved, centres, atol=1e-9):
+            break
+        centres = moved
+    return float((_distances(points, centres).min(1) * weights).sum()), centres
+
+
+def _silhouette(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
+    """Mean silhouette by squared distance.
+
+    A point's mean squared distance to a cluster is that to its centre plus the
+    cluster's own spread, so no pair of points is compared.
+    """
+    apart = _distances(points, centres)
+    label, rows = apart.argmin(1), np.arange(len(points))
+    members = np.bincount(label, weights, len(centres))
+    spread = np.bincount(label, weights * apart[rows, label], len(centres)) / np.maximum(members, 1)
+    mean = np.where(members > 0, apart + spread, np.inf)
+    own = mean[rows, label] * members[label] / np.maximum(members[label] - 1, 1)
+    mean[rows, label] = np.inf
+    other = mean.min(1)
+    score = np.where(members[label] > 1, (other - own) / np.maximum(np.maximum(own, other), 1e-300), 0)
+    return float(np.average(score, weights=weights))
+
+
+def _best_centres(cells: pd.DataFrame) -> pd.DataFrame:
+    """The cheapest of several k-means runs for the number of clusters ``k`` of these rows, with its silhouette."""
+    k, cells = int(cells["k"].iloc[0]), cells.sort_values(_SCORES)
+    points, weights = cells[_SCORES].to_numpy(), cells["customers"].to_numpy()
+    if len(points) < k:
+        return pd.DataFrame({"k": [], "silhouette": [], "centres": []}, dtype=object)
+    random = np.random.default_rng(k)
+    _, centres = min((_centres(points, weights, k, random) for _ in range(_STARTS)), key=lambda run: run[0])
+    return pd.DataFrame({"k": [k], "silhouette": [_silhouette(points, weights, centres)], "centres": [centres.tolist()]})
 
 
 def cluster_customers(scored: DataFrame) -> DataFrame:
@@ -108,33 +159,21 @@ def cluster_customers(scored: DataFrame) -> DataFrame:
 
     ``scored`` is a stored table of ``habit_scores``. Customers of nearly equal
     scores meet in one cell, and k-means runs on the cells, weighted by their
-    customers: its cost does not grow with the number of customers. The number
-    of clusters is the one with the best silhouette.
+    customers, one task per number of clusters: scores span a few standard
+    deviations, so the cells stay few however many customers there are. The
+    number of clusters with the best silhouette counts.
     """
-    scores = ["_total_orders", "_total_spent", "_days_since_last"]
-    cell = [F.round(F.col(c) / CELL).alias(f"{c}_cell") for c in scores]
-    means = [F.avg(c).alias(c) for c in scores]
-    cells = scored.groupBy(*cell).agg(*means, F.count(F.lit(1)).cast("double").alias("customers"))
-    # One sorted partition makes reruns start from the same centres.
-    points = VectorAssembler(inputCols=scores, outputCol="scores").transform(cells).coalesce(1)
-    points = points.sortWithinPartitions(*scores).select("scores", "customers").persist()
-    found = points.count()
-    quality = ClusteringEvaluator(featuresCol="scores", weightCol="customers")
-
-    def fitted(k: int, seed: int, steps: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, featuresCol="scores", weightCol="customers", maxIter=steps).fit(points)
-
-    # A few steps tell the numbers of clusters apart; each step is a job of its own.
-    models = {k: fitted(k, 1, 8) for k in CLUSTERS if k <= found}
+    cell = [F.round(F.col(c) / CELL).alias(f"{c}_cell") for c in _SCORES]
+    cells = scored.groupBy(*cell).agg(*[F.avg(c).alias(c) for c in _SCORES], F.count(F.lit(1)).cast("double").alias("customers"))
+    tried = cells.select(*_SCORES, "customers", F.explode(F.array(*map(F.lit, CLUSTERS))).alias("k")).groupBy("k")
+    found = tried.applyInPandas(_best_centres, "k int, silhouette double, centres array<array<double>>").collect()
     columns = ["user_id", "total_orders", "total_spent", "days_since_last"]
-    if not models:
-        points.unpersist()
+    if not found:
         return scored.select(*columns, F.lit(1).alias("cluster"))
-    best = max(models, key=lambda k: quality.evaluate(models[k].transform(points)))
-    # Several starts guard the chosen number of clusters against a poor local optimum.
-    model = min((fitted(best, seed, 25) for seed in _STARTS), key=lambda m: m.summary.trainingCost)
-    points.unpersist()
-    grouped = model.transform(scored)
-    spend = grouped.groupBy("prediction").agg(F.avg("total_spent").alias("spend"))
-    numbers = spend.select("prediction", F.row_number().over(Window.orderBy(F.desc("spend"), "prediction")).alias("cluster"))
-    return grouped.join(F.broadcast(numbers), "prediction").select(*columns, "cluster")
+    centres = max(found, key=lambda r: (r.silhouette, -r.k)).centres
+    away = [sum((F.col(c) - x) * (F.col(c) - x) for c, x in zip(_SCORES, centre, strict=True)) for centre in centres]
+    nearest = F.array_min(F.array(*[F.struct(d.alias("away"), F.lit(i).alias("nearest")) for i, d in enumerate(away)]))
+    grouped = scored.select(*columns, nearest["nearest"].alias("nearest"))
+    spend = grouped.groupBy("nearest").agg(F.avg("total_spent").alias("spend"))
+    numbers = spend.select("nearest", F.row_number().over(Window.orderBy(F.desc("spend"), "nearest")).alias("cluster"))
+    return grouped.join(F.broadcast(numbers), "nearest").select(*columns, "cluster")

@@ -88,6 +88,21 @@ def test_customer_clusters(spark, sf0001):
     assert 2 <= len(spend) <= 8 and means == sorted(means, reverse=True)
 
 
+def test_silhouette_of_all_pairs():
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(m, 1, (n, 3)) for m, n in ((0, 30), (4, 20), (9, 1))])
+    centres = np.stack([points[:30].mean(0), points[30:50].mean(0), points[50]])
+    label = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
+    centres = np.stack([points[label == c].mean(0) for c in range(3)])
+    apart, scores = ((points[:, None] - points) ** 2).sum(2), []
+    for i, own in enumerate(label):
+        others = [apart[i, label == c].mean() for c in range(3) if c != own]
+        size = (label == own).sum()
+        a = apart[i, label == own].sum() / max(size - 1, 1)
+        scores.append(0 if size == 1 else (min(others) - a) / max(a, min(others)))
+    assert math.isclose(customers._silhouette(points, np.ones(len(points)), centres), np.mean(scores), rel_tol=1e-9)
+
+
 def test_planted_clusters_are_found(spark):
     rng = np.random.default_rng(0)
     habits = [(f"{g}-{i}", int(orders * rng.uniform(0.9, 1.1)), int(spent * rng.uniform(0.9, 1.1)), int(since * rng.uniform(0.9, 1.1)))

@@ -141,8 +141,9 @@ def mix_sources(texts: DataFrame, targets: DataFrame, shards: int = 64, seed: in
     pieces = pack_blocks(texts, block_words)
     same = F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))
     taken = F.least(F.col("n_words"), F.col("take") - F.col("at"))
+    # Slots unfold from a few rows, so their size looks small; they grow with the texts and must not be broadcast.
     return (
-        pieces.join(slots, same)
+        pieces.join(slots.hint("merge"), same)
         .where(taken > 0)
         .select("shard", "source", "pass", "block", "doc_id", "row", "at", "first_word", taken.cast("long").alias("n_words"))
     )

@@ -218,6 +218,18 @@ def delete_reviews(requests: DataFrame, reviews: DataFrame, action: str = "delet
     return survivors, freed
 
 
+def arriving_reviews(documents: DataFrame, submissions: DataFrame, reviews: DataFrame, requests: DataFrame) -> DataFrame:
+    """New rows for the review table, with ``from_export`` telling documents from submissions.
+
+    A row is new when its id is neither in the table nor in any delete
+    request, so a deleted review stays away although the export still holds
+    it. Submissions whose id the export has too give way to the documents.
+    """
+    submitted = submissions.join(existing_ids(documents), "_id", "left_anti")
+    arrived = documents.withColumn("from_export", F.lit(True)).unionByName(submitted.withColumn("from_export", F.lit(False)))
+    return new_reviews(arrived, reviews.select("_id").unionByName(_delete_ids(requests, "delete")))
+
+
 def upsert_reviews(source: DataFrame, target: DataFrame) -> DataFrame:
     """Merge flattened documents into the table: one row per id, the latest version wins.
 

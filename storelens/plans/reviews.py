@@ -132,6 +132,42 @@ def delete_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return materialize(survivors, out_dir, "survey_reviews")
 
 
+def refresh_review_table(
+    spark: SparkSession, data_dir: str, reviews_dir: str | None = None, out_dir: str | None = None, now=SNAPSHOT_TIME
+) -> DataFrame:
+    """Nightly refresh: add new documents and accepted submissions, and carry out all delete requests.
+
+    ``reviews_dir`` holds the review table to start from, such as the last
+    refresh's ``out_dir``; without it the job starts from the one in
+    ``data_dir``. The refreshed table is written to ``out_dir``, a folder of
+    its own, so a run that breaks off leaves the old table whole and can be
+    repeated. Beside it lie ``quarantined_submissions`` with their errors,
+    ``freed_images`` of the rows removed, and ``refresh_report`` with the
+    numbers of documents inserted and skipped. A document that a delete
+    request names counts as skipped.
+    """
+    reviews_dir = reviews_dir or data_dir
+    out_dir = out_dir or fresh_dir(spark, "review-refresh")
+    if out_dir.rstrip("/") == reviews_dir.rstrip("/"):
+        raise ValueError(f"{out_dir} holds the table that the job reads; write to another folder")
+    table = scan_reviews(spark, reviews_dir)
+    requests = read_table(spark, data_dir, "review_requests")
+
+    checked = materialize(ops.with_validation(read_table(spark, data_dir, "review_submissions")), out_dir, "checked_submissions")
+    materialize(checked.filter(~F.col("is_valid")), out_dir, "quarantined_submissions")
+    submissions = ops.stamp_reviews(checked.filter("is_valid"), now)
+    documents = materialize(flatten_review_documents(spark, data_dir, now), out_dir, "exported_reviews")
+
+    added = materialize(ops.arriving_reviews(documents, submissions, table, requests), out_dir, "arrived_reviews")
+    inserted = added.filter("from_export").count()
+    report = spark.createDataFrame([(inserted, documents.count() - inserted)], "inserted bigint, skipped bigint")
+    materialize(report, out_dir, "refresh_report")
+
+    survivors, freed = ops.delete_reviews(requests, table)
+    materialize(freed, out_dir, "freed_images")
+    return materialize(survivors.unionByName(added.select(*REVIEW_COLUMNS)), out_dir, "survey_reviews")
+
+
 def review_request_outcomes(spark: SparkSession, data_dir: str, now=SNAPSHOT_TIME) -> DataFrame:
     """Every look-up or delete request classified by where its id is found."""
     store = flatten_review_documents(spark, data_dir, now).select("_id")

@@ -201,6 +201,16 @@ SELECT * FROM survey_reviews t
 WHERE NOT EXISTS (SELECT 1 FROM review_requests r WHERE r.action = 'delete' AND r.review_id = t._id)
 """
 
+REFRESH_REVIEW_TABLE_SQL = f"""
+WITH synced AS ({SYNC_REVIEW_DOCUMENTS_SQL}),
+refreshed AS (
+  SELECT _id, age, civilState, createdAt, familyMembers, fuelType, gender, image, job, monthlyIncome, sector,
+         updatedAt, vehicleBrand, vehicleType FROM survey_reviews
+  UNION ALL SELECT * FROM synced
+  UNION ALL SELECT * FROM ({INTAKE_REVIEW_SUBMISSIONS_SQL}) i WHERE i._id NOT IN (SELECT _id FROM synced))
+SELECT * FROM refreshed WHERE _id NOT IN (SELECT review_id FROM review_requests WHERE action = 'delete')
+"""
+
 REVIEW_PROFILE_COUNTS_SQL = """
 SELECT vehicleType, fuelType, count(*) AS reviews,
   count(DISTINCT CASE WHEN _id <> 'NULL' THEN _id END) AS distinct_ids,

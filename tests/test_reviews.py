@@ -29,6 +29,7 @@ CASES = [
     (reviews.sync_review_documents, sql.SYNC_REVIEW_DOCUMENTS_SQL),
     (reviews.intake_review_submissions, sql.INTAKE_REVIEW_SUBMISSIONS_SQL),
     (reviews.review_request_outcomes, sql.REVIEW_REQUEST_OUTCOMES_SQL),
+    (reviews.refresh_review_table, sql.REFRESH_REVIEW_TABLE_SQL),
 ]
 
 
@@ -214,3 +215,29 @@ def test_sync_of_exported_files_adds_to_the_review_table(spark, sf0001, scratch_
         assert normalise(after.collect()) == normalise(before.collect()) + normalise(inserted.select(*after.columns).collect())
     with pytest.raises(AnalysisException):
         reviews.sync_review_files(spark, files, scratch_dir + "/mistyped")
+
+
+def test_arrivals_skip_held_and_deleted_ids_and_prefer_documents(spark):
+    table = _reviews(spark, [{"_id": "held"}, {"_id": "gone"}])
+    documents = _reviews(spark, [{"_id": "held"}, {"_id": "gone"}, {"_id": "deleted"}, {"_id": "new"}, {"_id": "new"}, {"_id": "New"}])
+    submissions = _reviews(spark, [{"_id": "new"}, {"_id": "sent"}, {"_id": "deleted too"}, {"_id": "looked up"}])
+    requests = spark.createDataFrame(
+        [("delete", "gone"), ("delete", "deleted"), ("delete", "deleted too"), ("get", "looked up")], "action string, review_id string"
+    )
+    got = ops.arriving_reviews(documents, submissions, table, requests).collect()
+    expected = [("New", True), ("looked up", False), ("new", True), ("new", True), ("sent", False)]
+    assert sorted((r._id, r.from_export) for r in got) == expected
+
+
+def test_a_second_refresh_changes_nothing(spark, odd_dir, scratch_dir):
+    first = reviews.refresh_review_table(spark, odd_dir, out_dir=scratch_dir + "/first")
+    again = reviews.refresh_review_table(spark, odd_dir, scratch_dir + "/first", scratch_dir + "/second")
+    assert normalise(again.collect()) == normalise(first.collect())
+
+    report = spark.read.parquet(scratch_dir + "/first/refresh_report.parquet").first()
+    documents = spark.read.parquet(odd_dir + "/review_documents.parquet").count()
+    assert 0 < report.inserted < first.count() and report.inserted + report.skipped == documents
+    assert spark.read.parquet(scratch_dir + "/second/refresh_report.parquet").first().inserted == 0
+    assert spark.read.parquet(scratch_dir + "/second/freed_images.parquet").count() == 0
+    with pytest.raises(ValueError):
+        reviews.refresh_review_table(spark, odd_dir, scratch_dir + "/first", scratch_dir + "/first/")

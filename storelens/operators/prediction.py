@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.model import ROWS_PER_TRAINING_PARTITION
+from storelens.session import fresh_dir
+from storelens.sources.tables import materialize
 
 HORIZON = 28
 WINDOWS = (7, 28, 84, 364)
 TRAINING_PERIODS = 6
 _LONGEST = 730  # days; older dates all count as this far away
+_DAYS_PER_PARTITION = 200_000
 
 
 def reference_days(first: dt.date, periods: int) -> list[dt.date]:
@@ -35,10 +38,12 @@ def reference_days(first: dt.date, periods: int) -> list[dt.date]:
 def windowed_features(daily: DataFrame, keys: list[str], days: list[dt.date]) -> DataFrame:
     """(keys, day, features, upcoming) for every key with a sale before the reference day.
 
-    ``daily`` holds ``purchase_date``, ``orders`` and ``amount`` per key and
-    day. Both are summed over each window before the reference day, and over
-    the four weeks that it starts, seen one year earlier; ``upcoming`` is the
-    amount of the horizon and ``returns`` whether it has an order.
+    ``daily`` is a stored table with ``purchase_date``, ``orders`` and
+    ``amount`` per key and day. Both are summed over each window before the
+    reference day, and over the four weeks that it starts, seen one year
+    earlier; ``upcoming`` is the amount of the horizon and ``returns`` whether
+    it has an order. Days are shuffled by key first and seen from every
+    reference day only then, so each travels once.
     """
     age = F.datediff("day", "purchase_date")
 
@@ -47,7 +52,9 @@ def windowed_features(daily: DataFrame, keys: list[str], days: list[dt.date]) ->
 
     ahead = age.between(1 - HORIZON, 0)
     windows = {f"{name}_{w}": within(1, w, name) for w in WINDOWS for name in ("orders", "amount")}
-    grouped = daily.withColumn("day", F.explode(F.array(*[F.lit(d) for d in days]))).groupBy(*keys, "day")
+    partitions = max(1, -(-daily.count() // _DAYS_PER_PARTITION))
+    by_key = daily.repartition(partitions, *keys)
+    grouped = by_key.withColumn("day", F.explode(F.array(*[F.lit(d) for d in days]))).groupBy(*keys, "day")
     seen = grouped.agg(
         *[value.alias(name) for name, value in windows.items()],
         within(365 - HORIZON, 364, "amount").alias("amount_year_ago"),
@@ -70,12 +77,14 @@ def _assembled(examples: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame, label: Column, learner: GBTRegressor | LogisticRegression) -> PipelineModel:
-    rows = _assembled(examples).select(*_feature_columns(), label.cast("double").alias("label"))
+    """Fit on stored rows: a fit reads them several times, and would shuffle and sort them each time."""
+    rows = examples.select(*_feature_columns(), label.cast("double").alias("label"))
     partitions = max(1, -(-rows.count() // ROWS_PER_TRAINING_PARTITION))
     # Equal rows give equal models only in equal order, as sums of fractions depend on it.
     in_order = rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
     assembler = VectorAssembler(inputCols=_feature_columns(), outputCol="features")
-    return Pipeline(stages=[assembler, learner]).fit(in_order)
+    stored = materialize(in_order, fresh_dir(examples.sparkSession, "training"), "training_rows")
+    return Pipeline(stages=[assembler, learner]).fit(_assembled(stored))
 
 
 def train_demand_model(examples: DataFrame, trees: int = 20, depth: int = 5, seed: int = 42) -> PipelineModel:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import customers, recommendations
+from storelens.operators import customers, prediction, recommendations
 from storelens.plans import customers as jobs
 from storelens.plans import forecasting
 from storelens.schemas import SALES_SCHEMA
@@ -134,3 +134,9 @@ def test_predictions_beat_a_constant_and_ignore_the_future(spark, job, errors, k
     assert rows.keys() == again.keys()
     assert all(math.isclose(r[predicted], again[k][predicted], rel_tol=1e-6, abs_tol=1e-9) for k, r in rows.items())
     assert not any(r[truth] for r in again.values())
+
+
+def test_days_are_shuffled_before_they_are_seen_from_every_reference_day(spark):
+    daily = spark.createDataFrame([("a", AS_OF, 1, 5)], "user_id string, purchase_date date, orders long, amount long")
+    plan = prediction.windowed_features(daily, ["user_id"], prediction.reference_days(AS_OF, 7))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")

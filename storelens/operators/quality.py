@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 
 from storelens.functions import cleaning as rules
 from storelens.schemas import SALES_COLUMNS, SALES_SCHEMA
+from storelens.session import fresh_dir
+from storelens.sources.tables import materialize
+
+_MAX_BROADCAST_HASHES = 1_000_000
 
 
 def raw_sales_quality_profile(raw: DataFrame) -> DataFrame:
@@ -42,9 +46,17 @@ def raw_sales_quality_profile(raw: DataFrame) -> DataFrame:
 def repeated_sales_rows(raw: DataFrame) -> DataFrame:
     """Rows occurring more than once (all 13 columns equal, NULL equal to NULL), with copies.
 
-    One scan and one shuffle; copies within a task collapse before it.
+    Most rows occur once. Counting 64-bit hashes first finds those that may
+    not, and only they are shuffled and compared whole.
     """
-    return raw.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    hashed = raw.select(*SALES_COLUMNS, F.xxhash64(*SALES_COLUMNS).alias("_hash"))
+    shared = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") >= 2).select("_hash")
+    shared = materialize(shared, fresh_dir(raw.sparkSession, "repeats"), "shared_hashes")
+    # Both joins build their table from the hashes, so the rows are never sorted.
+    few = shared.count() <= _MAX_BROADCAST_HASHES
+    rows = hashed.join(shared.hint("broadcast" if few else "shuffle_hash"), "_hash", "left_semi")
+    copies = rows.groupBy("_hash", *SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.filter(F.col("copies") >= 2).drop("_hash")
 
 
 def product_name_conflicts(clean: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Report jobs against their DuckDB reference SQL on two scales and on odd rows."""
 
+import datetime as dt
+
 import pytest
 
+from storelens.operators import quality
 from storelens.plans import reports
 from storelens.plans import reports_sql as sql
+from storelens.schemas import SALES_SCHEMA
 
 from .compare import assert_same_rows, duck_for
 
@@ -42,3 +46,14 @@ def test_report_matches_reference_sql(spark, sf001, job, reference):
 @pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, job, reference):
     assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), reference)
+
+
+@pytest.mark.parametrize("broadcast", [0, 1_000_000], ids=["shuffled", "broadcast"])
+def test_only_rows_that_may_repeat_are_compared_whole(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(quality, "_MAX_BROADCAST_HASHES", broadcast)
+    day = dt.date(2024, 5, 1)
+    rows = [(i, "u", None, "X", "p", "n", None, 1, 1, 1, "d", "c", day) for i in range(50)]
+    rows += [rows[3], rows[3], rows[7], (None,) * 13, (None,) * 13, (3, "U", *rows[3][2:])]
+    found = quality.repeated_sales_rows(spark.createDataFrame(rows, SALES_SCHEMA))
+    assert {tuple(r) for r in found.collect()} == {(*rows[3], 3), (*rows[7], 2), ((None,) * 13 + (2,))}
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.values import utc_day
-from storelens.operators.layout import spread_rows
+from storelens.operators.layout import ENOUGH_SPLITS, spread_rows
 from storelens.schemas import SALES_COLUMNS
 from storelens.sources.sales_json import parse_sales_lines
 
@@ -20,6 +20,7 @@ LOADED = "LOADED"
 LOAD_FAILED = "LOAD_FAILED"
 PENDING = "PENDING"
 REJECTED = "REJECTED"
+_LINES_PER_TASK = 100_000
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
@@ -27,6 +28,17 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return parse_sales_lines(spread_rows(lines.select("file_name", "line_number", "line")))
 
 
+def checked_pending_lines(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """``checked_lines`` of the files without a LOADED attempt.
+
+    Parsing costs far more than moving a line, so lines of loaded files go
+    first and the others are dealt out evenly, however few splits they came in.
+    """
+    tasks = max(ENOUGH_SPLITS, -(-lines.count() // _LINES_PER_TASK))
+    pending = pending_lines(lines.select("file_name", "line_number", "line"), history)
+    return parse_sales_lines(pending.repartition(tasks))
+
+
 def bad_lines(checked: DataFrame) -> DataFrame:
     """One row per line that cannot load: reason, offending column and the raw text."""
     return checked.filter(F.col("reason").isNotNull()).select(
@@ -62,9 +74,9 @@ def file_status(checked: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def pending_lines(checked: DataFrame, history: DataFrame) -> DataFrame:
-    """Checked lines of files without a LOADED attempt."""
-    return checked.join(loaded_files(history), "file_name", "left_anti")
+def pending_lines(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines of files without a LOADED attempt."""
+    return lines.join(loaded_files(history), "file_name", "left_anti")
 
 
 def file_verdicts(pending: DataFrame) -> DataFrame:

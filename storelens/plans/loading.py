@@ -136,7 +136,7 @@ def ingest_lines(lines: DataFrame, history: DataFrame, table_dir: str, loaded_at
     Returns the loaded rows (13 sales columns, file name and line number).
     """
     work_dir = fresh_dir(lines.sparkSession, "load")
-    checked = materialize(staging.pending_lines(staging.checked_lines(lines), history), work_dir, "pending_lines")
+    checked = materialize(staging.checked_pending_lines(lines, history), work_dir, "pending_lines")
     pending = checked.join(materialize(staging.file_verdicts(checked), work_dir, "file_verdicts"), "file_name")
     rows = staging.loadable_rows(pending)
     write_loaded_rows(rows, table_dir)

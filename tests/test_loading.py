@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from storelens.operators import staging
 from storelens.plans import loading
 from storelens.plans import loading_sql as sql
 from storelens.schemas import SALES_SCHEMA
@@ -74,6 +75,15 @@ def test_line_rules(spark):
     assert (rows[11].quantity, rows[11].unit_price) == (0, 2)
 
 
+def test_lines_of_loaded_files_are_not_parsed(spark):
+    lines = spark.createDataFrame([("a", 1, "{}"), ("b", 1, "{}")], "file_name string, line_number long, line string")
+    history = spark.createDataFrame([("a", "LOADED"), ("b", "LOAD_FAILED")], "file_name string, status string")
+    checked = staging.checked_pending_lines(lines, history)
+    assert [r.file_name for r in checked.collect()] == ["b"]
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate") < plan.index("LeftAnti")
+
+
 def test_a_load_reads_only_its_own_range_of_file_names(spark, scratch_dir):
     loading.prepare_tables(spark, scratch_dir)
     lines = spark.range(5).selectExpr("id as line_number", "'a.json' as file_name")
